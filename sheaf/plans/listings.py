@@ -107,7 +107,7 @@ WITH v AS (
   SELECT brand, count(*) AS listings,
          array_to_string(list_sort(list_distinct(list_filter(
            regexp_split_to_array(regexp_replace(lower(trim(brand)), '[^\\p{L}\\p{Nd}\\s]', '', 'g'),
-                                 '\\s+'), t -> length(t) > 0))), ' ') AS cluster_key
+                                 '\\s+'), lambda t: length(t) > 0))), ' ') AS cluster_key
   FROM product_listings WHERE brand IS NOT NULL GROUP BY brand),
 c AS (SELECT *, count(*) OVER (PARTITION BY cluster_key) AS cluster_values FROM v)
 SELECT cluster_key, brand, listings, cluster_values FROM c

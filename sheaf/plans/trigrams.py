@@ -29,12 +29,14 @@ def ratio_per_trigram(kept: DataFrame) -> DataFrame:
         .alias("ratio"))
 
 
-RATIO_ORDER = [F.col("ratio").desc(), F.col("trigram").asc()]
+def ratio_order():
+    """Ratio descending, then trigram in code-point order."""
+    return [F.col("ratio").desc(), F.col("trigram").asc()]
 
 
 def top_ratios(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` trigrams with the highest ratio, ties by trigram."""
-    return top_k(ratio_per_trigram(frequent_rows(counts)), RATIO_ORDER, k).select(
+    return top_k(ratio_per_trigram(frequent_rows(counts)), ratio_order(), k).select(
         "pos", "trigram", "ratio")
 
 
@@ -74,7 +76,7 @@ def trigram_ratio_per_row(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     rows = kept.select("trigram", F.try_divide(
         F.sum("occurrences").over(per).cast("double"),
         F.sum("books").over(per).cast("double")).alias("ratio"))
-    return top_k(rows, RATIO_ORDER, k).select("pos", "trigram", "ratio")
+    return top_k(rows, ratio_order(), k).select("pos", "trigram", "ratio")
 
 
 TRIGRAM_RATIO_PER_ROW_SQL = """
