@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.operators.relational import nodes_of, top_k
@@ -229,6 +229,83 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
     return spark.read.parquet(reached_path).where(F.col("dist") > 0)
 
 
+def _source_bits(sources: DataFrame, bits_per_word: int = 64) -> DataFrame:
+    """Give every source a (word, bit) slot so a node's reached set is a few words.
+
+    Sources are spread over groups by a hash and ranked inside their group
+    (a window partitioned by group), so no single task sees all sources.  A
+    group's rank r maps to word ``group * 2**20 + r // 64`` and bit ``r % 64``.
+    """
+    count = sources.select(F.count(F.lit(1))).first()[0]
+    groups = max(1, count // bits_per_word)
+    keyed = sources.select("source").distinct().withColumn(
+        "_g", F.pmod(F.xxhash64("source"), F.lit(groups)))
+    ranked = keyed.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_g").orderBy("source")) - 1)
+    word = F.col("_g") * F.lit(2 ** 20) + F.floor(F.col("_r") / bits_per_word)
+    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_r, {bits_per_word}) AS INT))")
+    return ranked.select(F.col("source").alias("node"), word.cast("bigint").alias("word"),
+                         bit.alias("bits"))
+
+
+def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
+                        dst: str = "dst", run_dir: str | None = None) -> DataFrame:
+    """Number of (source, node) pairs at each shortest directed distance.
+
+    Multi-source BFS with bitsets (Then et al., "The More the Merrier:
+    Efficient Multi-Source Graph Traversal", VLDB 2014): each node keeps, per
+    64-bit word, the set of sources that have reached it.  A level ORs the
+    frontier words of every edge's tail into its head (``bit_or`` per node and
+    word), keeps the bits not reached before, and counts them with
+    ``bit_count``.  Work per level grows with edges times sources / 64,
+    never with the number of reached pairs, and each level's new bits and the
+    reached set are written as tables in the shared folder.
+
+    ``sources`` has one column ``source``.  Repeated edges and self-loops do
+    not change distances.  Returns ``dist, pairs`` for dist >= 1.
+    """
+    spark = edges.sparkSession
+    run_dir = run_dir or new_run_dir(spark, "bfs")
+    adj = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+           .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+           .distinct().repartition("a").persist(StorageLevel.MEMORY_AND_DISK))
+    start = _materialize(_source_bits(sources), run_dir, "reached_0")
+    reached, frontier = start, start
+    level = 0
+    while True:
+        level += 1
+        reach = (frontier.join(adj, frontier.node == adj.a)
+                 .groupBy(F.col("b").alias("node"), "word")
+                 .agg(F.bit_or("bits").alias("bits")))
+        seen = reached.select("node", "word", F.col("bits").alias("seen"))
+        fresh = (reach.join(seen, ["node", "word"], "left")
+                 .select("node", "word",
+                         F.col("bits").bitwiseAND(F.bitwise_not(
+                             F.coalesce(F.col("seen"), F.lit(0).cast("bigint")))).alias("bits"))
+                 .where(F.col("bits") != 0))
+        fresh.withColumn("dist", F.lit(level)).write.mode("overwrite").parquet(
+            f"{run_dir}/levels/dist={level}")
+        frontier = spark.read.parquet(f"{run_dir}/levels/dist={level}").drop("dist")
+        if frontier.isEmpty():
+            break
+        merged = (reached.unionByName(frontier).groupBy("node", "word")
+                  .agg(F.bit_or("bits").alias("bits")))
+        reached = _materialize(merged, run_dir, f"reached_{level}")
+    adj.unpersist()
+    levels = spark.read.parquet(f"{run_dir}/levels")
+    return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(
+        F.sum(F.bit_count("bits")).cast("bigint").alias("pairs")).where(F.col("pairs") > 0)
+
+
+def path_metrics_from_counts(counts: DataFrame) -> DataFrame:
+    """Diameter, reachable pairs and mean path length from pair counts per distance."""
+    total = F.sum("pairs")
+    return counts.agg(F.max("dist").cast("int").alias("diameter"),
+                      total.cast("bigint").alias("reachable_pairs"),
+                      F.try_divide(F.sum(F.col("dist") * F.col("pairs")).cast("double"),
+                                   total.cast("double")).alias("average_path_length"))
+
+
 def path_metrics(levels: DataFrame) -> DataFrame:
     """Diameter, reachable pairs and mean path length from BFS distances."""
     return levels.agg(F.max("dist").cast("int").alias("diameter"),

@@ -4,8 +4,10 @@ A mean-split tree tries every feature at its mean over a node's rows and keeps
 the split with the highest information gain.  MLlib splits on quantile bins,
 so these trees are grown here with plain aggregations:
 
-* one pass per level gathers, per (tree, node), the weighted feature means;
-* a second pass counts weighted labels on each side of every feature's mean;
+* one pass per level gathers, per (tree, node), weighted label counts and
+  feature sums, from which the node's means follow;
+* a second pass counts weighted labels on each side of every feature's mean,
+  and the driver scores each split from those bounded counts;
 * the chosen splits (at most ``trees * 2**depth`` rows, a bound set by
   ``max_depth``) are broadcast and every row moves to its child node.
 
@@ -129,6 +131,76 @@ def best_split(gains: DataFrame, features: Sequence[str]) -> DataFrame:
     return best.select("b.feature", "b.feature_index", "b.threshold", "b.gain")
 
 
+def _entropy(counts) -> float:
+    total = float(sum(counts))
+    if total <= 0:
+        return 0.0
+    return -sum((c / total) * math.log2(c / total) for c in counts if c > 0)
+
+
+def _twelve_digits(value: float) -> float:
+    return float(f"{value:.11e}")
+
+
+def _node_summaries(rows: DataFrame, features: Sequence[str]) -> dict:
+    """Per (tree, node): weighted size, label counts, majority and feature means.
+
+    One aggregation by ``(tree, node, label)``; its output is bounded by the
+    number of nodes times the number of labels and is summarised here.
+    """
+    w = F.col("w")
+    grouped = rows.groupBy("tree", "node", "label").agg(
+        F.sum(w).alias("c"), *[F.sum(w * F.col(f)).alias(f"s{i}") for i, f in enumerate(features)])
+    nodes: dict = {}
+    for r in grouped.collect():
+        entry = nodes.setdefault((r["tree"], r["node"]),
+                                 {"counts": {}, "sums": [0.0] * len(features)})
+        entry["counts"][r["label"]] = r["c"]
+        for i in range(len(features)):
+            entry["sums"][i] += r[f"s{i}"]
+    for entry in nodes.values():
+        n = sum(entry["counts"].values())
+        entry["n"] = n
+        entry["h"] = _entropy(list(entry["counts"].values()))
+        entry["majority"] = min(entry["counts"], key=lambda lab: (-entry["counts"][lab], lab))
+        entry["means"] = [s / n for s in entry["sums"]]
+    return nodes
+
+
+def _best_splits(rows: DataFrame, features: Sequence[str], open_nodes: dict) -> dict:
+    """Per open node, the index of the feature whose mean split gains most.
+
+    One aggregation counts weighted labels on each side of every feature's
+    mean (output bounded by nodes x features x 2 x labels); gains compare at
+    12 significant digits and ties go to the lowest feature index.
+    """
+    spark = rows.sparkSession
+    names = [f"mean_{f}" for f in features]
+    stats = spark.createDataFrame(
+        [(t, node, *entry["means"]) for (t, node), entry in open_nodes.items()],
+        "tree int, node bigint, " + ", ".join(f"{m} double" for m in names))
+    routed = rows.join(F.broadcast(stats), ["tree", "node"])
+    counts = _side_counts(routed, ["tree", "node"], features, "label", "w",
+                          {f: F.col(f"mean_{f}") for f in features})
+    sides: dict = {}
+    for r in counts.collect():
+        key = (r["tree"], r["node"], r["f"])
+        sides.setdefault(key, {True: [], False: []})[r["left"]].append(r["c"])
+    best: dict = {}
+    for (t, node, f), parts in sides.items():
+        left, right = parts[True], parts[False]
+        nl, nr = sum(left), sum(right)
+        if nl == 0 or nr == 0:
+            continue
+        entry = open_nodes[(t, node)]
+        n = float(entry["n"])
+        gain = entry["h"] - nl / n * _entropy(left) - nr / n * _entropy(right)
+        rank = (_twelve_digits(gain), -f)
+        if (t, node) not in best or rank > best[(t, node)][0]:
+            best[(t, node)] = (rank, f)
+    return {key: f for key, (_, f) in best.items()}
+
+
 def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
                          max_depth: int = 10, weight: str | None = None,
                          tree: str | None = None, run_dir: str | None = None) -> DataFrame:
@@ -138,6 +210,13 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
     feature's mean split leaves both sides non-empty.  Nodes are numbered from
     1 with children ``2k`` (left, value <= threshold) and ``2k + 1``.
 
+    Each level runs three passes over the rows: per-node statistics (sizes,
+    label counts, feature sums), side counts for every feature's mean split,
+    and the move of every row to its child.  As in MLlib's tree learner, only
+    the aggregated per-node summaries (bounded by ``trees * 2**depth`` nodes
+    times features and labels) reach the driver, which picks each node's
+    split; the rows never leave the executors.
+
     Output: ``tree, node, depth, feature, threshold, rows, prediction`` where
     ``rows`` is the weighted row count and ``prediction`` the majority label
     (ties to the smaller label); feature and threshold are null at leaves.
@@ -148,48 +227,37 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
     t = F.col(tree).cast("int") if tree else F.lit(0)
     rows = df.select(t.alias("tree"), *features, F.col(label).alias("label"), w.alias("w"))
     rows = rows.where(F.col("w") > 0).withColumn("node", F.lit(1).cast("bigint"))
-    keys = ["tree", "node"]
-    names = F.array(*[F.lit(f) for f in features])
-    nodes_path = f"{run_dir}/nodes"
+    model = []
     for depth in range(max_depth + 1):
         level_path = f"{run_dir}/rows_{depth}"
         rows.write.mode("overwrite").parquet(level_path)
         rows = spark.read.parquet(level_path)
-        totals = _node_totals(rows, keys, features, "label", "w")
-        totals.write.mode("overwrite").parquet(f"{run_dir}/totals_{depth}")
-        totals = spark.read.parquet(f"{run_dir}/totals_{depth}")
-        if totals.isEmpty():
+        nodes = _node_summaries(rows, features)
+        if not nodes:
             break
-        open_nodes = totals.where((F.col("classes") > 1) & F.lit(depth < max_depth))
-        mean_cols = {f: F.col(f"mean_{f}") for f in features}
-        routed = rows.join(F.broadcast(open_nodes.select(*keys, *[f"mean_{f}" for f in features])),
-                           keys)
-        counts = _side_counts(routed, keys, features, "label", "w", mean_cols)
-        scores = _split_scores(counts, open_nodes.select(*keys, "n", "h"), keys, "label")
-        valid = scores.where((F.col("n_left") > 0) & (F.col("n_right") > 0))
-        best = valid.groupBy(*keys).agg(
-            F.max_by(F.struct("f", "gain"), F.struct(gain_key(F.col("gain")), -F.col("f")))
-            .alias("b")).select(*keys, F.col("b.f").alias("f"))
-        thresholds = F.array(*[F.col(f"mean_{f}") for f in features])
-        decided = totals.join(best, keys, "left").select(
-            *keys, F.lit(depth).alias("depth"),
-            F.when(F.col("f").isNotNull(), F.get(names, F.col("f"))).alias("feature"),
-            F.when(F.col("f").isNotNull(), F.get(thresholds, F.col("f"))).alias("threshold"),
-            F.col("n").cast("bigint").alias("rows"),
-            F.col("majority").cast("int").alias("prediction"), "f")
-        decided.write.mode("append").parquet(nodes_path)
-        splits = (spark.read.parquet(nodes_path).where((F.col("depth") == depth)
-                                                       & F.col("f").isNotNull())
-                  .select(*keys, "f", "threshold"))
-        if splits.isEmpty():
+        open_nodes = {k: e for k, e in nodes.items() if len(e["counts"]) > 1 and depth < max_depth}
+        chosen = _best_splits(rows, features, open_nodes) if open_nodes else {}
+        splits = []
+        for (tr, node), entry in sorted(nodes.items()):
+            f = chosen.get((tr, node))
+            threshold = None if f is None else entry["means"][f]
+            model.append((tr, node, depth, None if f is None else features[f], threshold,
+                          int(entry["n"]), int(entry["majority"])))
+            if f is not None:
+                splits.append((tr, node, f, threshold))
+        if not splits:
             break
+        split_df = spark.createDataFrame(splits, "tree int, node bigint, f int, threshold double")
         values = F.array(*[F.col(f) for f in features])
         child = F.col("node") * 2 + F.when(F.get(values, F.col("f")) <= F.col("threshold"), 0) \
             .otherwise(1)
-        rows = (rows.join(F.broadcast(splits), keys)
+        rows = (rows.join(F.broadcast(split_df), ["tree", "node"])
                 .select("tree", *features, "label", "w", child.alias("node")))
-    return spark.read.parquet(nodes_path).select(
-        "tree", "node", "depth", "feature", "threshold", "rows", "prediction")
+    nodes_df = spark.createDataFrame(
+        model, "tree int, node bigint, depth int, feature string, threshold double, "
+               "rows bigint, prediction int")
+    nodes_df.write.mode("overwrite").parquet(f"{run_dir}/nodes")
+    return spark.read.parquet(f"{run_dir}/nodes")
 
 
 def tree_expression(nodes: Sequence, features: Sequence[str]) -> Column:

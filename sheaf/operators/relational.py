@@ -41,14 +41,16 @@ def cooccurring_pairs(members: DataFrame, group: str, member: str,
     """
     collapsed = (members.groupBy(group, member, *carry)
                  .agg(F.count(F.lit(1)).alias("_n")))
-    left = collapsed.select(F.col(group), F.col(member).alias("member1"),
-                            F.col("_n").alias("_n1"), *[F.col(c) for c in carry])
-    right = collapsed.select(F.col(group).alias("_g2"), F.col(member).alias("member2"),
-                             F.col("_n").alias("_n2"))
-    joined = left.join(right, (F.col(group) == F.col("_g2"))
-                       & (F.col("member1") < F.col("member2")), "inner")
-    return joined.select(group, "member1", "member2",
-                         (F.col("_n1") * F.col("_n2")).alias("pair_rows"), *carry)
+    # Both sides are the same frame, so Spark computes it once and reuses the
+    # shuffle output for the second side of the join.
+    a, b = collapsed.alias("a"), collapsed.alias("b")
+    joined = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
+                    & (F.col(f"a.{member}") < F.col(f"b.{member}")), "inner")
+    return joined.select(F.col(f"a.{group}").alias(group),
+                         F.col(f"a.{member}").alias("member1"),
+                         F.col(f"b.{member}").alias("member2"),
+                         (F.col("a._n") * F.col("b._n")).alias("pair_rows"),
+                         *[F.col(f"a.{c}").alias(c) for c in carry])
 
 
 def latest_by_key(df: DataFrame, key: Sequence[str] | str, order: str,

@@ -31,6 +31,12 @@ def truncated_link_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return truncated_chunks(read_table(spark, data_dir, "packed_links"))
 
 
+TRUNCATED_LINK_CHUNKS_SQL = """
+SELECT chunk_id, CAST(octet_length(payload) % 8 AS INTEGER) AS leftover_bytes
+FROM packed_links WHERE octet_length(payload) % 8 > 0
+"""
+
+
 def _link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_packed_edges(read_table(spark, data_dir, "packed_links")).select("src", "dst")
 

@@ -141,10 +141,10 @@ def trust_path_metrics_sampled(spark: SparkSession, data_dir: str,
     run_dir = new_run_dir(spark, "trust_paths")
     sample.write.mode("overwrite").parquet(f"{run_dir}/sources")
     sample = spark.read.parquet(f"{run_dir}/sources")
-    levels = graph.bfs_levels(edges, sample, run_dir=run_dir)
-    metrics = levels.agg(F.count(F.lit(1)).alias("reachable_pairs"),
-                         F.max("dist").cast("int").alias("diameter_lower_bound"),
-                         F.avg("dist").alias("average_path_length"))
+    counts = graph.bfs_distance_counts(edges, sample, run_dir=run_dir)
+    metrics = graph.path_metrics_from_counts(counts).select(
+        "reachable_pairs", F.col("diameter").alias("diameter_lower_bound"),
+        "average_path_length")
     count = sample.select(F.count(F.lit(1))).scalar()
     return metrics.select(count.alias("sources"), "reachable_pairs", "diameter_lower_bound",
                           "average_path_length")

@@ -162,6 +162,21 @@ def test_bfs_matches_brute_force(spark, sf001):
     assert m.average_path_length == pytest.approx(sum(dists) / len(dists))
 
 
+def test_bitset_bfs_matches_pair_bfs(spark, sf001):
+    edges = read_table(spark, sf001, "trust_edges").select("src", "dst").where(
+        (F.col("src") < 400) & (F.col("dst") < 400))
+    pairs = [(r.src, r.dst) for r in edges.collect()]
+    dists = _brute_paths(pairs)
+    nodes = graph.nodes_of(edges).withColumnRenamed("node", "source")
+    m = graph.path_metrics_from_counts(graph.bfs_distance_counts(edges, nodes)).first()
+    assert (m.reachable_pairs, m.diameter) == (len(dists), max(dists))
+    assert m.average_path_length == pytest.approx(sum(dists) / len(dists))
+    hand = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (2, 3), (5, 5)], "src long, dst long")
+    hand_nodes = graph.nodes_of(hand).withColumnRenamed("node", "source")
+    h = graph.path_metrics_from_counts(graph.bfs_distance_counts(hand, hand_nodes)).first()
+    assert (h.diameter, h.reachable_pairs, h.average_path_length) == (2, 4, 1.25)
+
+
 def test_sampled_path_metrics_shape(spark, sf0001):
     row = trust.trust_path_metrics_sampled(spark, sf0001).first()
     assert row.sources == 100
