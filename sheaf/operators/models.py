@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -26,6 +27,22 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
 
 
+def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Persist ``df`` in as many partitions as its row count needs.
+
+    Iterative fits run one small job per iteration, so a tiny training set
+    spread over many partitions pays per-task overhead on every iteration;
+    a large one keeps one partition per ``rows_per_partition`` rows.
+    """
+    rows = df.count()
+    parts = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    return sized
+
+
 def normalized_columns(features: Sequence[str]) -> list[Column]:
     """Each feature divided by the row's Euclidean length; all-zero rows stay zero."""
     norm = F.sqrt(sum((F.col(f) * F.col(f) for f in features), F.lit(0.0)))
@@ -92,7 +109,9 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str, fold_col:
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
-    model = cv.fit(assemble(train, features))
+    data = right_sized(assemble(train, features))
+    model = cv.fit(data)
+    data.unpersist()
     settings = [(int(m[rf.numTrees]), int(m[rf.maxDepth])) for m in grid]
     return settings, list(model.avgMetrics), model
 

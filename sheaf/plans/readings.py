@@ -177,8 +177,9 @@ def linear_regression_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def random_forest_model(spark: SparkSession, data_dir: str):
     readings = _train_test(spark, data_dir)
-    model = models.random_forest(num_trees=10, max_depth=30, seed=FOREST_SEED).fit(
-        models.assemble(readings.where(F.col("split") == "train"), FEATURES))
+    train = models.right_sized(models.assemble(readings.where(F.col("split") == "train"),
+                                               FEATURES))
+    model = models.random_forest(num_trees=10, max_depth=30, seed=FOREST_SEED).fit(train)
     return readings, model
 
 
@@ -206,9 +207,8 @@ def tune_forest(spark: SparkSession, data_dir: str, trees=(10, 20, 50, 150, 200)
     fewer trees, then smaller depth) is refitted on all training rows.
     """
     readings = _train_test(spark, data_dir)
-    train = (readings.where(F.col("split") == "train")
-             .withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    train = models.right_sized(readings.where(F.col("split") == "train")
+                               .withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds)))
     settings, scores, _ = models.tune_forest(train, FEATURES, "y", "fold", folds, trees, depths,
                                              seed=FOREST_SEED)
     best = max(range(len(settings)), key=lambda i: (scores[i], -settings[i][0], -settings[i][1]))
@@ -243,12 +243,10 @@ def _svm_accuracy(spark: SparkSession, data_dir: str, kernel: str, c: float = 1.
         readings = readings.select(
             "split", "y", *models.random_fourier_columns(FEATURES, RBF_DIMS, RBF_GAMMA))
         cols = [f"rff_{j}" for j in range(RBF_DIMS)]
-    data = models.assemble(readings, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where(F.col("split") == "train")
-    n = train.count()
-    model = models.linear_svm(c, n).fit(train)
-    result = models.split_accuracy(model.transform(data))
-    return result
+    data = models.assemble(readings, cols).select("split", "y", "features")
+    train = models.right_sized(data.where(F.col("split") == "train"))
+    model = models.linear_svm(c, train.count()).fit(train)
+    return models.split_accuracy(model.transform(data))
 
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +275,7 @@ def tune_svm(spark: SparkSession, data_dir: str, cs=(0.01, 0.1, 1.0),
         "rbf": models.assemble(readings.select("reading_id", "y", "fold", *rff),
                                [f"rff_{j}" for j in range(RBF_DIMS)]),
     }
-    frames = {k: v.select("y", "fold", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    frames = {k: models.right_sized(v.select("y", "fold", "features"))
               for k, v in frames.items()}
     fold_sizes = {r["fold"]: r["count"] for r in frames["linear"].groupBy("fold").count().collect()}
     total = sum(fold_sizes.values())
