@@ -114,23 +114,55 @@ def _materialize(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _pagerank_links(edges: DataFrame, src: str, dst: str):
-    """Edge multiplicities scaled by out-degree, cached and partitioned by source."""
+# Edges a single task should handle for one source before the source is split.
+EDGES_PER_TASK = 1_000_000
+
+
+def _salted_edges(edges: DataFrame, a: str, b: str, weight_cols: list,
+                  edges_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Spread each source's edges over ``ceil(outdeg / edges_per_task)`` salts.
+
+    Returns ``(edges with a salt column, per-source salt counts)``.  The edges
+    are cached hash-partitioned by ``(a, salt)``, so iterations never
+    reshuffle them, and a source holding a large share of all edges is split
+    over several tasks; per-node state joins them after being repeated once
+    per salt of its node (once for almost every node).
+    """
+    outdeg = edges.groupBy(a).agg(F.count(F.lit(1)).alias("_deg"))
+    salts = outdeg.select(a, F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(edges_per_task)))
+                          .cast("int").alias("salts"))
+    salted = (edges.join(salts, a)
+              .withColumn("salt", F.pmod(F.xxhash64(F.col(b)), F.col("salts")).cast("int"))
+              .select(a, b, "salt", *weight_cols)
+              .repartition(a, "salt")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return salted, salts
+
+
+def _with_salts(state: DataFrame, key: str, salts: DataFrame, a: str) -> DataFrame:
+    """Repeat each state row once per salt of its node (nodes without edges drop)."""
+    return (state.join(salts.withColumnRenamed(a, key), key)
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            .drop("salts"))
+
+
+def _pagerank_links(edges: DataFrame, src: str, dst: str, edges_per_task: int):
+    """Edge multiplicities scaled by out-degree, salted by source."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull())
     mult = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    links = (mult.join(outdeg, "src")
-             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
-             .repartition("src")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    return e, outdeg, links
+    shares = mult.join(outdeg, "src").select(
+        "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
+    links, salts = _salted_edges(shares, "src", "dst", ["share"], edges_per_task)
+    return e, outdeg, links, salts
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
              redistribute: bool = False, src: str = "src", dst: str = "dst",
              snapshots: Sequence[int] = (), top: int = 10,
-             run_dir: str | None = None, materialize_every: int = 5):
+             run_dir: str | None = None, materialize_every: int = 5,
+             edges_per_task: int = EDGES_PER_TASK):
     """Unweighted PageRank by power iteration with no convergence test.
 
     Nodes are the distinct endpoints (N of them); every edge row counts, so
@@ -144,13 +176,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     Redistribution needs each round's dangling mass as a number first, so
     then every round is written.
 
+    Edges are cached partitioned by source and salted by out-degree, so the
+    rank of a source with a huge out-degree is joined in several tasks.
+
     Returns ``(ranks, tops)``: ``ranks`` holds ``node, score`` after the last
     round and ``tops`` the best ``top`` nodes at each round listed in
     ``snapshots`` (``iterations, place, node, score``), or None.
     """
     spark = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "pagerank")
-    e, outdeg, links = _pagerank_links(edges, src, dst)
+    e, outdeg, links, salts = _pagerank_links(edges, src, dst, edges_per_task)
     nodes = _materialize(nodes_of(e, "src", "dst", "node"), run_dir, "nodes")
     n = nodes.count()
     if n == 0:
@@ -169,7 +204,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
         if dangling is not None:
             lost = ranks.join(dangling, "node").select(F.sum("score")).first()[0] or 0.0
             teleport += damping * lost / n
-        contrib = (links.join(ranks, links.src == ranks.node)
+        salted_ranks = _with_salts(ranks, "node", salts, "src").withColumnRenamed("node", "src")
+        contrib = (links.join(salted_ranks, ["src", "salt"])
                    .select("dst", (F.col("score") * F.col("share")).alias("c")))
         summed = contrib.unionByName(zero_rows).groupBy("dst").agg(F.sum("c").alias("s"))
         step = summed.select(F.col("dst").alias("node"),
@@ -249,7 +285,8 @@ def _source_bits(sources: DataFrame, bits_per_word: int = 64) -> DataFrame:
 
 
 def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
-                        dst: str = "dst", run_dir: str | None = None) -> DataFrame:
+                        dst: str = "dst", run_dir: str | None = None,
+                        edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Number of (source, node) pairs at each shortest directed distance.
 
     Multi-source BFS with bitsets (Then et al., "The More the Merrier:
@@ -257,7 +294,8 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     64-bit word, the set of sources that have reached it.  A level ORs the
     frontier words of every edge's tail into its head (``bit_or`` per node and
     word), keeps the bits not reached before, and counts them with
-    ``bit_count``.  Work per level grows with edges times sources / 64,
+    ``bit_count``.  Edges are cached by source and salted, so a source with a
+    very large out-degree is spread over several tasks.  Work per level grows with edges times sources / 64,
     never with the number of reached pairs, and each level's new bits and the
     reached set are written as tables in the shared folder.
 
@@ -266,15 +304,17 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     """
     spark = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "bfs")
-    adj = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-           .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-           .distinct().repartition("a").persist(StorageLevel.MEMORY_AND_DISK))
+    pairs = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+             .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+             .distinct())
+    adj, salts = _salted_edges(pairs, "a", "b", [], edges_per_task)
     start = _materialize(_source_bits(sources), run_dir, "reached_0")
     reached, frontier = start, start
     level = 0
     while True:
         level += 1
-        reach = (frontier.join(adj, frontier.node == adj.a)
+        salted = _with_salts(frontier, "node", salts, "a").withColumnRenamed("node", "a")
+        reach = (salted.join(adj, ["a", "salt"])
                  .groupBy(F.col("b").alias("node"), "word")
                  .agg(F.bit_or("bits").alias("bits")))
         seen = reached.select("node", "word", F.col("bits").alias("seen"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,14 +68,19 @@ FROM r ORDER BY pos LIMIT 20
 def trigram_ratio_per_row(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each kept yearly row carrying its trigram's ratio; the top ``k`` rows.
 
-    The ratio comes from two sums over a window per trigram, so every kept row
-    repeats its trigram's ratio, as flattening a grouped bag does.
+    Every kept row repeats its trigram's ratio, as flattening a grouped bag
+    does.  The ratio and the kept-row count come from one aggregation per
+    trigram (pre-aggregated before the shuffle, so a trigram present
+    everywhere is no hot spot); each trigram then stands for
+    ``min(rows, k)`` identical rows, since no more of them can reach the top
+    ``k``.
     """
     kept = frequent_rows(read_table(spark, data_dir, "trigram_counts"))
-    per = Window.partitionBy("trigram")
-    rows = kept.select("trigram", F.try_divide(
-        F.sum("occurrences").over(per).cast("double"),
-        F.sum("books").over(per).cast("double")).alias("ratio"))
+    per = kept.groupBy("trigram").agg(
+        F.try_divide(F.sum("occurrences").cast("double"), F.sum("books").cast("double"))
+        .alias("ratio"), F.count(F.lit(1)).alias("_rows"))
+    rows = per.select("trigram", "ratio", F.explode(
+        F.sequence(F.lit(1), F.least(F.col("_rows"), F.lit(k)).cast("int"))).alias("_copy"))
     return top_k(rows, ratio_order(), k).select("pos", "trigram", "ratio")
 
 

@@ -1,3 +1,9 @@
+"""Checks against reference SQL over the test tables, plus small rows built here.
+
+Rows built inside these tests (titles, names, texts, prices, brands) are made up
+for the tests.
+"""
+
 import os
 
 import numpy as np
@@ -106,6 +112,15 @@ def test_trust_pagerank_matches_numpy(spark, sf001):
     assert sum(got.values()) <= 1.0 + 1e-9
 
 
+def test_salted_pagerank_matches_numpy(spark, sf001):
+    edges = read_table(spark, sf001, "trust_edges").select("src", "dst")
+    rows = edges.collect()
+    expected = _numpy_pagerank(np.array([r.src for r in rows]), np.array([r.dst for r in rows]), 3)
+    ranks, _ = graph.pagerank(edges, iterations=3, edges_per_task=2)
+    got = {r.node: r.score for r in ranks.collect()}
+    assert got == pytest.approx(expected, rel=1e-9)
+
+
 def test_pagerank_snapshots_are_consistent(spark, sf001):
     tops = links.pagerank_top_snapshots(spark, sf001).collect()
     assert {r.iterations for r in tops} == {10, 25, 50}
@@ -171,6 +186,9 @@ def test_bitset_bfs_matches_pair_bfs(spark, sf001):
     m = graph.path_metrics_from_counts(graph.bfs_distance_counts(edges, nodes)).first()
     assert (m.reachable_pairs, m.diameter) == (len(dists), max(dists))
     assert m.average_path_length == pytest.approx(sum(dists) / len(dists))
+    salted = graph.path_metrics_from_counts(
+        graph.bfs_distance_counts(edges, nodes, edges_per_task=2)).first()
+    assert (salted.reachable_pairs, salted.diameter) == (len(dists), max(dists))
     hand = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (2, 3), (5, 5)], "src long, dst long")
     hand_nodes = graph.nodes_of(hand).withColumnRenamed("node", "source")
     h = graph.path_metrics_from_counts(graph.bfs_distance_counts(hand, hand_nodes)).first()

@@ -1,3 +1,9 @@
+"""Checks against reference SQL over the test tables, plus small rows built here.
+
+Rows built inside these tests (titles, names, texts, prices, brands) are made up
+for the tests.
+"""
+
 import os
 
 import numpy as np
@@ -59,71 +65,21 @@ def test_tree_identical_rows_make_one_leaf(spark):
     assert nodes[1].feature is None and nodes[1].prediction == 1 and nodes[1].rows == 3
 
 
-def _numpy_tree_predict(x, y, max_depth):
-    """Brute-force mean-split tree, recursive, for comparison."""
-    def entropy(lab):
-        if len(lab) == 0:
-            return 0.0
-        _, c = np.unique(lab, return_counts=True)
-        p = c / c.sum()
-        return float(-(p * np.log2(p)).sum())
-
-    def grow(idx, depth):
-        lab = y[idx]
-        vals, counts = np.unique(lab, return_counts=True)
-        majority = int(vals[np.argmax(counts)])
-        if len(vals) == 1 or depth == max_depth:
-            return ("leaf", majority)
-        h = entropy(lab)
-        best = None
-        for f in range(x.shape[1]):
-            t = x[idx, f].mean()
-            left = idx[x[idx, f] <= t]
-            right = idx[x[idx, f] > t]
-            if len(left) == 0 or len(right) == 0:
-                continue
-            g = h - len(left) / len(idx) * entropy(y[left]) - len(right) / len(idx) * entropy(y[right])
-            key = float(f"{g:.11e}")
-            if best is None or key > best[0]:
-                best = (key, f, t, left, right)
-        if best is None:
-            return ("leaf", majority)
-        _, f, t, left, right = best
-        return ("split", f, t, grow(left, depth + 1), grow(right, depth + 1))
-
-    tree = grow(np.arange(len(y)), 0)
-
-    def predict(row):
-        node = tree
-        while node[0] == "split":
-            node = node[3] if row[node[1]] <= node[2] else node[4]
-        return node[1]
-
-    return np.array([predict(r) for r in x])
-
-
 def test_tree_accuracy_matches_brute_force(spark, sf001):
     df = readings.readings_with_split(spark, sf001).collect()
     x = np.array([[r[f] for f in EEG_FEATURES] for r in df])
     y = np.array([r.y for r in df])
     train = np.array([r.split == "train" for r in df])
-    model_x, model_y = x[train], y[train]
-    pred_all = _numpy_tree_predict_from_training(model_x, model_y, x)
+    predict = _numpy_tree_fit(x[train], y[train])
+    pred_all = np.array([predict(row) for row in x])
     expected = {s: float(np.mean(pred_all[mask] == y[mask]))
                 for s, mask in (("train", train), ("test", ~train))}
     got = {r.split: r.accuracy for r in readings.mean_split_tree_accuracy(spark, sf001).collect()}
     assert got == pytest.approx(expected)
 
 
-def _numpy_tree_predict_from_training(x_train, y_train, x_all):
-    # Fit on training rows, then route every row through the same tree.
-    combined_x = np.vstack([x_train, x_all])
-    n = len(x_train)
-    preds_train = _numpy_tree_fit(x_train, y_train)
-    return np.array([preds_train(r) for r in combined_x[n:]])
-
-
 def _numpy_tree_fit(x, y, max_depth=10):
+    """A brute-force recursive mean-split tree; returns a predict function."""
     def entropy(lab):
         _, c = np.unique(lab, return_counts=True)
         p = c / c.sum()

@@ -1,3 +1,9 @@
+"""Checks against reference SQL over the test tables, plus small rows built here.
+
+Rows built inside these tests (titles, names, texts, prices, brands) are made up
+for the tests.
+"""
+
 import os
 
 import pytest
