@@ -6,8 +6,8 @@ so these trees are grown here with plain aggregations:
 
 * one pass per level gathers, per (tree, node), weighted label counts and
   feature sums, from which the node's means follow;
-* a second pass counts weighted labels on each side of every feature's mean,
-  and the driver scores each split from those bounded counts;
+* a second pass sums, per node, the weight of each class at or below every
+  feature's mean, and the driver scores each split from that one row per node;
 * the chosen splits (at most ``trees * 2**depth`` rows, a bound set by
   ``max_depth``) are broadcast and every row moves to its child node.
 
@@ -170,35 +170,42 @@ def _node_summaries(rows: DataFrame, features: Sequence[str]) -> dict:
 def _best_splits(rows: DataFrame, features: Sequence[str], open_nodes: dict) -> dict:
     """Per open node, the index of the feature whose mean split gains most.
 
-    One aggregation counts weighted labels on each side of every feature's
-    mean (output bounded by nodes x features x 2 x labels); gains compare at
-    12 significant digits and ties go to the lowest feature index.
+    One aggregation per (tree, node) sums, for every feature and class, the
+    weight of rows at or below the node's mean; the right side follows from
+    the node's class counts.  Its output is one row per open node (bounded by
+    the level's node count); gains compare at 12 significant digits and ties
+    go to the lowest feature index.
     """
     spark = rows.sparkSession
     names = [f"mean_{f}" for f in features]
+    classes = sorted({c for e in open_nodes.values() for c in e["counts"]})
     stats = spark.createDataFrame(
         [(t, node, *entry["means"]) for (t, node), entry in open_nodes.items()],
         "tree int, node bigint, " + ", ".join(f"{m} double" for m in names))
     routed = rows.join(F.broadcast(stats), ["tree", "node"])
-    counts = _side_counts(routed, ["tree", "node"], features, "label", "w",
-                          {f: F.col(f"mean_{f}") for f in features})
-    sides: dict = {}
-    for r in counts.collect():
-        key = (r["tree"], r["node"], r["f"])
-        sides.setdefault(key, {True: [], False: []})[r["left"]].append(r["c"])
+    sums = [F.sum(F.when((F.col(f) <= F.col(f"mean_{f}")) & (F.col("label") == F.lit(c)),
+                         F.col("w")).otherwise(F.lit(0))).alias(f"l_{i}_{j}")
+            for i, f in enumerate(features) for j, c in enumerate(classes)]
+    left = routed.groupBy("tree", "node").agg(*sums)
     best: dict = {}
-    for (t, node, f), parts in sides.items():
-        left, right = parts[True], parts[False]
-        nl, nr = sum(left), sum(right)
-        if nl == 0 or nr == 0:
-            continue
-        entry = open_nodes[(t, node)]
+    for r in left.collect():
+        entry = open_nodes[(r["tree"], r["node"])]
         n = float(entry["n"])
-        gain = entry["h"] - nl / n * _entropy(left) - nr / n * _entropy(right)
-        rank = (_twelve_digits(gain), -f)
-        if (t, node) not in best or rank > best[(t, node)][0]:
-            best[(t, node)] = (rank, f)
-    return {key: f for key, (_, f) in best.items()}
+        totals = [entry["counts"].get(c, 0) for c in classes]
+        ranked = None
+        for i in range(len(features)):
+            lefts = [r[f"l_{i}_{j}"] for j in range(len(classes))]
+            rights = [t - x for t, x in zip(totals, lefts)]
+            nl, nr = sum(lefts), sum(rights)
+            if nl == 0 or nr == 0:
+                continue
+            gain = entry["h"] - nl / n * _entropy(lefts) - nr / n * _entropy(rights)
+            rank = (_twelve_digits(gain), -i)
+            if ranked is None or rank > ranked[0]:
+                ranked = (rank, i)
+        if ranked is not None:
+            best[(r["tree"], r["node"])] = ranked[1]
+    return best
 
 
 def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
@@ -211,8 +218,8 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
     1 with children ``2k`` (left, value <= threshold) and ``2k + 1``.
 
     Each level runs three passes over the rows: per-node statistics (sizes,
-    label counts, feature sums), side counts for every feature's mean split,
-    and the move of every row to its child.  As in MLlib's tree learner, only
+    label counts, feature sums), per-node class weights below every feature's
+    mean, and the move of every row to its child.  As in MLlib's tree learner, only
     the aggregated per-node summaries (bounded by ``trees * 2**depth`` nodes
     times features and labels) reach the driver, which picks each node's
     split; the rows never leave the executors.
