@@ -119,31 +119,52 @@ EDGES_PER_TASK = 1_000_000
 
 
 def _salted_edges(edges: DataFrame, a: str, b: str, weight_cols: list,
-                  edges_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Spread each source's edges over ``ceil(outdeg / edges_per_task)`` salts.
-
-    Returns ``(edges with a salt column, per-source salt counts)``.  The edges
-    are cached hash-partitioned by ``(a, salt)``, so iterations never
-    reshuffle them, and a source holding a large share of all edges is split
-    over several tasks; per-node state joins them after being repeated once
-    per salt of its node (once for almost every node).
+                  edges_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """Cache edges partitioned by source, salting sources with huge out-degree.
+
+    A source with more than ``edges_per_task`` edges gets
+    ``ceil(outdeg / edges_per_task)`` salts and its edges spread over them by
+    a hash of the target, so it is split over several tasks; per-node state
+    joins them after being repeated once per salt of its node.  When no
+    source needs more than one salt, the edges are simply partitioned by
+    source and no salt column or extra join is used.
+
+    Hot sources are broadcast: each has more than ``edges_per_task`` edges, so
+    there are at most ``edges / edges_per_task`` of them.
+
+    Returns ``(edges, salt counts of hot sources or None)``; the edges are cached
+    and partitioned by ``(a, salt)`` or ``a``, so iterations never reshuffle
+    them.
     """
     outdeg = edges.groupBy(a).agg(F.count(F.lit(1)).alias("_deg"))
     salts = outdeg.select(a, F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(edges_per_task)))
                           .cast("int").alias("salts"))
-    salted = (edges.join(salts, a)
-              .withColumn("salt", F.pmod(F.xxhash64(F.col(b)), F.col("salts")).cast("int"))
+    most = salts.agg(F.max("salts")).first()[0] or 1
+    if most <= 1:
+        plain = (edges.select(a, b, *weight_cols).repartition(a)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        return plain, None
+    hot = salts.where(F.col("salts") > 1).persist(StorageLevel.MEMORY_AND_DISK)
+    salted = (edges.join(F.broadcast(hot), a, "left")
+              .withColumn("salt", F.pmod(F.xxhash64(F.col(b)),
+                                         F.coalesce(F.col("salts"), F.lit(1))).cast("int"))
               .select(a, b, "salt", *weight_cols)
               .repartition(a, "salt")
               .persist(StorageLevel.MEMORY_AND_DISK))
-    return salted, salts
+    return salted, hot
 
 
-def _with_salts(state: DataFrame, key: str, salts: DataFrame, a: str) -> DataFrame:
-    """Repeat each state row once per salt of its node (nodes without edges drop)."""
-    return (state.join(salts.withColumnRenamed(a, key), key)
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-            .drop("salts"))
+def _join_state(state: DataFrame, key: str, edges: DataFrame, hot: DataFrame | None,
+                a: str) -> DataFrame:
+    """Join per-node state to the cached edges, repeating hot nodes per salt."""
+    renamed = state.withColumnRenamed(key, a)
+    if hot is None:
+        return edges.join(renamed, a)
+    with_salts = (renamed.join(F.broadcast(hot), a, "left")
+                  .withColumn("salt", F.explode(F.sequence(
+                      F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
+                  .drop("salts"))
+    return edges.join(with_salts, [a, "salt"])
 
 
 def _pagerank_links(edges: DataFrame, src: str, dst: str, edges_per_task: int):
@@ -204,8 +225,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
         if dangling is not None:
             lost = ranks.join(dangling, "node").select(F.sum("score")).first()[0] or 0.0
             teleport += damping * lost / n
-        salted_ranks = _with_salts(ranks, "node", salts, "src").withColumnRenamed("node", "src")
-        contrib = (links.join(salted_ranks, ["src", "salt"])
+        contrib = (_join_state(ranks, "node", links, salts, "src")
                    .select("dst", (F.col("score") * F.col("share")).alias("c")))
         summed = contrib.unionByName(zero_rows).groupBy("dst").agg(F.sum("c").alias("s"))
         step = summed.select(F.col("dst").alias("node"),
@@ -313,8 +333,7 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     level = 0
     while True:
         level += 1
-        salted = _with_salts(frontier, "node", salts, "a").withColumnRenamed("node", "a")
-        reach = (salted.join(adj, ["a", "salt"])
+        reach = (_join_state(frontier, "node", adj, salts, "a")
                  .groupBy(F.col("b").alias("node"), "word")
                  .agg(F.bit_or("bits").alias("bits")))
         seen = reached.select("node", "word", F.col("bits").alias("seen"))
