@@ -2,10 +2,10 @@
 
 Each chunk's payload is a run of records, each a big-endian signed 32-bit
 source followed by a big-endian signed 32-bit target.  Decoding stays in
-built-in expressions: every 4-byte field is sliced from the payload by
-position inside the chunk's row, hex-encoded and converted to a number.  A chunk is processed by one task, so the work spreads over
-chunks; trailing bytes that do not make a whole record are reported, not
-decoded.
+built-in expressions: the payload is hex-encoded, cut into 16-digit records
+and each 8-digit half is converted to a number.  A chunk is processed by one
+task, so the work spreads over chunks; trailing bytes that do not make a
+whole record are reported, not decoded.
 """
 
 from __future__ import annotations
@@ -26,23 +26,19 @@ def decode_packed_edges(chunks: DataFrame, chunk_col: str = "chunk_id",
                         payload_col: str = "payload") -> DataFrame:
     """One row per complete record: ``chunk_id, record, src, dst``.
 
-    Records are decoded into an array inside each chunk's row (the payload
-    is referenced, never copied per record) and only the small decoded
-    structs are turned into rows.  Slicing bytes is constant time per record.
+    The payload is hex-encoded once; every complete record is a run of 16
+    hex digits, cut out by one regular-expression pass over the chunk, and
+    only those short strings become rows.  A trailing partial record has
+    fewer than 16 digits and yields nothing.
     """
-    whole = F.floor(F.length(F.col(payload_col)) / RECORD_BYTES).cast("int")
-    prepared = chunks.select(F.col(chunk_col).alias("chunk_id"),
-                             F.col(payload_col).alias("_bytes"),
-                             whole.alias("_records")).where(F.col("_records") > 0)
-
-    def decode(i: Column) -> Column:
-        start = i * RECORD_BYTES + 1
-        src = _signed_int32_from_hex(F.hex(F.col("_bytes").substr(start, F.lit(4))))
-        dst = _signed_int32_from_hex(F.hex(F.col("_bytes").substr(start + 4, F.lit(4))))
-        return F.struct(i.alias("record"), src.alias("src"), dst.alias("dst"))
-
-    records = F.transform(F.sequence(F.lit(0), F.col("_records") - 1), decode)
-    return prepared.select("chunk_id", F.inline(records))
+    hex_payload = F.hex(F.col(payload_col))
+    records = F.regexp_extract_all(hex_payload, F.lit(f"([0-9A-F]{{{2 * RECORD_BYTES}}})"), 1)
+    exploded = chunks.select(F.col(chunk_col).alias("chunk_id"),
+                             F.posexplode(records).alias("record", "_rec"))
+    half = RECORD_BYTES
+    return exploded.select("chunk_id", F.col("record").cast("int"),
+                           _signed_int32_from_hex(F.substring("_rec", 1, half)).alias("src"),
+                           _signed_int32_from_hex(F.substring("_rec", half + 1, half)).alias("dst"))
 
 
 def truncated_chunks(chunks: DataFrame, chunk_col: str = "chunk_id",
