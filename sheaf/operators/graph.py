@@ -285,23 +285,33 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
     return spark.read.parquet(reached_path).where(F.col("dist") > 0)
 
 
-def _source_bits(sources: DataFrame, bits_per_word: int = 64) -> DataFrame:
-    """Give every source a (word, bit) slot so a node's reached set is a few words.
-
-    Sources are spread over groups by a hash and ranked inside their group
-    (a window partitioned by group), so no single task sees all sources.  A
-    group's rank r maps to word ``group * 2**20 + r // 64`` and bit ``r % 64``.
+def _source_bits(sources: DataFrame, run_dir: str, bits_per_word: int = 64) -> DataFrame:
+    """Give every source a dense index and so a (word, bit) slot.
+
+    Sources are range-partitioned and ranked inside their partition; the
+    per-partition counts (one number per partition) give each partition's
+    offset, so the index is dense without any single task seeing all
+    sources.  The indexed table is written once so the index stays fixed.
+    Index i maps to word ``i // 64`` and bit ``i % 64``.
     """
-    count = sources.select(F.count(F.lit(1))).first()[0]
-    groups = max(1, count // bits_per_word)
-    keyed = sources.select("source").distinct().withColumn(
-        "_g", F.pmod(F.xxhash64("source"), F.lit(groups)))
-    ranked = keyed.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_g").orderBy("source")) - 1)
-    word = F.col("_g") * F.lit(2 ** 20) + F.floor(F.col("_r") / bits_per_word)
-    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_r, {bits_per_word}) AS INT))")
-    return ranked.select(F.col("source").alias("node"), word.cast("bigint").alias("word"),
-                         bit.alias("bits"))
+    ranged = (sources.select("source").distinct()
+              .repartitionByRange("source")
+              .withColumn("_p", F.spark_partition_id()))
+    ranked = ranged.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_p").orderBy("source")) - 1)
+    ranked = _materialize(ranked, run_dir, "sources_ranked")
+    counts = sorted((r["_p"], r["n"]) for r in
+                    ranked.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets += [F.lit(part), F.lit(total)]
+        total += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_p")) if offsets else F.lit(0)
+    index = (offset + F.col("_r")).cast("bigint")
+    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_i, {bits_per_word}) AS INT))")
+    return ranked.withColumn("_i", index).select(
+        F.col("source").alias("node"), F.floor(F.col("_i") / bits_per_word).cast("bigint")
+        .alias("word"), bit.alias("bits"))
 
 
 def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
@@ -328,7 +338,7 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
              .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
              .distinct())
     adj, salts = _salted_edges(pairs, "a", "b", [], edges_per_task)
-    start = _materialize(_source_bits(sources), run_dir, "reached_0")
+    start = _materialize(_source_bits(sources, run_dir), run_dir, "reached_0")
     reached, frontier = start, start
     level = 0
     while True:

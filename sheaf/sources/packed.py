@@ -22,23 +22,32 @@ def _signed_int32_from_hex(hex_text: Column) -> Column:
         .cast("int")
 
 
+def _field(record_hex: Column, start: int, byte_order: str) -> Column:
+    field = F.substring(record_hex, start, RECORD_BYTES)
+    if byte_order == "little":
+        field = F.regexp_replace(field, "(..)(..)(..)(..)", "$4$3$2$1")
+    return _signed_int32_from_hex(field)
+
+
 def decode_packed_edges(chunks: DataFrame, chunk_col: str = "chunk_id",
-                        payload_col: str = "payload") -> DataFrame:
-    """One row per complete record: ``chunk_id, record, src, dst``.
+                        payload_col: str = "payload", byte_order: str = "big",
+                        names: tuple[str, str] = ("src", "dst")) -> DataFrame:
+    """One row per complete record: ``chunk_id, record`` and the two fields.
 
     The payload is hex-encoded once; every complete record is a run of 16
     hex digits, cut out by one regular-expression pass over the chunk, and
     only those short strings become rows.  A trailing partial record has
-    fewer than 16 digits and yields nothing.
+    fewer than 16 digits and yields nothing.  ``byte_order="little"`` reads
+    little-endian fields, such as packed ``(node, degree)`` pairs.
     """
     hex_payload = F.hex(F.col(payload_col))
     records = F.regexp_extract_all(hex_payload, F.lit(f"([0-9A-F]{{{2 * RECORD_BYTES}}})"), 1)
     exploded = chunks.select(F.col(chunk_col).alias("chunk_id"),
                              F.posexplode(records).alias("record", "_rec"))
-    half = RECORD_BYTES
+    rec = F.col("_rec")
     return exploded.select("chunk_id", F.col("record").cast("int"),
-                           _signed_int32_from_hex(F.substring("_rec", 1, half)).alias("src"),
-                           _signed_int32_from_hex(F.substring("_rec", half + 1, half)).alias("dst"))
+                           _field(rec, 1, byte_order).alias(names[0]),
+                           _field(rec, RECORD_BYTES + 1, byte_order).alias(names[1]))
 
 
 def truncated_chunks(chunks: DataFrame, chunk_col: str = "chunk_id",

@@ -199,3 +199,20 @@ def test_sampled_path_metrics_shape(spark, sf0001):
     row = trust.trust_path_metrics_sampled(spark, sf0001).first()
     assert row.sources == 100
     assert row.reachable_pairs > 0 and row.diameter_lower_bound >= 1
+
+
+def test_packed_decoding_both_byte_orders(spark):
+    import struct
+
+    from sheaf.sources.packed import decode_packed_edges
+
+    pairs = [(1, 2), (-5, 70000), (2 ** 31 - 1, -(2 ** 31))]
+    big = b"".join(struct.pack(">ii", a, b) for a, b in pairs) + b"\x01\x02\x03"
+    little = b"".join(struct.pack("<ii", a, b) for a, b in pairs)
+    chunks = spark.createDataFrame([(1, bytearray(big)), (2, bytearray(little))],
+                                   "chunk_id long, payload binary")
+    got_big = decode_packed_edges(chunks.where("chunk_id = 1")).orderBy("record").collect()
+    assert [(r.src, r.dst) for r in got_big] == pairs
+    got_little = decode_packed_edges(chunks.where("chunk_id = 2"), byte_order="little",
+                                     names=("node", "degree")).orderBy("record").collect()
+    assert [(r.node, r.degree) for r in got_little] == pairs

@@ -86,3 +86,18 @@ def test_growth_hand_case(spark):
     assert got[(1, 2015)] == (None, 99, None)
     assert got[(1, 2017)] == (5, 99, pytest.approx(100 * 5 / 99))
     assert got[(2, 2013)] == (None, None, None)
+
+
+def test_nested_json_round_trip(spark, sf001, scratch_dir):
+    from sheaf.plans import similarity
+    from sheaf.sources.nested import read_nested_records, write_nested_records
+    from sheaf.tables import SCHEMAS, read_table
+
+    for table, check in (("similar_pages", similarity.flatten_pages),
+                         ("area_population", charts.growth_rows)):
+        source = read_table(spark, sf001, table)
+        path = f"{scratch_dir}/{table}"
+        write_nested_records(source, path)
+        back = read_nested_records(spark, path, SCHEMAS[table])
+        assert check(back).exceptAll(check(source)).count() == 0
+        assert check(source).exceptAll(check(back)).count() == 0
