@@ -65,6 +65,19 @@ def least_squares(train: DataFrame, features: Sequence[str], label: str):
     return lr.fit(assemble(train, features))
 
 
+def regression_classes(prediction: Column, rule: str = "threshold",
+                       cut: float = 0.5) -> Column:
+    """Turn a regression output into a class.
+
+    ``rule="threshold"`` gives 1 at or above ``cut`` and 0 below; ``"round"``
+    rounds half to even without clamping, so classes such as -1 or 2 can
+    appear.
+    """
+    if rule == "round":
+        return F.bround(prediction, 0).cast("int")
+    return (prediction >= F.lit(cut)).cast("int")
+
+
 def regression_metrics(predictions: DataFrame, label: str, prediction: str = "prediction",
                        by: Sequence[str] = ()) -> DataFrame:
     """Rows, MAE, RMSE, relative absolute and squared errors and R² (per group).

@@ -8,7 +8,6 @@ MLlib fits.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +170,7 @@ def linear_regression_classifier(spark: SparkSession, data_dir: str) -> DataFram
     readings = _train_test(spark, data_dir)
     model = models.least_squares(readings.where(F.col("split") == "train"), FEATURES, "y")
     predicted = model.transform(models.assemble(readings, FEATURES))
-    classes = predicted.withColumn("prediction", (F.col("prediction") >= 0.5).cast("int"))
+    classes = predicted.withColumn("prediction", models.regression_classes(F.col("prediction")))
     return models.split_accuracy(classes)
 
 

@@ -206,3 +206,12 @@ def test_feature_importance(spark, sf001):
     assert sorted(r.feature for r in rows) == sorted(f"X{i}" for i in range(14))
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert sorted(r.place for r in rows) == list(range(1, 15))
+
+
+def test_regression_classes_rules(spark):
+    from sheaf.operators.models import regression_classes
+
+    df = spark.createDataFrame([(-0.6,), (0.5,), (1.6,), (2.5,)], "p double")
+    threshold = [r[0] for r in df.select(regression_classes(F.col("p"))).collect()]
+    rounded = [r[0] for r in df.select(regression_classes(F.col("p"), "round")).collect()]
+    assert threshold == [0, 1, 1, 1] and rounded == [-1, 0, 2, 2]

@@ -10,13 +10,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from sheaf.plans import loading, movies, trigrams, trust
-from sheaf.plans import similarity
+from sheaf.plans import loading, trigrams, trust
 from sheaf.sources.delimited import write_delimited
 from sheaf.sources.upsert import KeyedTable, append_new_rows
 from sheaf.streaming import jobs
 from sheaf.tables import read_table
-from tests.oracle import assert_matches_sql, duckdb_rows, normalized
+from tests.oracle import assert_matches_sql
 
 
 def test_load_movie_tables_round_trip(spark, sf001, scratch_dir):
