@@ -240,6 +240,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
             tops.append(top_k(ranks, order, top, "place")
                         .select(F.lit(i).alias("iterations"), "place", "node", "score"))
     links.unpersist()
+    if salts is not None:
+        salts.unpersist()
     top_frames = None
     if tops:
         top_frames = tops[0]
@@ -361,6 +363,8 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
                   .agg(F.bit_or("bits").alias("bits")))
         reached = _materialize(merged, run_dir, f"reached_{level}")
     adj.unpersist()
+    if salts is not None:
+        salts.unpersist()
     levels = spark.read.parquet(f"{run_dir}/levels")
     return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(
         F.sum(F.bit_count("bits")).cast("bigint").alias("pairs")).where(F.col("pairs") > 0)

@@ -114,14 +114,19 @@ def random_forest(num_trees: int = 10, max_depth: int = 30, seed: int = 42,
 def tune_forest(train: DataFrame, features: Sequence[str], label: str, fold_col: str,
                 folds: int, trees: Sequence[int], depths: Sequence[int], seed: int = 42,
                 parallelism: int = 8):
-    """Cross-validate forests over a grid; returns (settings, mean accuracies, best model)."""
+    """Cross-validate forests over a grid; returns (settings, mean accuracies, best model).
+
+    All settings of a fold are fitted at once, so a fold costs about its
+    slowest fit.
+    """
     rf = random_forest(seed=seed, label=label)
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(
         rf.maxDepth, list(depths)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
+                        numFolds=folds, foldCol=fold_col,
+                        parallelism=max(parallelism, len(grid)), seed=seed)
     data = right_sized(assemble(train, features))
     model = cv.fit(data)
     data.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import fold_of
 from sheaf.operators import models
+from sheaf.session import new_run_dir
 from sheaf.tables import read_table
 
 RATING_FEATURES = ["score", "votes", "wins_noms", "budget"]
@@ -34,9 +35,12 @@ def cross_validate_regression(spark: SparkSession, data_dir: str, folds: int = 4
     """Fold-wise errors: each fold is scored by a model fitted on the others.
 
     A movie's fold is md5('7:<id>')'s eight-digit prefix modulo ``folds``.
+    The rows with their folds are written once and read by every fit.
     """
-    rows = rated_movies(spark, data_dir).withColumn(
-        "fold", fold_of(FOLD_SEED, "movie_id", folds)).cache()
+    path = f"{new_run_dir(spark, 'rating_folds')}/rows"
+    rated_movies(spark, data_dir).withColumn(
+        "fold", fold_of(FOLD_SEED, "movie_id", folds)).write.parquet(path)
+    rows = spark.read.parquet(path)
     parts = []
     for fold in range(folds):
         model = models.least_squares(rows.where(F.col("fold") != fold), RATING_FEATURES, "rating")

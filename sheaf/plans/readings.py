@@ -179,6 +179,7 @@ def random_forest_model(spark: SparkSession, data_dir: str):
     train = models.right_sized(models.assemble(readings.where(F.col("split") == "train"),
                                                FEATURES))
     model = models.random_forest(num_trees=10, max_depth=30, seed=FOREST_SEED).fit(train)
+    train.unpersist()
     return readings, model
 
 
@@ -245,6 +246,7 @@ def _svm_accuracy(spark: SparkSession, data_dir: str, kernel: str, c: float = 1.
     data = models.assemble(readings, cols).select("split", "y", "features")
     train = models.right_sized(data.where(F.col("split") == "train"))
     model = models.linear_svm(c, train.count()).fit(train)
+    train.unpersist()
     return models.split_accuracy(model.transform(data))
 
 
