@@ -10,6 +10,13 @@ result is the newest row per key in the change log.
 ``run`` processes everything available and stops (``availableNow``), which is
 how a scheduled incremental job runs; a long-running job can pass another
 trigger.
+
+State grows with the number of keys (and, for the deduplicating job, with
+the number of distinct rows ever seen, since a copy may arrive at any time).
+For large state, run the session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps state on executor disks instead of the JVM heap.
 """
 
 from __future__ import annotations
