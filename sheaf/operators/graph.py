@@ -58,13 +58,15 @@ def weighted_degrees(edges: DataFrame, min_weight: int | None = 5, dedupe: bool
     return per_node.withColumn("weighted_total_degree", total)
 
 
-def degree_leaders(degrees: DataFrame) -> DataFrame:
+def degree_leaders(degrees: DataFrame,
+                   measures: Sequence[str] = ("weighted_in_degree", "weighted_out_degree",
+                                              "weighted_total_degree")) -> DataFrame:
     """One row per measure: the node with the largest in ('i'), out ('o') and
-    total ('t') weighted degree.  Nulls never lead; ties go to the smallest id."""
+    total ('t') degree, given as three column names.  Nulls never lead; ties
+    go to the smallest id."""
+    pieces = ", ".join(f"'{tag}', {col}" for tag, col in zip(("i", "o", "t"), measures))
     long = degrees.selectExpr(
-        "node AS v",
-        "stack(3, 'i', weighted_in_degree, 'o', weighted_out_degree, "
-        "'t', weighted_total_degree) AS (c, d)").where(F.col("d").isNotNull())
+        "node AS v", f"stack(3, {pieces}) AS (c, d)").where(F.col("d").isNotNull())
     best = long.groupBy("c").agg(F.max_by(F.struct("v", "d"), F.struct(F.col("d"), -F.col("v")))
                                  .alias("b"))
     return best.select(F.col("b.v").alias("v"), F.col("b.d").alias("d"), "c")

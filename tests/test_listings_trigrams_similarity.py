@@ -27,6 +27,7 @@ CASES = [
     (similarity.discovered_similarity_edges, similarity.DISCOVERED_SIMILARITY_EDGES_SQL),
     (similarity.similarity_node_degrees, similarity.SIMILARITY_NODE_DEGREES_SQL),
     (similarity.similarity_average_degree, similarity.SIMILARITY_AVERAGE_DEGREE_SQL),
+    (similarity.similarity_degree_leaders, similarity.SIMILARITY_DEGREE_LEADERS_SQL),
     (similarity.export_movie_titles, similarity.EXPORT_MOVIE_TITLES_SQL),
 ]
 
