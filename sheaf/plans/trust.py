@@ -127,6 +127,15 @@ def trust_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10,
     return ranks.select("node", "score")
 
 
+def trust_pagerank_redistributed(spark: SparkSession, data_dir: str, iterations: int = 10,
+                                 damping: float = 0.85) -> DataFrame:
+    """PageRank of the trust network with the rank of nodes without out-edges
+    spread evenly over all nodes each round, so scores sum to 1."""
+    edges = read_table(spark, data_dir, "trust_edges").select("src", "dst")
+    ranks, _ = graph.pagerank(edges, damping=damping, iterations=iterations, redistribute=True)
+    return ranks.select("node", "score")
+
+
 def trust_path_metrics_sampled(spark: SparkSession, data_dir: str,
                                sources: int = 100) -> DataFrame:
     """Diameter lower bound and mean path length from a fixed sample of sources.

@@ -121,6 +121,26 @@ def test_salted_pagerank_matches_numpy(spark, sf001):
     assert got == pytest.approx(expected, rel=1e-9)
 
 
+def test_trust_pagerank_redistributed_matches_numpy(spark, sf0001):
+    rows = read_table(spark, sf0001, "trust_edges").select("src", "dst").collect()
+    src = np.array([r.src for r in rows])
+    dst = np.array([r.dst for r in rows])
+    nodes = np.unique(np.concatenate([src, dst]))
+    index = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    s, t = np.array([index[v] for v in src]), np.array([index[v] for v in dst])
+    outdeg = np.bincount(s, minlength=n).astype(float)
+    r = np.full(n, 1.0 / n)
+    for _ in range(10):
+        lost = r[outdeg == 0].sum()
+        r = (1 - 0.85) / n + 0.85 * lost / n + 0.85 * np.bincount(
+            t, weights=r[s] / outdeg[s], minlength=n)
+    expected = dict(zip(nodes.tolist(), r.tolist()))
+    got = {x.node: x.score for x in trust.trust_pagerank_redistributed(spark, sf0001).collect()}
+    assert got == pytest.approx(expected, rel=1e-9)
+    assert sum(got.values()) == pytest.approx(1.0)
+
+
 def test_pagerank_snapshots_are_consistent(spark, sf001):
     tops = links.pagerank_top_snapshots(spark, sf001).collect()
     assert {r.iterations for r in tops} == {10, 25, 50}
