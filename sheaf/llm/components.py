@@ -1,0 +1,40 @@
+"""Connected components of an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sheaf.llm.staging import stored
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from every node that has an edge: ``node``, ``root``.
+
+    ``edges`` has long columns ``a`` and ``b``.  Each round links neighbours to
+    the smallest node they know of (the alternating large-star, small-star
+    method), so the rounds grow with the logarithm of the largest component.
+    """
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                F.least("a", "b").alias("b")).distinct(), "edges")
+    state = _state(edges)
+    while state[0]:
+        both = edges.union(edges.select("b", "a"))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"),
+                                                          F.col("low").alias("b"))
+        large = large.where("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a").select(
+            F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+                              F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        edges = stored(small.select("e.a", "e.b").where("a <> b").distinct(), "edges")
+        before, state = state, _state(edges)
+        if before == state:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select("b", "b").distinct())
