@@ -241,8 +241,10 @@ class LineIndex:
     def repeats(self) -> DataFrame:
         """Lines that a document with a smaller id holds too: ``id``, ``key``."""
         shared = stored(self.references.join(self.candidates, "key"), "shared-lines")
-        counts = (shared.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                  .where("first < last"))
+        # Written before the join, so that Spark can split a line that very many documents hold.
+        counts = stored(shared.groupBy("key").agg(F.min("id").alias("first"),
+                                                  F.max("id").alias("last"))
+                        .where("first < last"), "line-counts")
         return shared.join(counts, "key").where("id > first").select("id", "key")
 
 

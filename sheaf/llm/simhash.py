@@ -143,8 +143,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2,
     members = roots.join(different, roots["node"] == different["print"])
     groups = members.groupBy("root").agg(F.min("low").alias("group_low"))
     linked = roots.join(groups, "root").select(F.col("node").alias("print"), "group_low")
-    classes = different.join(linked, "print", "left").select(
-        "print", F.coalesce("group_low", "low").alias("component_id"))
+    # Written before the join, so that Spark can split a fingerprint that very many texts share.
+    classes = stored(different.join(linked, "print", "left").select(
+        "print", F.coalesce("group_low", "low").alias("component_id")), "print-classes")
     return prints.join(classes, "print").select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
 

@@ -108,8 +108,10 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     tells rows with one id apart), ``start`` (word) and ``count`` (windows).
     """
     halves = stored(docs.mapInArrow(_half_windows(length), "key long, id long"), "half-windows")
-    repeated = (halves.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                .where("low < high").select("key"))
+    # Summaries are written before they are joined, so that Spark can split a very common key.
+    repeated = stored(
+        halves.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        .where("low < high").select("key"), "repeated-halves")
     candidates = halves.join(repeated, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
     runs = stored(
         docs.withColumn("text_key", F.xxhash64("text")).join(candidates, "id")
@@ -117,17 +119,16 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
         .mapInArrow(_runs(length), "id long, text_key long, start int, count int, block long, "
                                    "windows array<long>"), "window-runs")
 
-    holders = runs.groupBy("block").agg(F.min("id").alias("holder"),
-                                        F.first("windows").alias("windows"))
+    holders = stored(runs.groupBy("block").agg(F.min("id").alias("holder"),
+                                               F.first("windows").alias("windows")), "runs")
     parts = holders.select("block", "holder", F.posexplode("windows").alias("place", "window"))
-    firsts = (parts.groupBy("window").agg(F.min("holder").alias("first"),
-                                          F.max("holder").alias("last"))
-              .where("first < last").select("window", "first"))
+    firsts = stored(parts.groupBy("window").agg(F.min("holder").alias("first"),
+                                                F.max("holder").alias("last"))
+                    .where("first < last").select("window", "first"), "shared-windows")
     partly = (parts.join(firsts, "window").where("first < holder")
               .groupBy("block").agg(F.collect_set("place").alias("places")))
-    placed = (runs.drop("windows")
-              .join(holders.select("block", "holder"), "block")
-              .join(partly, "block", "left"))
+    verdicts = stored(holders.select("block", "holder").join(partly, "block", "left"), "verdicts")
+    placed = runs.drop("windows").join(verdicts, "block")
     whole = placed.where("id > holder").select("id", "text_key", "start", "count")
     single = (placed.where("id = holder and places is not null")
               .select("id", "text_key", "start", F.explode("places").alias("place"))
