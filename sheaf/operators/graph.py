@@ -120,75 +120,49 @@ def _materialize(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 EDGES_PER_TASK = 1_000_000
 
 
-def _salted_edges(edges: DataFrame, a: str, b: str, weight_cols: list,
-                  edges_per_task: int) -> tuple[DataFrame, DataFrame | None]:
-    """Cache edges partitioned by source, salting sources with huge out-degree.
-
-    A source with more than ``edges_per_task`` edges gets
-    ``ceil(outdeg / edges_per_task)`` salts and its edges spread over them by
-    a hash of the target, so it is split over several tasks; per-node state
-    joins them after being repeated once per salt of its node.  When no
-    source needs more than one salt, the edges are simply partitioned by
-    source and no salt column or extra join is used.
-
-    Hot sources are broadcast: each has more than ``edges_per_task`` edges, so
-    there are at most ``edges / edges_per_task`` of them.
-
-    Returns ``(edges, salt counts of hot sources or None)``; the edges are cached
-    and partitioned by ``(a, salt)`` or ``a``, so iterations never reshuffle
-    them.
+def _salted_edges(edges: DataFrame, a: str, b: str, weight_cols: list, run_dir: str,
+                  edges_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Cache edges partitioned by source and salt.
+
+    A source with more than ``edges_per_task`` edges gets one salt for each so
+    many edges, and its edges spread over them by a hash of the target; every
+    other source has salt 0.  Per-node state joins the edges after being
+    repeated once for each salt of its node.
+
+    Returns ``(edges, salts)``.  The edges keep their partitioning, so
+    iterations never reshuffle them; ``salts`` lists only sources that are split.
     """
-    outdeg = edges.groupBy(a).agg(F.count(F.lit(1)).alias("_deg"))
-    salts = outdeg.select(a, F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(edges_per_task)))
-                          .cast("int").alias("salts"))
-    most = salts.agg(F.max("salts")).first()[0] or 1
-    if most <= 1:
-        plain = (edges.select(a, b, *weight_cols).repartition(a)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        return plain, None
-    hot = salts.where(F.col("salts") > 1).persist(StorageLevel.MEMORY_AND_DISK)
-    salted = (edges.join(F.broadcast(hot), a, "left")
+    degrees = edges.groupBy(a).agg(F.count(F.lit(1)).alias("_deg"))
+    salts = _materialize(degrees.where(F.col("_deg") > edges_per_task).select(
+        a, F.ceil(F.col("_deg") / F.lit(edges_per_task)).cast("int").alias("salts")),
+        run_dir, "salts")
+    salted = (edges.join(salts, a, "left")
               .withColumn("salt", F.pmod(F.xxhash64(F.col(b)),
                                          F.coalesce(F.col("salts"), F.lit(1))).cast("int"))
               .select(a, b, "salt", *weight_cols)
-              .repartition(a, "salt")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    return salted, hot
+              .repartition(a, "salt").persist(StorageLevel.MEMORY_AND_DISK))
+    return salted, salts
 
 
-def _join_state(state: DataFrame, key: str, edges: DataFrame, hot: DataFrame | None,
+def _join_state(state: DataFrame, key: str, edges: DataFrame, salts: DataFrame,
                 a: str) -> DataFrame:
-    """Join per-node state to the cached edges, repeating hot nodes per salt."""
-    renamed = state.withColumnRenamed(key, a)
-    if hot is None:
-        return edges.join(renamed, a)
-    with_salts = (renamed.join(F.broadcast(hot), a, "left")
+    """Join per-node state to the cached edges, repeating split nodes for each salt."""
+    with_salts = (state.withColumnRenamed(key, a).join(salts, a, "left")
                   .withColumn("salt", F.explode(F.sequence(
                       F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
                   .drop("salts"))
     return edges.join(with_salts, [a, "salt"])
 
 
-def _pagerank_links(edges: DataFrame, src: str, dst: str, edges_per_task: int):
-    """Edge multiplicities scaled by out-degree, salted by source."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull())
-    mult = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    shares = mult.join(outdeg, "src").select(
-        "src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"))
-    links, salts = _salted_edges(shares, "src", "dst", ["share"], edges_per_task)
-    return e, outdeg, links, salts
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
              redistribute: bool = False, src: str = "src", dst: str = "dst",
              snapshots: Sequence[int] = (), top: int = 10,
              run_dir: str | None = None, materialize_every: int = 5,
-             edges_per_task: int = EDGES_PER_TASK):
+             edges_per_task: int = EDGES_PER_TASK, nodes: DataFrame | None = None):
     """Unweighted PageRank by power iteration with no convergence test.
 
-    Nodes are the distinct endpoints (N of them); every edge row counts, so
+    Nodes are the distinct endpoints (N of them), or the ids in the only column
+    of ``nodes``, which must hold all endpoints; every edge row counts, so
     parallel edges weigh more and self-loops keep rank.  Each round sets
     ``r(v) = (1-d)/N + d * sum(r(u) / outdeg(u))`` over edges ``u -> v``.  Rank
     held by nodes without out-edges leaks unless ``redistribute`` spreads it
@@ -208,31 +182,39 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     """
     spark = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "pagerank")
-    e, outdeg, links, salts = _pagerank_links(edges, src, dst, edges_per_task)
-    nodes = _materialize(nodes_of(e, "src", "dst", "node"), run_dir, "nodes")
+    counted = _materialize(
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")), run_dir, "links")
+    ids = nodes_of(counted, "src", "dst", "node") if nodes is None else nodes.toDF("node").distinct()
+    out = counted.groupBy("src").agg(F.sum("times").alias("out"))
+    nodes = _materialize(ids.join(out, F.col("node") == F.col("src"), "left").select("node", "out"),
+                         run_dir, "nodes")
+    links, salts = _salted_edges(counted, "src", "dst", ["times"], run_dir, edges_per_task)
     n = nodes.count()
     if n == 0:
         links.unpersist()
         empty = nodes.select("node", F.lit(None).cast("double").alias("score"))
         return empty, None
-    dangling = None
-    if redistribute:
-        dangling = _materialize(nodes.join(outdeg, nodes.node == outdeg.src, "left_anti"),
-                                run_dir, "dangling")
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    zero_rows = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("c"))
+    # A node's score is divided by its out-degree here, once, and not on each of its edges.
+    ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
+    zero_rows = nodes.select(F.col("node").alias("dst"), "out", F.lit(0.0).alias("c"))
     tops = []
     for i in range(1, iterations + 1):
         teleport = (1.0 - damping) / n
-        if dangling is not None:
-            lost = ranks.join(dangling, "node").select(F.sum("score")).first()[0] or 0.0
+        if redistribute:
+            lost = ranks.where(F.col("out").isNull()).select(F.sum("score")).first()[0] or 0.0
             teleport += damping * lost / n
-        contrib = (_join_state(ranks, "node", links, salts, "src")
-                   .select("dst", (F.col("score") * F.col("share")).alias("c")))
-        summed = contrib.unionByName(zero_rows).groupBy("dst").agg(F.sum("c").alias("s"))
-        step = summed.select(F.col("dst").alias("node"),
+        given = ranks.where(F.col("out").isNotNull()).select(
+            "node", (F.col("score") / F.col("out")).alias("share"))
+        contrib = _join_state(given, "node", links, salts, "src").select(
+            "dst", F.lit(None).cast("long").alias("out"),
+            (F.col("share") * F.col("times")).alias("c"))
+        summed = contrib.unionByName(zero_rows).groupBy("dst").agg(
+            F.sum("c").alias("s"), F.max("out").alias("out"))
+        step = summed.select(F.col("dst").alias("node"), "out",
                              (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("score"))
-        if (dangling is not None or i % materialize_every == 0 or i in snapshots
+        if (redistribute or i % materialize_every == 0 or i in snapshots
                 or i == iterations):
             ranks = _materialize(step, run_dir, f"ranks_{i}")
         else:
@@ -242,51 +224,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
             tops.append(top_k(ranks, order, top, "place")
                         .select(F.lit(i).alias("iterations"), "place", "node", "score"))
     links.unpersist()
-    if salts is not None:
-        salts.unpersist()
     top_frames = None
     if tops:
         top_frames = tops[0]
         for frame in tops[1:]:
             top_frames = top_frames.unionByName(frame)
-    return ranks, top_frames
-
-
-def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst",
-               run_dir: str | None = None, max_levels: int | None = None) -> DataFrame:
-    """Shortest directed path lengths from each source, by level-synchronous BFS.
-
-    ``sources`` has one column ``source``.  Repeated edges and self-loops do
-    not change distances and are dropped first.  Each level joins the current
-    frontier with the edges (cached and partitioned by source node), removes
-    pairs already reached, and writes the new pairs as one partition of a
-    table in the shared folder; the loop ends when a level reaches nothing
-    new.  Returns ``source, node, dist`` for every reachable pair of distinct
-    nodes (dist >= 1).
-    """
-    spark = edges.sparkSession
-    run_dir = run_dir or new_run_dir(spark, "bfs")
-    adj = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-           .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-           .distinct().repartition("a").persist(StorageLevel.MEMORY_AND_DISK))
-    reached_path = f"{run_dir}/reached"
-    start = sources.select(F.col("source"), F.col("source").alias("node"), F.lit(0).alias("dist"))
-    start.write.mode("overwrite").partitionBy("dist").parquet(reached_path)
-    frontier = spark.read.parquet(reached_path)
-    level = 0
-    while max_levels is None or level < max_levels:
-        level += 1
-        reached = spark.read.parquet(reached_path).select("source", "node")
-        step = (frontier.join(adj, frontier.node == adj.a)
-                .select("source", F.col("b").alias("node")).distinct()
-                .join(reached, ["source", "node"], "left_anti")
-                .withColumn("dist", F.lit(level)))
-        step.write.mode("append").partitionBy("dist").parquet(reached_path)
-        frontier = spark.read.parquet(reached_path).where(F.col("dist") == level)
-        if frontier.isEmpty():
-            break
-    adj.unpersist()
-    return spark.read.parquet(reached_path).where(F.col("dist") > 0)
+    return ranks.select("node", "score"), top_frames
 
 
 def _source_bits(sources: DataFrame, run_dir: str, bits_per_word: int = 64) -> DataFrame:
@@ -320,8 +263,9 @@ def _source_bits(sources: DataFrame, run_dir: str, bits_per_word: int = 64) -> D
 
 def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
                         dst: str = "dst", run_dir: str | None = None,
-                        edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Number of (source, node) pairs at each shortest directed distance.
+                        edges_per_task: int = EDGES_PER_TASK, directed: bool = True,
+                        words_at_once: int = 1024) -> DataFrame:
+    """Number of (source, node) pairs at each shortest distance.
 
     Multi-source BFS with bitsets (Then et al., "The More the Merrier:
     Efficient Multi-Source Graph Traversal", VLDB 2014): each node keeps, per
@@ -329,22 +273,37 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     frontier words of every edge's tail into its head (``bit_or`` per node and
     word), keeps the bits not reached before, and counts them with
     ``bit_count``.  Edges are cached by source and salted, so a source with a
-    very large out-degree is spread over several tasks.  Work per level grows with edges times sources / 64,
-    never with the number of reached pairs, and each level's new bits and the
-    reached set are written as tables in the shared folder.
+    very large out-degree is spread over several tasks.  ``words_at_once`` words
+    of 64 sources are searched together, which bounds the state to so many words
+    for each node; then come the next.  Each level's new bits and the reached
+    set are written as tables in the shared folder.
 
     ``sources`` has one column ``source``.  Repeated edges and self-loops do
-    not change distances.  Returns ``dist, pairs`` for dist >= 1.
+    not change distances.  Edges lead both ways unless ``directed``.  Returns
+    ``dist, pairs`` for dist >= 1.
     """
     spark = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "bfs")
-    pairs = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-             .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-             .distinct())
-    adj, salts = _salted_edges(pairs, "a", "b", [], edges_per_task)
-    start = _materialize(_source_bits(sources, run_dir), run_dir, "reached_0")
-    reached, frontier = start, start
-    level = 0
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    if not directed:
+        pairs = pairs.union(pairs.select("b", "a"))
+    pairs = _materialize(
+        pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .distinct(), run_dir, "pairs")
+    adj, salts = _salted_edges(pairs, "a", "b", [], run_dir, edges_per_task)
+    start = _materialize(_source_bits(sources, run_dir), run_dir, "sources")
+    words = start.agg(F.max("word")).first()[0]
+    found = spark.createDataFrame([], "dist int, pairs long")
+    for first in range(0, 0 if words is None else words + 1, words_at_once):
+        batch = start.where(F.col("word").between(first, first + words_at_once - 1))
+        found = found.unionByName(_search_batch(batch, adj, salts, f"{run_dir}/from_{first}"))
+    adj.unpersist()
+    return found.groupBy("dist").agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
+
+
+def _search_batch(start: DataFrame, adj: DataFrame, salts: DataFrame, run_dir: str) -> DataFrame:
+    """Pairs at each distance from one batch of sources."""
+    spark, reached, frontier, level = start.sparkSession, start, start, 0
     while True:
         level += 1
         reach = (_join_state(frontier, "node", adj, salts, "a")
@@ -356,20 +315,15 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
                          F.col("bits").bitwiseAND(F.bitwise_not(
                              F.coalesce(F.col("seen"), F.lit(0).cast("bigint")))).alias("bits"))
                  .where(F.col("bits") != 0))
-        fresh.withColumn("dist", F.lit(level)).write.mode("overwrite").parquet(
-            f"{run_dir}/levels/dist={level}")
-        frontier = spark.read.parquet(f"{run_dir}/levels/dist={level}").drop("dist")
+        frontier = _materialize(fresh, run_dir, f"levels/dist={level}")
         if frontier.isEmpty():
             break
         merged = (reached.unionByName(frontier).groupBy("node", "word")
                   .agg(F.bit_or("bits").alias("bits")))
         reached = _materialize(merged, run_dir, f"reached_{level}")
-    adj.unpersist()
-    if salts is not None:
-        salts.unpersist()
     levels = spark.read.parquet(f"{run_dir}/levels")
     return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(
-        F.sum(F.bit_count("bits")).cast("bigint").alias("pairs")).where(F.col("pairs") > 0)
+        F.sum(F.bit_count("bits")).cast("bigint").alias("pairs"))
 
 
 def path_metrics_from_counts(counts: DataFrame) -> DataFrame:
@@ -381,13 +335,6 @@ def path_metrics_from_counts(counts: DataFrame) -> DataFrame:
                                    total.cast("double")).alias("average_path_length"))
 
 
-def path_metrics(levels: DataFrame) -> DataFrame:
-    """Diameter, reachable pairs and mean path length from BFS distances."""
-    return levels.agg(F.max("dist").cast("int").alias("diameter"),
-                      F.count(F.lit(1)).alias("reachable_pairs"),
-                      F.avg("dist").alias("average_path_length"))
-
-
 def sample_sources(edges: DataFrame, k: int, src: str = "src", dst: str = "dst") -> DataFrame:
     """The ``k`` nodes whose hex MD5 of the decimal id text is smallest."""
     nodes = nodes_of(edges, src, dst, "source")

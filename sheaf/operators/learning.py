@@ -46,7 +46,7 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     """Row count and base-2 label entropy, overall or per group."""
     counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).cast("double").alias("_c"))
     per = counts.groupBy(*by).agg(F.collect_list("_c").alias("_cs"), F.sum("_c").alias("_n"))
-    return per.select(*by, F.col("_n").cast("bigint").alias("rows"),
+    return per.select(*by, F.coalesce(F.col("_n"), F.lit(0.0)).cast("bigint").alias("rows"),
                       entropy_from_counts(F.col("_cs"), F.col("_n")).alias("entropy"))
 
 

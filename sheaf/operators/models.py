@@ -27,20 +27,17 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Persist ``df`` in as many partitions as its row count needs.
+def training_rows(df: DataFrame, key: str) -> DataFrame:
+    """Persist ``df`` hash-partitioned and sorted by ``key``, for fits that read it many times.
 
-    Iterative fits run one small job per iteration, so a tiny training set
-    spread over many partitions pays per-task overhead on every iteration;
-    a large one keeps one partition per ``rows_per_partition`` rows.
+    Seeded learners draw per partition, so a fixed layout makes a fit repeatable
+    however its input was partitioned.  The number of partitions comes from the
+    setting ``spark.sheaf.trainingPartitions`` (8 when unset); give a cluster
+    about one for each core.
     """
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
-    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    return sized
+    parts = int(df.sparkSession.conf.get("spark.sheaf.trainingPartitions", "8"))
+    return (df.repartition(parts, key).sortWithinPartitions(key)
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def normalized_columns(features: Sequence[str]) -> list[Column]:
@@ -87,19 +84,19 @@ def regression_metrics(predictions: DataFrame, label: str, prediction: str = "pr
     """
     y, p = F.col(label).cast("double"), F.col(prediction)
     if by:
-        means = predictions.groupBy(*by).agg(F.avg(y).alias("_m"))
-        joined = predictions.join(F.broadcast(means), list(by))
+        joined = predictions.join(predictions.groupBy(*by).agg(F.avg(y).alias("_m")), list(by))
     else:
         joined = predictions.withColumn("_m", predictions.select(F.avg(y)).scalar())
     sums = joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.abs(y - p)).alias("_ae"), F.sum((y - p) * (y - p)).alias("_se"),
         F.sum(F.abs(y - F.col("_m"))).alias("_ad"),
-        F.sum((y - F.col("_m")) * (y - F.col("_m"))).alias("_sd"))
-    rse = F.when(F.col("_sd") > 0, F.col("_se") / F.col("_sd"))
+        F.sum((y - F.col("_m")) * (y - F.col("_m"))).alias("_sd"),
+        (F.min(y) < F.max(y)).alias("_varies"))
+    rse = F.when(F.col("_varies"), F.col("_se") / F.col("_sd"))
     return sums.select(*by, "rows", (F.col("_ae") / F.col("rows")).alias("mae"),
                        F.sqrt(F.col("_se") / F.col("rows")).alias("rmse"),
-                       F.when(F.col("_ad") > 0, F.col("_ae") / F.col("_ad")).alias("rae"),
+                       F.when(F.col("_varies"), F.col("_ae") / F.col("_ad")).alias("rae"),
                        rse.alias("rse"), (F.lit(1.0) - rse).alias("r2"))
 
 
@@ -127,9 +124,7 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str, fold_col:
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col,
                         parallelism=max(parallelism, len(grid)), seed=seed)
-    data = right_sized(assemble(train, features))
-    model = cv.fit(data)
-    data.unpersist()
+    model = cv.fit(assemble(train, features))
     settings = [(int(m[rf.numTrees]), int(m[rf.maxDepth])) for m in grid]
     return settings, list(model.avgMetrics), model
 

@@ -176,8 +176,8 @@ def linear_regression_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def random_forest_model(spark: SparkSession, data_dir: str):
     readings = _train_test(spark, data_dir)
-    train = models.right_sized(models.assemble(readings.where(F.col("split") == "train"),
-                                               FEATURES))
+    train = models.training_rows(models.assemble(readings.where(F.col("split") == "train"),
+                                                 FEATURES), "reading_id")
     model = models.random_forest(num_trees=10, max_depth=30, seed=FOREST_SEED).fit(train)
     train.unpersist()
     return readings, model
@@ -207,14 +207,12 @@ def tune_forest(spark: SparkSession, data_dir: str, trees=(10, 20, 50, 150, 200)
     fewer trees, then smaller depth) is refitted on all training rows.
     """
     readings = _train_test(spark, data_dir)
-    train = models.right_sized(readings.where(F.col("split") == "train")
-                               .withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds)))
+    train = models.training_rows(
+        readings.where(F.col("split") == "train")
+        .withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds)), "reading_id")
     settings, scores, _ = models.tune_forest(train, FEATURES, "y", "fold", folds, trees, depths,
                                              seed=FOREST_SEED)
     best = max(range(len(settings)), key=lambda i: (scores[i], -settings[i][0], -settings[i][1]))
-    best_trees, best_depth = settings[best]
-    models.random_forest(num_trees=best_trees, max_depth=best_depth, seed=FOREST_SEED).fit(
-        models.assemble(train, FEATURES))
     train.unpersist()
     rows = [(t, d, float(s), i == best) for i, ((t, d), s) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(
@@ -241,10 +239,10 @@ def _svm_accuracy(spark: SparkSession, data_dir: str, kernel: str, c: float = 1.
     cols = FEATURES
     if kernel == "rbf":
         readings = readings.select(
-            "split", "y", *models.random_fourier_columns(FEATURES, RBF_DIMS, RBF_GAMMA))
+            "reading_id", "split", "y", *models.random_fourier_columns(FEATURES, RBF_DIMS, RBF_GAMMA))
         cols = [f"rff_{j}" for j in range(RBF_DIMS)]
-    data = models.assemble(readings, cols).select("split", "y", "features")
-    train = models.right_sized(data.where(F.col("split") == "train"))
+    data = models.assemble(readings, cols).select("reading_id", "split", "y", "features")
+    train = models.training_rows(data.where(F.col("split") == "train"), "reading_id")
     model = models.linear_svm(c, train.count()).fit(train)
     train.unpersist()
     return models.split_accuracy(model.transform(data))
@@ -276,7 +274,7 @@ def tune_svm(spark: SparkSession, data_dir: str, cs=(0.01, 0.1, 1.0),
         "rbf": models.assemble(readings.select("reading_id", "y", "fold", *rff),
                                [f"rff_{j}" for j in range(RBF_DIMS)]),
     }
-    frames = {k: models.right_sized(v.select("y", "fold", "features"))
+    frames = {k: models.training_rows(v.select("reading_id", "y", "fold", "features"), "reading_id")
               for k, v in frames.items()}
     fold_sizes = {r["fold"]: r["count"] for r in frames["linear"].groupBy("fold").count().collect()}
     total = sum(fold_sizes.values())

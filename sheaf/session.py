@@ -9,7 +9,6 @@ in local mode, where the local disk is the shared storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,14 +67,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the shared folder."""
+    """A fresh, unique folder name for one run of ``job``; writers create the folder."""
     root = shared_dir(spark)
-    path = f"{root}/sheaf-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    shared_dir(spark)
+    return f"{root}/sheaf-runs/{job}/{uuid.uuid4().hex}"

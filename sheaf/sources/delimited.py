@@ -7,6 +7,8 @@ is unchanged.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +67,7 @@ def read_split_at_first(spark: SparkSession, path: str, sep: str = ",",
     loses its quotes before the cast.
     """
     lines = spark.read.text(path)
-    parts = F.split(F.col("value"), sep, 2)
+    parts = F.split(F.col("value"), re.escape(sep), 2)
     split = lines.select(F.get(parts, 0).alias("raw_key"), F.get(parts, 1).alias("raw_value"))
     raw = F.col("raw_value")
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)

@@ -27,7 +27,9 @@ from sheaf.operators.relational import latest_by_key
 def _read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

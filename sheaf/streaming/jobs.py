@@ -33,17 +33,17 @@ from sheaf.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``table`` in a folder, oldest file first.
 
-    A folder holding ``<table>.parquet`` files (or a single table file) is
-    read under the table's declared schema; each micro-batch takes up to
-    ``files_per_batch`` new files.
+    Everything named ``<table>*.parquet`` is read under the table's declared
+    schema, whether it is a file or a folder of part files.  A micro-batch takes
+    all new files unless ``files_per_batch`` limits it.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run(updates: DataFrame, log: ChangeLog, checkpoint: str, trigger: dict | None = None):

@@ -178,26 +178,25 @@ def _brute_paths(pairs):
     return dists
 
 
-def test_bfs_hand_case(spark):
-    df = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (2, 3), (5, 5)], "src long, dst long")
-    nodes = graph.nodes_of(df).withColumnRenamed("node", "source")
-    m = graph.path_metrics(graph.bfs_levels(df, nodes)).first()
-    assert (m.diameter, m.reachable_pairs, m.average_path_length) == (2, 4, 1.25)
-
-
-def test_bfs_matches_brute_force(spark, sf001):
-    edges = read_table(spark, sf001, "trust_edges").select("src", "dst").where(
-        (F.col("src") < 400) & (F.col("dst") < 400))
-    pairs = [(r.src, r.dst) for r in edges.collect()]
-    dists = _brute_paths(pairs)
-    nodes = graph.nodes_of(edges).withColumnRenamed("node", "source")
-    m = graph.path_metrics(graph.bfs_levels(edges, nodes)).first()
-    assert m.reachable_pairs == len(dists)
-    assert m.diameter == max(dists)
-    assert m.average_path_length == pytest.approx(sum(dists) / len(dists))
+def test_path_search_of_self_loops_and_both_ways(spark):
+    loops = spark.createDataFrame([(1, 1), (2, 2)], "src long, dst long")
+    nodes = graph.nodes_of(loops).withColumnRenamed("node", "source")
+    assert graph.bfs_distance_counts(loops, nodes).collect() == []
+    line = spark.createDataFrame([(1, 2), (3, 2)], "src long, dst long")
+    nodes = graph.nodes_of(line).withColumnRenamed("node", "source")
+    got = graph.bfs_distance_counts(line, nodes, directed=False)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 4), (2, 2)]
+
+
+def test_pagerank_counts_given_nodes(spark):
+    edges = spark.createDataFrame([(0, 3), (3, 0), (0, 3)], "src long, dst long")
+    ranks, _ = graph.pagerank(edges, iterations=3, nodes=spark.range(5))
+    got = {r.node: r.score for r in ranks.collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4]
+    assert got[1] == pytest.approx(0.15 / 5) and got[0] == pytest.approx(0.2)
 
 
-def test_bitset_bfs_matches_pair_bfs(spark, sf001):
+def test_path_search_matches_brute_force(spark, sf001):
     edges = read_table(spark, sf001, "trust_edges").select("src", "dst").where(
         (F.col("src") < 400) & (F.col("dst") < 400))
     pairs = [(r.src, r.dst) for r in edges.collect()]
@@ -207,7 +206,7 @@ def test_bitset_bfs_matches_pair_bfs(spark, sf001):
     assert (m.reachable_pairs, m.diameter) == (len(dists), max(dists))
     assert m.average_path_length == pytest.approx(sum(dists) / len(dists))
     salted = graph.path_metrics_from_counts(
-        graph.bfs_distance_counts(edges, nodes, edges_per_task=2)).first()
+        graph.bfs_distance_counts(edges, nodes, edges_per_task=2, words_at_once=3)).first()
     assert (salted.reachable_pairs, salted.diameter) == (len(dists), max(dists))
     hand = spark.createDataFrame([(1, 2), (2, 3), (4, 5), (2, 3), (5, 5)], "src long, dst long")
     hand_nodes = graph.nodes_of(hand).withColumnRenamed("node", "source")

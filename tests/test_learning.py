@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheaf.operators import learning
+from sheaf.operators import learning, models
 from sheaf.plans import ratings, readings
 from sheaf.tables import EEG_FEATURES, read_table
 from tests.oracle import assert_matches_sql
@@ -215,3 +215,46 @@ def test_regression_classes_rules(spark):
     threshold = [r[0] for r in df.select(regression_classes(F.col("p"))).collect()]
     rounded = [r[0] for r in df.select(regression_classes(F.col("p"), "round")).collect()]
     assert threshold == [0, 1, 1, 1] and rounded == [-1, 0, 2, 2]
+
+
+def test_ratios_are_null_for_equal_labels(spark):
+    rows = spark.createDataFrame([(6.1, 6.0)] * 3 + [(6.1, 5.0)], "y double, prediction double")
+    got = models.regression_metrics(rows, "y").first()
+    assert (got.rows, got.rae, got.rse, got.r2) == (4, None, None, None)
+
+
+def test_entropy_of_an_empty_table_has_zero_rows(spark):
+    got = learning.label_entropy(spark.createDataFrame([], "y int"), "y").first()
+    assert (got.rows, got.entropy) == (0, 0.0)
+
+
+def test_forest_does_not_depend_on_the_input_layout(spark):
+    rng = np.random.Generator(np.random.PCG64(3))
+    points = rng.standard_normal((600, 2))
+    rows = [(i, float(a), float(b), int(a * b > 0)) for i, (a, b) in enumerate(points)]
+    data = spark.createDataFrame(rows, "id long, a double, b double, y int")
+
+    def predictions(parts):
+        train = models.training_rows(models.assemble(data.repartition(parts), ["a", "b"]), "id")
+        model = models.random_forest(num_trees=3, max_depth=3, seed=1).fit(train)
+        return [r.prediction for r in model.transform(train).orderBy("id").collect()]
+
+    assert predictions(1) == predictions(5)
+
+
+def test_only_the_gaussian_kernel_separates_rings(spark):
+    rng = np.random.Generator(np.random.PCG64(4))
+    angle, label = rng.random(600) * 2 * np.pi, np.arange(600) % 2
+    radius = 1 + 2 * label + rng.standard_normal(600) * 0.1
+    rows = [(i, float(r * np.cos(t)), float(r * np.sin(t)), int(y))
+            for i, (r, t, y) in enumerate(zip(radius, angle, label))]
+    data = spark.createDataFrame(rows, "id long, a double, b double, y int")
+
+    def accuracy(frame, columns):
+        train = models.training_rows(models.assemble(frame, columns), "id")
+        scored = models.linear_svm(1.0, 600).fit(train).transform(train)
+        return scored.where("y = prediction").count() / 600
+
+    curved = data.select("id", "y", *models.random_fourier_columns(["a", "b"], 50, 0.5))
+    assert accuracy(data, ["a", "b"]) < 0.75
+    assert accuracy(curved, [f"rff_{i}" for i in range(50)]) > 0.97

@@ -122,3 +122,14 @@ def test_similar_pages_stream_survives_restart(spark, sf001, scratch_dir):
 ])
 def test_stream_jobs_on_table_folder(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_stream_of_a_table_stored_as_a_folder(spark, sf0001, scratch_dir):
+    table = f"{scratch_dir}/source/trust_edges.parquet"
+    edges = read_table(spark, sf0001, "trust_edges")
+    edges.where("src % 2 = 0").repartition(3).write.parquet(table)
+    job = lambda: jobs.inbound_weight_stream(spark, f"{scratch_dir}/source",
+                                             state_dir=f"{scratch_dir}/state")
+    job()
+    edges.where("src % 2 = 1 or src is null").repartition(2).write.mode("append").parquet(table)
+    assert_matches_sql(job(), sf0001, trust.INBOUND_WEIGHT_SQL)
