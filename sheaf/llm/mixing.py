@@ -154,4 +154,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).cast("long").alias("taken"),
-        F.get("positions", F.lit(0)).alias("position")).orderBy("position")
+        # Documents that are never taken have no position; their ids keep them apart.
+        F.get("positions", F.lit(0)).alias("position")).orderBy("position", "doc_id")
