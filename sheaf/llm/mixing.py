@@ -97,8 +97,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     if any(s <= 0 for schedule in schedules for s in schedule):
         raise ValueError("schedules must be positive")
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"),
-                       size.alias("size"),
+    # One column each, under names of their own, so that those not asked for are never shuffled.
+    own = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c.lower() not in PLANNED}
+    rows = docs.select(*(F.col(c).alias(name) for c, name in own.items()),
+                       F.col(source_col).alias("source"), size.alias("size"),
                        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("key"))
     sizes = stored(rows.select("source", "size", "key"), "document-sizes")
     targets = stored(source_targets(sizes, weights, most), "source-targets")
@@ -134,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.transform(copies, lambda c: due(c, schedules[i]))).otherwise(other),
         range(1, len(schedules)), F.transform(copies, lambda c: due(c, schedules[0])))
     return planned.withColumn("positions", moments).select(
-        *(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in PLANNED), *PLANNED)
+        *(F.col(name).alias(c) for c, name in own.items()), *PLANNED)
 
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
