@@ -10,7 +10,7 @@ in place, so a failed or repeated load leaves a consistent table:
   newest recorded version, so a version is visible only once complete.
 * ``ChangeLog`` is the sink of streaming jobs: each micro-batch's changed
   keys go to a folder named by the batch id, overwritten if the batch is
-  replayed after a restart, and readers keep each key's newest row.
+  replayed after a restart.  Reading folds new batches into a ``KeyedTable``.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ class KeyedTable:
 
 
 class ChangeLog:
-    """Per-batch rows of changed keys; the newest row per key is the current one."""
+    """Per-batch rows of changed keys, folded into a table of each key's newest row."""
 
     def __init__(self, path: str, key: Sequence[str]):
         self.path = path.rstrip("/")
@@ -101,8 +101,16 @@ class ChangeLog:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession, schema_columns: Sequence[str]) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in schema_columns if c not in self.key]
-        best = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
-        latest = log.groupBy(*self.key).agg(best.alias("_row"))
-        return latest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+        """The newest row of every key.
+
+        Only batches written since the last call are read; a replayed batch
+        holds the same rows as before, so it need not be folded in again.
+        """
+        newest = KeyedTable(spark, f"{self.path}-newest", self.key, "batch_id")
+        changes, rows = spark.read.parquet(self.path), newest.current()
+        if rows is not None:
+            folded = rows.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+            changes = changes.where(F.col("batch_id") > folded)
+        if rows is None or not changes.isEmpty():
+            rows = newest.upsert(changes)
+        return rows.select(*schema_columns)
