@@ -1,21 +1,4 @@
-"""Entropy, mean splits and mean-split decision trees grown level by level.
-
-A mean-split tree tries every feature at its mean over a node's rows and keeps
-the split with the highest information gain.  MLlib splits on quantile bins,
-so these trees are grown here with plain aggregations:
-
-* one pass per level gathers, per (tree, node), weighted label counts and
-  feature sums, from which the node's means follow;
-* a second pass sums, per node, the weight of each class at or below every
-  feature's mean, and the driver scores each split from that one row per node;
-* the chosen splits (at most ``trees * 2**depth`` rows, a bound set by
-  ``max_depth``) are broadcast and every row moves to its child node.
-
-Rows carry a weight, so a bootstrap sample drawn with replacement is the
-table itself with a per-tree multiplicity, and all trees of a forest grow in
-the same passes, keyed by ``(tree, node)``.  Each level's rows are written to
-the shared folder, which bounds the plan and survives a lost executor.
-"""
+"""Label entropy, mean splits, bootstrap draws and majority votes."""
 
 from __future__ import annotations
 
@@ -26,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import hash_unit
-from sheaf.session import new_run_dir
 
 
 def entropy_from_counts(counts: Column, total: Column) -> Column:
@@ -131,173 +113,6 @@ def best_split(gains: DataFrame, features: Sequence[str]) -> DataFrame:
     return best.select("b.feature", "b.feature_index", "b.threshold", "b.gain")
 
 
-def _entropy(counts) -> float:
-    total = float(sum(counts))
-    if total <= 0:
-        return 0.0
-    return -sum((c / total) * math.log2(c / total) for c in counts if c > 0)
-
-
-def _twelve_digits(value: float) -> float:
-    return float(f"{value:.11e}")
-
-
-def _node_summaries(rows: DataFrame, features: Sequence[str]) -> dict:
-    """Per (tree, node): weighted size, label counts, majority and feature means.
-
-    One aggregation by ``(tree, node, label)``; its output is bounded by the
-    number of nodes times the number of labels and is summarised here.
-    """
-    w = F.col("w")
-    grouped = rows.groupBy("tree", "node", "label").agg(
-        F.sum(w).alias("c"), *[F.sum(w * F.col(f)).alias(f"s{i}") for i, f in enumerate(features)])
-    nodes: dict = {}
-    for r in grouped.collect():
-        entry = nodes.setdefault((r["tree"], r["node"]),
-                                 {"counts": {}, "sums": [0.0] * len(features)})
-        entry["counts"][r["label"]] = r["c"]
-        for i in range(len(features)):
-            entry["sums"][i] += r[f"s{i}"]
-    for entry in nodes.values():
-        n = sum(entry["counts"].values())
-        entry["n"] = n
-        entry["h"] = _entropy(list(entry["counts"].values()))
-        entry["majority"] = min(entry["counts"], key=lambda lab: (-entry["counts"][lab], lab))
-        entry["means"] = [s / n for s in entry["sums"]]
-    return nodes
-
-
-def _best_splits(rows: DataFrame, features: Sequence[str], open_nodes: dict) -> dict:
-    """Per open node, the index of the feature whose mean split gains most.
-
-    One aggregation per (tree, node) sums, for every feature and class, the
-    weight of rows at or below the node's mean; the right side follows from
-    the node's class counts.  Its output is one row per open node (bounded by
-    the level's node count); gains compare at 12 significant digits and ties
-    go to the lowest feature index.
-    """
-    spark = rows.sparkSession
-    names = [f"mean_{f}" for f in features]
-    classes = sorted({c for e in open_nodes.values() for c in e["counts"]})
-    stats = spark.createDataFrame(
-        [(t, node, *entry["means"]) for (t, node), entry in open_nodes.items()],
-        "tree int, node bigint, " + ", ".join(f"{m} double" for m in names))
-    routed = rows.join(F.broadcast(stats), ["tree", "node"])
-    sums = [F.sum(F.when((F.col(f) <= F.col(f"mean_{f}")) & (F.col("label") == F.lit(c)),
-                         F.col("w")).otherwise(F.lit(0))).alias(f"l_{i}_{j}")
-            for i, f in enumerate(features) for j, c in enumerate(classes)]
-    left = routed.groupBy("tree", "node").agg(*sums)
-    best: dict = {}
-    for r in left.collect():
-        entry = open_nodes[(r["tree"], r["node"])]
-        n = float(entry["n"])
-        totals = [entry["counts"].get(c, 0) for c in classes]
-        ranked = None
-        for i in range(len(features)):
-            lefts = [r[f"l_{i}_{j}"] for j in range(len(classes))]
-            rights = [t - x for t, x in zip(totals, lefts)]
-            nl, nr = sum(lefts), sum(rights)
-            if nl == 0 or nr == 0:
-                continue
-            gain = entry["h"] - nl / n * _entropy(lefts) - nr / n * _entropy(rights)
-            rank = (_twelve_digits(gain), -i)
-            if ranked is None or rank > ranked[0]:
-                ranked = (rank, i)
-        if ranked is not None:
-            best[(r["tree"], r["node"])] = ranked[1]
-    return best
-
-
-def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str,
-                         max_depth: int = 10, weight: str | None = None,
-                         tree: str | None = None, run_dir: str | None = None) -> DataFrame:
-    """Grow mean-split trees level by level and return their node table.
-
-    A node is a leaf when its labels are pure, it is at ``max_depth``, or no
-    feature's mean split leaves both sides non-empty.  Nodes are numbered from
-    1 with children ``2k`` (left, value <= threshold) and ``2k + 1``.
-
-    Each level runs three passes over the rows: per-node statistics (sizes,
-    label counts, feature sums), per-node class weights below every feature's
-    mean, and the move of every row to its child.  As in MLlib's tree learner, only
-    the aggregated per-node summaries (bounded by ``trees * 2**depth`` nodes
-    times features and labels) reach the driver, which picks each node's
-    split; the rows never leave the executors.
-
-    Output: ``tree, node, depth, feature, threshold, rows, prediction`` where
-    ``rows`` is the weighted row count and ``prediction`` the majority label
-    (ties to the smaller label); feature and threshold are null at leaves.
-    """
-    spark = df.sparkSession
-    run_dir = run_dir or new_run_dir(spark, "mean_split_tree")
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    t = F.col(tree).cast("int") if tree else F.lit(0)
-    rows = df.select(t.alias("tree"), *features, F.col(label).alias("label"), w.alias("w"))
-    rows = rows.where(F.col("w") > 0).withColumn("node", F.lit(1).cast("bigint"))
-    model = []
-    for depth in range(max_depth + 1):
-        level_path = f"{run_dir}/rows_{depth}"
-        rows.write.mode("overwrite").parquet(level_path)
-        rows = spark.read.parquet(level_path)
-        nodes = _node_summaries(rows, features)
-        if not nodes:
-            break
-        open_nodes = {k: e for k, e in nodes.items() if len(e["counts"]) > 1 and depth < max_depth}
-        chosen = _best_splits(rows, features, open_nodes) if open_nodes else {}
-        splits = []
-        for (tr, node), entry in sorted(nodes.items()):
-            f = chosen.get((tr, node))
-            threshold = None if f is None else entry["means"][f]
-            model.append((tr, node, depth, None if f is None else features[f], threshold,
-                          int(entry["n"]), int(entry["majority"])))
-            if f is not None:
-                splits.append((tr, node, f, threshold))
-        if not splits:
-            break
-        split_df = spark.createDataFrame(splits, "tree int, node bigint, f int, threshold double")
-        values = F.array(*[F.col(f) for f in features])
-        child = F.col("node") * 2 + F.when(F.get(values, F.col("f")) <= F.col("threshold"), 0) \
-            .otherwise(1)
-        rows = (rows.join(F.broadcast(split_df), ["tree", "node"])
-                .select("tree", *features, "label", "w", child.alias("node")))
-    nodes_df = spark.createDataFrame(
-        model, "tree int, node bigint, depth int, feature string, threshold double, "
-               "rows bigint, prediction int")
-    nodes_df.write.mode("overwrite").parquet(f"{run_dir}/nodes")
-    return spark.read.parquet(f"{run_dir}/nodes")
-
-
-def tree_expression(nodes: Sequence, features: Sequence[str]) -> Column:
-    """A nested CASE that walks one tree from the root to a leaf's prediction.
-
-    ``nodes`` are the rows of one tree's node table; their number is bounded by
-    the depth limit, so the expression stays small and runs in generated code.
-    """
-    by_id = {r["node"]: r for r in nodes}
-
-    def build(node_id: int) -> Column:
-        r = by_id[node_id]
-        if r["feature"] is None:
-            return F.lit(r["prediction"])
-        return F.when(F.col(r["feature"]) <= F.lit(float(r["threshold"])),
-                      build(2 * node_id)).otherwise(build(2 * node_id + 1))
-
-    return build(1)
-
-
-def forest_expressions(node_table: DataFrame, features: Sequence[str]) -> dict[int, Column]:
-    """One prediction expression per tree of a fitted node table.
-
-    The node table is a fitted model whose size is bounded by the trees'
-    depth limit, so it is brought to the driver to compile the expressions.
-    """
-    rows = node_table.select("tree", "node", "feature", "threshold", "prediction").collect()
-    trees: dict[int, list] = {}
-    for r in rows:
-        trees.setdefault(r["tree"], []).append(r.asDict())
-    return {t: tree_expression(ns, features) for t, ns in sorted(trees.items())}
-
-
 # Poisson(1) cumulative probabilities P(K <= k) for k = 0..19; a uniform number
 # u gives the draw K = the number of these thresholds that u reaches.
 POISSON_ONE_CDF = tuple(

@@ -1,8 +1,8 @@
 """Model jobs over the labelled sensor readings (features x0..x13, label y).
 
 The split, folds and bootstrap draws hash the reading id with a seed, so they
-never depend on partitioning.  Hand-grown mean-split trees run as level-wise
-aggregations; the library models (least squares, forests, SVMs, PCA) are
+never depend on partitioning.  Mean-split trees grow by level-wise sums; the
+library models (least squares, forests, SVMs, PCA) are
 MLlib fits.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import fold_of, split_label
-from sheaf.operators import learning, models
+from sheaf.operators import learning, models, trees
 from sheaf.session import new_run_dir
 from sheaf.tables import EEG_FEATURES, read_table
 
@@ -96,7 +96,7 @@ ORDER BY gk DESC, feature_index LIMIT 1
 
 
 def fit_tree(spark: SparkSession, train: DataFrame, max_depth: int = TREE_DEPTH) -> DataFrame:
-    return learning.fit_mean_split_trees(train, FEATURES, "y", max_depth=max_depth)
+    return trees.fit_mean_split_trees(train, FEATURES, "y", max_depth=max_depth)
 
 
 def fit_mean_split_tree(spark: SparkSession, data_dir: str,
@@ -113,8 +113,7 @@ def mean_split_tree_accuracy(spark: SparkSession, data_dir: str,
     """Train the mean-split tree on the training rows; accuracy on both splits."""
     readings = readings_with_split(spark, data_dir)
     nodes = fit_tree(spark, readings.where(F.col("split") == "train"), max_depth)
-    predict = learning.forest_expressions(nodes, FEATURES)[0]
-    scored = readings.withColumn("prediction", predict)
+    scored = readings.withColumn("prediction", F.get(trees.tree_votes(nodes, FEATURES), F.lit(0)))
     return models.split_accuracy(scored)
 
 
@@ -125,36 +124,28 @@ def bootstrap_samples(spark: SparkSession, data_dir: str, trees: int = 10,
     return learning.bootstrap_weights(readings, "reading_id", trees, seed)
 
 
-def bagged_forest_oob_error(spark: SparkSession, data_dir: str, trees: int = 10,
+def bagged_forest_oob_error(spark: SparkSession, data_dir: str, samples: int = 10,
                             seed: int = BOOTSTRAP_SEED, max_depth: int = TREE_DEPTH,
                             output_dir: str | None = None) -> DataFrame:
     """Fit a bagged forest of mean-split trees; accuracy and error out of bag.
 
-    All trees grow in the same level-wise passes over ``(tree, reading)``
-    rows weighted by their bootstrap draw; the node table of every tree is
-    stored.  A reading is classified by the trees whose sample missed it (or
-    by all trees when every sample holds it), ties to the smaller label.
+    All trees grow together over the readings, which carry their draw in every
+    sample; the node table of all trees is stored.  A reading is classified by
+    the trees whose sample missed it (or by all trees when every sample holds
+    it), ties to the smaller label.
     """
     readings = read_table(spark, data_dir, "eeg_readings")
-    out = output_dir or new_run_dir(spark, "bagged_forest")
-    draws = learning.bootstrap_weights(readings.select("reading_id"), "reading_id", trees, seed)
-    sample = draws.where(F.col("weight") > 0).join(readings, "reading_id")
-    nodes = learning.fit_mean_split_trees(sample, FEATURES, "y", max_depth=max_depth,
-                                          weight="weight", tree="tree", run_dir=out)
-    nodes.write.mode("overwrite").parquet(f"{out}/forest")
-    predictors = learning.forest_expressions(spark.read.parquet(f"{out}/forest"), FEATURES)
-    weights = learning.tree_weight_columns("reading_id", trees, seed)
-    scored = readings.select("y", *FEATURES, *weights).select(
-        "y", *[F.col(f"w_{t}") for t in range(trees)],
-        *[predictors[t].alias(f"p_{t}") for t in range(trees)])
-    all_votes = F.array(*[F.col(f"p_{t}") for t in range(trees)])
-    oob_votes = F.filter(F.array(*[F.when(F.col(f"w_{t}") == 0, F.col(f"p_{t}"))
-                                   for t in range(trees)]), lambda v: v.isNotNull())
-    votes = F.when(F.size(oob_votes) > 0, oob_votes).otherwise(all_votes)
-    voted = scored.select((learning.majority_vote(votes) == F.col("y")).cast("double")
-                          .alias("correct"))
-    return voted.agg(F.avg("correct").alias("accuracy")).select(
-        "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("error"))
+    draws = learning.tree_weight_columns("reading_id", samples, seed)
+    nodes = trees.fit_mean_split_trees(readings, FEATURES, "y", max_depth, draws,
+                                       output_dir or new_run_dir(spark, "bagged_forest"))
+    voted = readings.select("y", F.array(*draws).alias("draws"),
+                            trees.tree_votes(nodes, FEATURES).alias("votes"))
+    missed = F.filter("votes", lambda vote, tree: F.get("draws", tree) == 0)
+    votes = F.when(F.size(missed) > 0, missed).otherwise(F.col("votes"))
+    return (voted.select((learning.majority_vote(votes) == F.col("y")).cast("double")
+                         .alias("correct"))
+            .agg(F.avg("correct").alias("accuracy"))
+            .select("accuracy", (F.lit(1.0) - F.col("accuracy")).alias("error")))
 
 
 def _train_test(spark: SparkSession, data_dir: str, normalize: bool = False):

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheaf.operators import learning, models
+from sheaf.operators import learning, models, trees
 from sheaf.plans import ratings, readings
 from sheaf.tables import EEG_FEATURES, read_table
 from tests.oracle import assert_matches_sql
@@ -49,8 +49,7 @@ def test_gain_worked_example(spark):
 def _tree(spark, rows, features=("x0", "x1"), max_depth=10):
     schema = ", ".join(f"{f} double" for f in features) + ", y int"
     df = spark.createDataFrame(rows, schema)
-    return {r.node: r for r in learning.fit_mean_split_trees(df, list(features), "y",
-                                                               max_depth=max_depth).collect()}
+    return {r.node: r for r in trees.fit_mean_split_trees(df, features, "y", max_depth).collect()}
 
 
 def test_tree_root_split(spark):
@@ -65,6 +64,21 @@ def test_tree_identical_rows_make_one_leaf(spark):
     assert nodes[1].feature is None and nodes[1].prediction == 1 and nodes[1].rows == 3
 
 
+def test_splits_without_gain_go_to_the_first_feature(spark):
+    # Both features part the rows, and neither tells the labels apart.
+    rows = [(a, b, y) for a in (0.0, 1.0) for b in (0.0, 1.0) for y in (0, 1)]
+    nodes = _tree(spark, rows)
+    assert len(nodes) == 7
+    assert nodes[1].feature == "x0" and nodes[2].feature == nodes[3].feature == "x1"
+
+
+def test_tree_with_missing_values_labels_and_rows(spark):
+    nodes = _tree(spark, [(0.0, None, 0), (4.0, None, 1), (None, None, 1), (9.0, 9.0, None)])
+    assert (nodes[1].rows, nodes[1].feature, nodes[1].threshold) == (3, "x0", pytest.approx(4 / 3))
+    assert (nodes[2].rows, nodes[3].rows) == (1, 2)
+    assert _tree(spark, []) == {}
+
+
 def test_tree_accuracy_matches_brute_force(spark, sf001):
     df = readings.readings_with_split(spark, sf001).collect()
     x = np.array([[r[f] for f in EEG_FEATURES] for r in df])
@@ -97,7 +111,7 @@ def _numpy_tree_fit(x, y, max_depth=10):
             if len(left) == 0 or len(right) == 0:
                 continue
             g = h - len(left) / len(idx) * entropy(y[left]) - len(right) / len(idx) * entropy(y[right])
-            key = float(f"{g:.11e}")
+            key = float(f"{g:.11e}") if g >= 1e-12 else 0.0
             if best is None or key > best[0]:
                 best = (key, f, t, left, right)
         if best is None:
@@ -132,9 +146,24 @@ def test_majority_vote_ties_to_smaller(spark):
     assert [r[0] for r in df.select(learning.majority_vote(F.col("v"))).collect()] == [0, 1, 0]
 
 
-def test_bagged_forest_oob(spark, sf001):
-    row = readings.bagged_forest_oob_error(spark, sf001).first()
-    assert 0.0 <= row.accuracy <= 1.0 and row.error == pytest.approx(1 - row.accuracy)
+def test_bagged_forest_matches_brute_force(spark, sf001):
+    rows = read_table(spark, sf001, "eeg_readings").orderBy("reading_id").collect()
+    x, y = np.array([[r[f] for f in EEG_FEATURES] for r in rows]), np.array([r.y for r in rows])
+    draws = np.zeros((len(rows), 10), dtype=int)
+    place = {r.reading_id: i for i, r in enumerate(rows)}
+    for r in readings.bootstrap_samples(spark, sf001).collect():
+        draws[place[r.reading_id], r.tree] = r.weight
+    votes = np.empty_like(draws)
+    for tree in range(10):
+        sample = np.repeat(np.arange(len(rows)), draws[:, tree])
+        votes[:, tree] = list(map(_numpy_tree_fit(x[sample], y[sample]), x))
+    right = 0
+    for vote, draw, label in zip(votes, draws, y):
+        vote = vote[draw == 0] if (draw == 0).any() else vote
+        right += np.bincount(vote).argmax() == label
+    got = readings.bagged_forest_oob_error(spark, sf001).first()
+    assert got.accuracy == pytest.approx(right / len(rows), abs=2 / len(rows))
+    assert got.error == pytest.approx(1 - got.accuracy)
 
 
 def test_linear_regression_classifier_matches_numpy(spark, sf001):
