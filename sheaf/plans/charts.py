@@ -87,6 +87,25 @@ def crime_year_slices(spark: SparkSession, data_dir: str, year: int = 2011,
 CRIME_YEAR_SLICES_SQL = f"SELECT * FROM ({CRIME_HEATMAP_CELLS_SQL}) WHERE year = 2011"
 
 
+def crime_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crimes per borough and per crime type in each year: the totals beside a year's heatmap."""
+    cells = crime_heatmap_cells(spark, data_dir)
+    sides = F.array(*(F.struct(F.lit(c).alias("total_of"), F.col(c).alias("label"))
+                      for c in ("location", "crime_type")))
+    return (cells.select(F.col("year").cast("int"), "crime_count", F.inline(sides))
+            .groupBy("year", "total_of", "label").agg(F.sum("crime_count").alias("crime_count")))
+
+
+CRIME_YEAR_TOTALS_SQL = f"""
+WITH cells AS ({CRIME_HEATMAP_CELLS_SQL})
+SELECT year, 'location' AS total_of, location AS label, CAST(sum(crime_count) AS BIGINT) AS crime_count
+FROM cells GROUP BY year, location
+UNION ALL
+SELECT year, 'crime_type', crime_type, CAST(sum(crime_count) AS BIGINT)
+FROM cells GROUP BY year, crime_type
+"""
+
+
 def _year_growth(i: int):
     """(change, base, growth_pct) expressions for the i-th growth year."""
     pop = F.col("population_2012")

@@ -19,6 +19,7 @@ CASES = [
     (search.overview_near_match, search.OVERVIEW_NEAR_MATCH_SQL),
     (charts.crime_heatmap_cells, charts.CRIME_HEATMAP_CELLS_SQL),
     (charts.crime_year_slices, charts.CRIME_YEAR_SLICES_SQL),
+    (charts.crime_year_totals, charts.CRIME_YEAR_TOTALS_SQL),
     (charts.population_growth_rates, charts.POPULATION_GROWTH_RATES_SQL),
     (charts.population_totals, charts.POPULATION_TOTALS_SQL),
     (charts.format_population_labels, charts.FORMAT_POPULATION_LABELS_SQL),
