@@ -115,3 +115,34 @@ SELECT trigram, year, occurrences, books,
             ELSE 'passed' END AS status
 FROM trigram_counts
 """
+
+
+def trigram_peak_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First year of every trigram, and the year of its largest share of all occurrences.
+
+    Shares, unlike counts, don't favour the years from which more text survives.
+    """
+    counts = read_table(spark, data_dir, "trigram_counts").where("year is not null")
+    yearly = counts.where("occurrences <> 0").groupBy("trigram", "year").agg(
+        F.sum("occurrences").alias("occurrences"))
+    totals = yearly.groupBy("year").agg(F.sum("occurrences").alias("total"))
+    shares = yearly.join(totals, "year").select(
+        "trigram", F.col("year").cast("int"),
+        F.try_divide(F.col("occurrences").cast("double"), F.col("total").cast("double"))
+        .alias("share"))
+    best = F.max(F.struct("share", (-F.col("year")).alias("before")))
+    return (shares.groupBy("trigram").agg(F.min("year").alias("first_year"), best.alias("best"))
+            .select("trigram", "first_year", (-F.col("best.before")).alias("peak_year"),
+                    F.col("best.share").alias("peak_share")))
+
+
+TRIGRAM_PEAK_YEARS_SQL = """
+WITH yearly AS (SELECT trigram, year, sum(occurrences) AS n FROM trigram_counts
+                WHERE year IS NOT NULL AND occurrences <> 0 GROUP BY trigram, year),
+shares AS (SELECT trigram, year, n::DOUBLE / (sum(n) OVER (PARTITION BY year))::DOUBLE AS share
+           FROM yearly),
+ranked AS (SELECT *, min(year) OVER (PARTITION BY trigram) AS first_year,
+                  row_number() OVER (PARTITION BY trigram ORDER BY share DESC, year) AS place
+           FROM shares)
+SELECT trigram, first_year, year AS peak_year, share AS peak_share FROM ranked WHERE place = 1
+"""
