@@ -48,10 +48,25 @@ def split_parts(text: Column, sep: str) -> Column:
     return F.split(text, "\\Q" + sep + "\\E")
 
 
+def clean_tokens(text: Column) -> Column:
+    """Tokens between white space, of letters and digits only; empty ones are left out."""
+    cleaned = F.regexp_replace(text, r"[^\p{L}\p{Nd}\s]", "")
+    return F.filter(F.split(cleaned, r"\s+"), lambda t: F.length(t) > 0)
+
+
+def sound_key(text: Column) -> Column:
+    """A key that names of similar sound share: the Soundex codes of the tokens, in order.
+
+    Tokens with other characters than ASCII letters stay, in lower case.
+    """
+    codes = F.transform(clean_tokens(text), lambda t: F.when(
+        t.rlike("^[A-Za-z]+$"), F.soundex(t)).otherwise(F.lower(t)))
+    return F.array_join(codes, " ")
+
+
 def fingerprint_key(text: Column) -> Column:
     """A spelling-insensitive key: trimmed, lower-cased, stripped of everything
     but letters, digits and white space, split into tokens, deduplicated,
     sorted and joined with single spaces."""
-    cleaned = F.regexp_replace(F.lower(F.trim(text)), r"[^\p{L}\p{Nd}\s]", "")
-    parts = F.filter(F.split(cleaned, r"\s+"), lambda t: F.length(t) > 0)
+    parts = clean_tokens(F.lower(F.trim(text)))
     return F.array_join(F.array_sort(F.array_distinct(parts)), " ")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheaf.operators.relational import nodes_of, top_k
 from sheaf.session import new_run_dir
@@ -264,7 +265,8 @@ def _source_bits(sources: DataFrame, run_dir: str, bits_per_word: int = 64) -> D
 def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
                         dst: str = "dst", run_dir: str | None = None,
                         edges_per_task: int = EDGES_PER_TASK, directed: bool = True,
-                        words_at_once: int = 1024) -> DataFrame:
+                        words_at_once: int = 1024,
+                        groups: DataFrame | None = None) -> DataFrame:
     """Number of (source, node) pairs at each shortest distance.
 
     Multi-source BFS with bitsets (Then et al., "The More the Merrier:
@@ -280,7 +282,8 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
 
     ``sources`` has one column ``source``.  Repeated edges and self-loops do
     not change distances.  Edges lead both ways unless ``directed``.  Returns
-    ``dist, pairs`` for dist >= 1.
+    ``dist, pairs`` for dist >= 1, and with ``groups`` (``node, group_id``) so
+    many for each group of reached nodes, after ``group_id``.
     """
     spark = edges.sparkSession
     run_dir = run_dir or new_run_dir(spark, "bfs")
@@ -293,16 +296,25 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     adj, salts = _salted_edges(pairs, "a", "b", [], run_dir, edges_per_task)
     start = _materialize(_source_bits(sources, run_dir), run_dir, "sources")
     words = start.agg(F.max("word")).first()[0]
-    found = spark.createDataFrame([], "dist int, pairs long")
+    keys = ["dist"] if groups is None else ["group_id", "dist"]
+    found = None
     for first in range(0, 0 if words is None else words + 1, words_at_once):
         batch = start.where(F.col("word").between(first, first + words_at_once - 1))
-        found = found.unionByName(_search_batch(batch, adj, salts, f"{run_dir}/from_{first}"))
+        levels = _search_batch(batch, adj, salts, f"{run_dir}/from_{first}")
+        if groups is not None:
+            levels = levels.join(groups, "node")
+        counts = levels.groupBy(*keys).agg(F.sum(F.bit_count("bits")).cast("bigint").alias("pairs"))
+        found = counts if found is None else found.unionByName(counts)
     adj.unpersist()
-    return found.groupBy("dist").agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
+    if found is None:
+        group = [] if groups is None else [groups.schema["group_id"]]
+        return spark.createDataFrame([], T.StructType(
+            group + [T.StructField("dist", T.IntegerType()), T.StructField("pairs", T.LongType())]))
+    return found.groupBy(*keys).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
 
 
 def _search_batch(start: DataFrame, adj: DataFrame, salts: DataFrame, run_dir: str) -> DataFrame:
-    """Pairs at each distance from one batch of sources."""
+    """The sources of one batch that first reach each node at each distance, as bits."""
     spark, reached, frontier, level = start.sparkSession, start, start, 0
     while True:
         level += 1
@@ -321,9 +333,7 @@ def _search_batch(start: DataFrame, adj: DataFrame, salts: DataFrame, run_dir: s
         merged = (reached.unionByName(frontier).groupBy("node", "word")
                   .agg(F.bit_or("bits").alias("bits")))
         reached = _materialize(merged, run_dir, f"reached_{level}")
-    levels = spark.read.parquet(f"{run_dir}/levels")
-    return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(
-        F.sum(F.bit_count("bits")).cast("bigint").alias("pairs"))
+    return spark.read.parquet(f"{run_dir}/levels").withColumn("dist", F.col("dist").cast("int"))
 
 
 def path_metrics_from_counts(counts: DataFrame) -> DataFrame:
@@ -341,3 +351,93 @@ def sample_sources(edges: DataFrame, k: int, src: str = "src", dst: str = "dst")
     keyed = nodes.withColumn("_h", F.md5(F.col("source").cast("string")))
     return keyed.orderBy("_h", "source").limit(k).select("source")
 
+
+def connected_components(edges: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """The smallest node reachable from every node that has an edge: ``node, root``.
+
+    ``edges`` has long columns ``a`` and ``b``, taken without direction; edges
+    with a null end are ignored, and so are self-loops.  Each round links
+    neighbours to the smallest node they know of (the alternating large-star,
+    small-star method), so the rounds grow with the logarithm of the largest
+    component.
+    """
+    run_dir, turn = run_dir or new_run_dir(edges.sparkSession, "components"), 0
+
+    def state(table: DataFrame) -> tuple:
+        return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    edges = _materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                      F.least("a", "b").alias("b")).distinct(),
+                         run_dir, "links_0")
+    before, now = None, state(edges)
+    while now[0] and now != before:
+        turn += 1
+        both = edges.union(edges.select("b", "a"))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"),
+                                                          F.col("low").alias("b"))
+        large = large.where("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a").select(F.inline(F.array(
+            F.struct("a", F.col("low").alias("b")),
+            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+        edges = _materialize(small.where("a <> b").distinct(), run_dir, f"links_{turn}")
+        before, now = now, state(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select("b", "b").distinct())
+
+
+def group_path_metrics(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Size, diameter and mean path length of every group of linked nodes.
+
+    Edges are links without direction.  Returns ``group_id`` (the smallest node
+    of the group), ``nodes``, ``diameter`` (0 for a single node) and
+    ``average_path_length`` (null for a single node).
+    """
+    run_dir = new_run_dir(edges.sparkSession, "group_paths")
+    edges = _materialize(edges.select(F.col(src).cast("long").alias("a"),
+                                      F.col(dst).cast("long").alias("b"))
+                         .where("a is not null and b is not null"), run_dir, "edges")
+    roots = connected_components(edges, f"{run_dir}/components")
+    groups = _materialize(nodes_of(edges, "a", "b").join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("group_id")), run_dir, "groups")
+    counts = bfs_distance_counts(edges, groups.select(F.col("node").alias("source")), "a", "b",
+                                 f"{run_dir}/paths", directed=False, groups=groups)
+    paths = counts.groupBy("group_id").agg(
+        F.max("dist").alias("diameter"),
+        (F.sum(F.col("dist") * F.col("pairs")) / F.sum("pairs")).alias("average_path_length"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("nodes"))
+    return sizes.join(paths, "group_id", "left").select(
+        "group_id", "nodes", F.coalesce("diameter", F.lit(0)).alias("diameter"),
+        "average_path_length")
+
+
+def steps_through_groups(members: DataFrame, group: str, member: str,
+                         start: DataFrame) -> DataFrame:
+    """The fewest shared groups that lead from ``start`` to every member: ``member, steps``.
+
+    Two members are linked when a group holds both.  The search goes from
+    members to their groups and from there to the groups' members, so no pairs
+    are formed, and each group is entered once.  ``start`` has one column of
+    members, which have 0 steps; members that no chain reaches have null.
+    """
+    spark = members.sparkSession
+    run_dir = new_run_dir(spark, "group_steps")
+    links = _materialize(members.select(F.col(group).alias("place"), F.col(member).alias("who"))
+                         .distinct(), run_dir, "members")
+    newest = _materialize(start.toDF("who").distinct(), run_dir, "reached/steps=0")
+    entered, steps = None, 0
+    while not newest.isEmpty():
+        steps += 1
+        places = links.join(newest, "who").select("place").distinct()
+        if entered is not None:
+            places = places.join(entered, "place", "left_anti")
+        places = _materialize(places, run_dir, f"entered/steps={steps}")
+        entered = spark.read.parquet(f"{run_dir}/entered").select("place")
+        reached = spark.read.parquet(f"{run_dir}/reached").select("who")
+        newest = _materialize(links.join(places, "place").select("who").distinct()
+                              .join(reached, "who", "left_anti"),
+                              run_dir, f"reached/steps={steps}")
+    reached = spark.read.parquet(f"{run_dir}/reached")
+    return links.select("who").distinct().join(reached, "who", "left").select(
+        F.col("who").alias(member), F.col("steps").cast("int").alias("steps"))

@@ -6,10 +6,13 @@ across tasks and no index has to be collected anywhere.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.functions.text import fold_ascii_text, tokens
+from sheaf.functions.text import fold_ascii_text, query_terms, tokens
+from sheaf.operators.relational import top_k
 
 
 def text_postings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -51,3 +54,32 @@ def document_frequency(docs: DataFrame, text_col: str) -> DataFrame:
     """Number of rows containing each folded term at least once."""
     distinct_terms = docs.select(F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"))
     return distinct_terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
+
+
+def best_matches(docs: DataFrame, id_col: str, text_col: str, query: str, k: int = 10,
+                 saturation: float = 1.2, length_share: float = 0.75) -> DataFrame:
+    """The ``k`` rows whose text matches the query best by BM25, with ``pos`` and ``score``.
+
+    One term is enough to match.  A first pass counts the texts, their mean
+    length and how many hold each term; the second scores them.  Scores that
+    agree to nine significant digits tie, and ties go to the smaller id.
+    """
+    terms = query_terms(query)
+    times_of = lambda term: F.size(F.filter("_tokens", lambda t: t == term))
+    found = (docs.withColumn("_tokens", tokens(F.col(text_col)))
+             .select(*docs.columns, F.size("_tokens").alias("_length"),
+                     F.array(*map(times_of, terms)).cast("array<int>").alias("_times"))
+             .where("_length > 0"))
+    count, mean, *holding = found.agg(
+        F.count("*"), F.avg("_length"),
+        *(F.count_if(F.col("_times")[i] > 0) for i in range(len(terms)))).first()
+    norm = saturation * (1 - length_share + length_share * F.col("_length") / F.lit(mean or 1.0))
+    score = F.lit(0.0)
+    for i, n in enumerate(holding):
+        times = F.col("_times")[i]
+        score += (math.log(1 + (count - n + 0.5) / (n + 0.5)) * (saturation + 1) * times
+                  / (times + norm))
+    scored = (found.where(F.exists("_times", lambda n: n > 0))
+              .select(*docs.columns, score.alias("score")))
+    order = [F.format_string("%.8e", "score").cast("double").desc(), F.col(id_col).asc()]
+    return top_k(scored, order, k)

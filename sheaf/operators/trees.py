@@ -97,21 +97,26 @@ def _gather(rows: DataFrame, forest: Forest, level: np.ndarray, labels: np.ndarr
     return sums.reshape(len(level), len(labels), features + 1)
 
 
-def best_feature(counts: np.ndarray, below: np.ndarray) -> int | None:
+def best_feature(counts: np.ndarray, below: np.ndarray, tie: float | None = None) -> int | None:
     """The feature whose split gains most, the first of equals; None if no split parts the rows.
 
     ``counts`` holds a node's rows by label, ``below`` those at or below each
-    feature's mean, by label and feature.
+    feature's mean, by label and feature.  Gains are equal when they agree to 12
+    significant digits or, with ``tie``, when they are no further apart than that.
     """
     above = counts[:, None] - below
     left, right = below.sum(axis=0), above.sum(axis=0)
     gains = entropy(counts) - (left * entropy(below) + right * entropy(above)) / counts.sum()
-    return max(np.flatnonzero((left > 0) & (right > 0)).tolist(), default=None,
+    parting = np.flatnonzero((left > 0) & (right > 0))
+    if tie is not None and len(parting):
+        return int(parting[gains[parting] >= gains[parting].max() - tie][0])
+    return max(parting.tolist(), default=None,
                key=lambda i: float(f"{gains[i]:.11e}") if gains[i] >= LEAST_GAIN else 0.0)
 
 
 def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str, max_depth: int = 10,
-                         weights: Sequence[Column] = (), run_dir: str | None = None) -> DataFrame:
+                         weights: Sequence[Column] = (), run_dir: str | None = None,
+                         tie: float | None = None) -> DataFrame:
     """Grow one mean-split tree per weight column (one tree of all rows without any).
 
     A weight says how often a row counts in that tree.  A node is a leaf when
@@ -123,7 +128,8 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str, max
     rows, prediction``, where ``rows`` is the weighted row count and
     ``prediction`` the majority label (ties to the smaller); feature and
     threshold are null at leaves.  Rows without a label take no part.  Missing
-    values go right and add nothing to a mean.  No rows give no nodes.
+    values go right and add nothing to a mean.  No rows give no nodes.  ``tie``
+    says which gains are equal, as in ``best_feature``.
     """
     spark = df.sparkSession
     run_dir = run_dir or new_run_dir(spark, "mean_split_trees")
@@ -149,7 +155,8 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str, max
         chosen = {}
         if len(mixed):
             below = _gather(rows, forest, level[mixed], labels, width, trees, means[mixed])
-            chosen = {i: best_feature(counts[i], low) for i, low in zip(mixed, below[:, :, 1:])}
+            chosen = {i: best_feature(counts[i], low, tie)
+                      for i, low in zip(mixed, below[:, :, 1:])}
         feature, threshold, left = (list(column) for column in forest)
         children = []
         for i, at in enumerate(level):
@@ -172,6 +179,35 @@ def fit_mean_split_trees(df: DataFrame, features: Sequence[str], label: str, max
     return spark.read.schema(NODE_SCHEMA).parquet(f"{run_dir}/nodes")
 
 
+def fit_category_tree(df: DataFrame, numbers: Sequence[str], category: str, label: str,
+                      max_depth: int = 10, tie: float = 1e-12) -> DataFrame:
+    """Grow a tree that splits numbers at their mean and a category by equality.
+
+    Left are the rows equal to the split's value.  Values compete in code-point
+    order, after the numbers.  Each value is a column that is 0 for rows equal
+    to it and 1 for others, so its mean parts the two; the category should
+    therefore have few values.
+
+    Returns ``node, depth, feature, threshold, category, rows, prediction``,
+    with ``threshold`` for splits of numbers and ``category`` for the others.
+    """
+    values = [r[0] for r in df.select(category).where(F.col(category).isNotNull()).distinct()
+              .orderBy(category).collect()]
+    columns = [f"other_{i}" for i in range(len(values))]
+    rows = df.select(F.col(label).alias("label"),
+                     *(F.col(n).alias(f"number_{i}") for i, n in enumerate(numbers)),
+                     *((F.col(category) != v).cast("int").alias(c)
+                       for c, v in zip(columns, values)))
+    named = [(f"number_{i}", n, None) for i, n in enumerate(numbers)]
+    named += [(c, category, v) for c, v in zip(columns, values)]
+    nodes = fit_mean_split_trees(rows, [n for n, _, _ in named], "label", max_depth, tie=tie)
+    names = df.sparkSession.createDataFrame(named, "feature string, name string, category string")
+    return nodes.join(names, "feature", "left").select(
+        "node", "depth", F.col("name").alias("feature"),
+        F.when(F.col("category").isNull(), F.col("threshold")).alias("threshold"), "category",
+        "rows", "prediction")
+
+
 def tree_votes(node_table: DataFrame, features: Sequence[str]) -> Column:
     """An array with the prediction of each tree, in the order of the trees.
 

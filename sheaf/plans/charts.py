@@ -118,6 +118,16 @@ def _year_growth(i: int):
     return change, base, pct
 
 
+def _growth_years():
+    """An array with the year, change, base and growth of every growth year."""
+    structs = []
+    for i, year in enumerate(GROWTH_YEARS):
+        change, base, pct = _year_growth(i)
+        structs.append(F.struct(F.lit(year).alias("year"), change.alias("change"),
+                                base.alias("base"), pct.alias("growth_pct")))
+    return F.array(*structs)
+
+
 def growth_rows(areas: DataFrame) -> DataFrame:
     """One row per area and year: the change, the base before it and the growth.
 
@@ -125,12 +135,7 @@ def growth_rows(areas: DataFrame) -> DataFrame:
     count as 0).  Each year's base is a plain sum of earlier struct fields, so
     no window or shuffle is needed.
     """
-    structs = []
-    for i, year in enumerate(GROWTH_YEARS):
-        change, base, pct = _year_growth(i)
-        structs.append(F.struct(F.lit(year).alias("year"), change.alias("change"),
-                                base.alias("base"), pct.alias("growth_pct")))
-    rows = areas.select("area_id", F.inline(F.array(*structs)))
+    rows = areas.select("area_id", F.inline(_growth_years()))
     return rows.select("area_id", F.col("year").cast("int"), "change", "base", "growth_pct")
 
 
@@ -271,3 +276,34 @@ def eeg_channel_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 EEG_CHANNEL_MAGNITUDE_SQL = """
 SELECT reading_id, sqrt(x0 * x0 + x1 * x1) AS magnitude FROM eeg_readings
 """
+
+
+def population_growth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of the growth line chart, with each area's own extremes.
+
+    An area's years lie in one row, so its extremes need no shuffle; the shared
+    axis needs one aggregation.
+    """
+    years = read_table(spark, data_dir, "area_population").select(
+        "area_id", _growth_years().alias("years"))
+    rates = F.transform("years", lambda y: y["growth_pct"])
+    areas = years.select("area_id", "years", F.array_min(rates).alias("area_min"),
+                         F.array_max(rates).alias("area_max"))
+    lo, hi = (areas.select(f).scalar() for f in (F.min("area_min"), F.max("area_max")))
+    points = areas.select("area_id", "area_min", "area_max", F.inline("years"))
+    return points.select(
+        "area_id", F.col("year").cast("int"), "growth_pct", "area_min", "area_max",
+        (85.0 * (F.col("year") - GROWTH_YEARS[0])).alias("x"),
+        scale_linear(F.col("growth_pct"), (lo, hi), (350, 0)).alias("y"))
+
+
+POPULATION_GROWTH_LINES_SQL = f"""
+WITH g AS ({POPULATION_GROWTH_RATES_SQL}),
+a AS (SELECT area_id, year, growth_pct, min(growth_pct) OVER w AS area_min,
+             max(growth_pct) OVER w AS area_max FROM g WINDOW w AS (PARTITION BY area_id)),
+d AS (SELECT min(growth_pct) AS lo, max(growth_pct) AS hi FROM g)
+SELECT area_id, year, growth_pct, area_min, area_max, 85.0::DOUBLE * (year - 2013) AS x,
+       CASE WHEN growth_pct IS NULL THEN NULL WHEN lo = hi THEN 350
+            ELSE 350 - 350 * (growth_pct - lo) / (hi - lo) END AS y
+FROM a, d
+"""

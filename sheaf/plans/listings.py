@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.functions.cleaning import (fill_missing, fingerprint_key, keyword_flag, split_parts,
-                                      threshold_flag)
+from sheaf.functions.cleaning import (fill_missing, fingerprint_key, keyword_flag, sound_key,
+                                      split_parts, threshold_flag)
 from sheaf.session import new_run_dir
 from sheaf.tables import read_table
 
@@ -113,3 +113,28 @@ c AS (SELECT *, count(*) OVER (PARTITION BY cluster_key) AS cluster_values FROM
 SELECT cluster_key, brand, listings, cluster_values FROM c
 WHERE cluster_key <> '' AND cluster_values >= 2
 """
+
+
+def merged_brands(listings: DataFrame) -> DataFrame:
+    """The commonest spelling for every brand, among those that sound alike: ``brand, merged_brand``.
+
+    Ties go to the smallest spelling.  Brands without a letter or digit stay.
+    """
+    spellings = (listings.where(F.col("brand").isNotNull()).groupBy("brand")
+                 .agg(F.count("*").alias("listings"))
+                 .withColumn("sound", sound_key(F.col("brand"))))
+    best = spellings.groupBy("sound").agg(
+        F.min(F.struct(-F.col("listings"), "brand"))["brand"].alias("best"))
+    return spellings.join(best, "sound").select(
+        "brand", F.when(F.col("sound") == "", F.col("brand")).otherwise(F.col("best"))
+        .alias("merged_brand"))
+
+
+def merge_brand_spellings(spark: SparkSession, data_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Write the listings with a single name for brands that sound alike."""
+    listings = read_table(spark, data_dir, "product_listings").select("listing_id", "brand")
+    out = f"{output_dir or new_run_dir(spark, 'merged_brands')}/listings"
+    (listings.join(merged_brands(listings), "brand", "left")
+     .select("listing_id", "brand", "merged_brand").write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)

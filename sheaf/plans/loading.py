@@ -48,11 +48,13 @@ def append_trust_ratings(spark: SparkSession, data_dir: str,
                          history: str | None = None) -> DataFrame:
     """Merge the ratings into a persistent history table, skipping rows already there.
 
-    Loading the same batch again appends nothing.  Returns the history rows.
+    Loading the same batch again appends nothing.  The history lies in monthly
+    folders, so a batch meets only the months it holds.  Returns the history rows.
     """
     target = history or f"{new_run_dir(spark, 'rating_history')}/history"
-    append_new_rows(read_table(spark, data_dir, "trust_edges"), target)
-    return spark.read.parquet(target)
+    ratings = read_table(spark, data_dir, "trust_edges")
+    append_new_rows(ratings, target, month_of="rated_at")
+    return spark.read.parquet(target).select(*ratings.columns)
 
 
 def latest_county_rates(spark: SparkSession, data_dir: str,

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.operators.graph import steps_through_groups
 from sheaf.operators.relational import cooccurring_pairs, top_k
+from sheaf.operators.trees import fit_category_tree
+from sheaf.session import new_run_dir
 from sheaf.sources.catalog import define_view
 from sheaf.tables import read_table
 
@@ -269,3 +272,72 @@ MOVIE_COLUMN_EXTENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS column_name, CAST(min({n}) AS DOUBLE) AS min_value, "
     f"CAST(max({n}) AS DOUBLE) AS max_value FROM movies"
     for n in MOVIE_MEASURES)
+
+
+def cast_separation(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """The fewest shared movies that connect each performer to ``start``.
+
+    ``start`` is the performer with the most credits unless given.
+    """
+    cast = read_table(spark, data_dir, "movie_cast")
+    if start is None:
+        first = most_prolific_cast(spark, data_dir, 1).select("cast_id")
+    else:
+        first = spark.createDataFrame([(start,)], "cast_id long")
+    return steps_through_groups(cast, "movie_id", "cast_id", first)
+
+
+def performer_names(cast: DataFrame) -> DataFrame:
+    """The most frequent name of every performer, without surrounding white space.
+
+    Null and empty names don't count; ties go to the smallest name.
+    """
+    name = F.regexp_replace("cast_name", r"(?U)^\s+|\s+$", "")
+    counts = (cast.groupBy("cast_id", "cast_name").agg(F.count("*").alias("times"))
+              .groupBy("cast_id", F.when(name != "", name).alias("name"))
+              .agg(F.sum("times").alias("times")))
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("times"), "name")))
+    return counts.groupBy("cast_id").agg(best["name"].alias("cast_name"))
+
+
+def clean_movie_cast(spark: SparkSession, data_dir: str,
+                     output_dir: str | None = None) -> DataFrame:
+    """One credit per performer and movie, with one name per performer, written as a table.
+
+    ``credit_rows`` says how many rows a credit had.  Credits of movies that the
+    catalogue doesn't have are written beside them, unchanged.
+    """
+    cast = read_table(spark, data_dir, "movie_cast")
+    known = read_table(spark, data_dir, "movies").select("movie_id")
+    out = output_dir or new_run_dir(spark, "clean_movie_cast")
+    cast.join(known, "movie_id", "left_anti").write.mode("overwrite").parquet(
+        f"{out}/unknown_movies")
+    credits = (cast.join(known, "movie_id", "left_semi").groupBy("movie_id", "cast_id")
+               .agg(F.count("*").alias("credit_rows")))
+    (credits.join(performer_names(cast), "cast_id", "left")
+     .select("movie_id", "cast_id", "cast_name", "credit_rows")
+     .write.mode("overwrite").parquet(f"{out}/credits"))
+    return spark.read.parquet(f"{out}/credits")
+
+
+CLEAN_MOVIE_CAST_SQL = r"""
+WITH trimmed AS (SELECT cast_id, regexp_replace(cast_name, '^\s+|\s+$', '', 'g') AS name
+                 FROM movie_cast),
+counts AS (SELECT cast_id, name, count(*) AS n FROM trimmed WHERE name <> '' GROUP BY ALL),
+names AS (SELECT cast_id, name FROM counts
+          QUALIFY row_number() OVER (PARTITION BY cast_id ORDER BY n DESC, name) = 1)
+SELECT c.movie_id, c.cast_id, any_value(names.name) AS cast_name, count(*) AS credit_rows
+FROM movie_cast c LEFT JOIN names ON names.cast_id = c.cast_id
+WHERE c.movie_id IN (SELECT movie_id FROM movies) GROUP BY c.movie_id, c.cast_id
+"""
+
+
+def good_rating_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """A decision tree that tells well-rated movies from others, stored as a node table.
+
+    Numbers split at their mean, the first genre by equality.
+    """
+    movies = read_table(spark, data_dir, "movies").withColumn("genre", F.get("genres", F.lit(0)))
+    known = movies.dropna(subset=["is_good_rating", "score", "year", "budget", "genre"])
+    return fit_category_tree(known, ["score", "year", "votes", "wins_noms", "budget"], "genre",
+                             "is_good_rating", max_depth)

@@ -51,3 +51,18 @@ def cross_validate_regression(spark: SparkSession, data_dir: str, folds: int = 4
         scored = scored.unionByName(part)
     metrics = models.regression_metrics(scored, "rating", by=["fold"])
     return metrics.select(F.col("fold").cast("int"), "rows", "mae", "rse")
+
+
+def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating for every movie that lacks one, from the regression over the rated movies.
+
+    It is null where the score or the budget is unknown, or no movie is rated.
+    """
+    rated = rated_movies(spark, data_dir)
+    unrated = read_table(spark, data_dir, "movies").where(F.col("rating").isNull())
+    predicted = F.lit(None).cast("double")
+    if not rated.isEmpty():
+        model = models.least_squares(rated, RATING_FEATURES, "rating")
+        predicted = sum((F.lit(float(w)) * F.col(f) for w, f in zip(
+            model.coefficients, RATING_FEATURES)), F.lit(float(model.intercept)))
+    return unrated.select("movie_id", "name", predicted.alias("predicted_rating"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import fold_of, split_label
 from sheaf.operators import learning, models, trees
+from sheaf.operators.profile import profile_columns
 from sheaf.session import new_run_dir
+from sheaf.sources.delimited import read_inferred
 from sheaf.tables import EEG_FEATURES, read_table
 
 FEATURES = list(EEG_FEATURES)
@@ -304,3 +306,20 @@ def tune_svm(spark: SparkSession, data_dir: str, cs=(0.01, 0.1, 1.0),
 def pca_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Variance share and singular values of the first ``k`` principal components."""
     return models.pca_summary(read_table(spark, data_dir, "eeg_readings"), FEATURES, k)
+
+
+def profile_readings_file(spark: SparkSession, path: str) -> DataFrame:
+    """Profile every column of a headed text file whose column types are not declared."""
+    return profile_columns(read_inferred(spark, path))
+
+
+def _profile_sql(name: str, kind: str) -> str:
+    finite = f"{name}::DOUBLE) FILTER (isfinite({name}::DOUBLE))"
+    return (f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count({name}) AS row_count, "
+            f"min({finite} AS min_value, max({finite} AS max_value, avg({finite} AS mean_value, "
+            f"stddev_samp({finite} AS stddev_value FROM eeg_readings")
+
+
+PROFILE_READINGS_SQL = "\nUNION ALL\n".join(
+    [_profile_sql("reading_id", "integer"), *(_profile_sql(f, "decimal") for f in FEATURES),
+     _profile_sql("y", "integer")])

@@ -33,22 +33,32 @@ def _read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         return None
 
 
-def append_new_rows(batch: DataFrame, target: str) -> int:
+def append_new_rows(batch: DataFrame, target: str, month_of: str | None = None) -> int:
     """Append the distinct rows of ``batch`` not yet in the table at ``target``.
 
-    Rows compare on every column with nulls equal to nulls.  Returns the
-    number of rows appended.
+    Rows compare on every column with nulls equal to nulls.  With ``month_of``,
+    a time column, the table has one folder for each month, named by the column
+    ``month`` (such as 201403, or 0 for null), and a batch is compared with the
+    months it holds instead of the whole table.  Returns the number of rows
+    appended.
     """
     spark = batch.sparkSession
+    folders = ["month"] if month_of else []
+    if month_of:
+        batch = batch.withColumn("month", F.coalesce(
+            100 * F.year(month_of) + F.month(month_of), F.lit(0)))
     fresh = batch.dropDuplicates()
     existing = _read_if_present(spark, target)
     if existing is not None:
+        if month_of:
+            held = [r.month for r in batch.select("month").distinct().collect()]
+            existing = existing.where(F.col("month").isin(held))
         cond = [fresh[c].eqNullSafe(existing[c]) for c in fresh.columns]
         fresh = fresh.join(existing, cond, "left_anti")
     staged = fresh.cache()
     added = staged.count()
     if added or existing is None:
-        staged.write.mode("append").parquet(target)
+        staged.write.mode("append").partitionBy(*folders).parquet(target)
     staged.unpersist()
     return added
 

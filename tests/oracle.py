@@ -47,6 +47,12 @@ def _norm(value, digits: int):
     return (4, str(value))
 
 
+def _close(row, other, digits: int) -> bool:
+    """Equal but for numbers that lie on both sides of a rounding boundary."""
+    return all(x == y or (x[0] == y[0] == 1 and math.isclose(x[1], y[1], rel_tol=2 * 10.0 ** (
+        1 - digits))) for x, y in zip(row, other))
+
+
 def normalized(rows, digits: int = 9):
     return sorted(tuple(_norm(v, digits) for v in row) for row in rows)
 
@@ -59,5 +65,8 @@ def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 9) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
     a, e = normalized(actual, digits), normalized(expected, digits)
     if a != e:
-        diff = [(x, y) for x, y in zip(a, e) if x != y][:5]
+        diff = [(x, y) for x, y in zip(a, e) if not _close(x, y, digits)][:5]
+    else:
+        diff = []
+    if diff:
         raise AssertionError(f"rows differ, first differences: {diff}")
