@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm.components import connected_components
 from sheaf.llm.staging import stored
+from sheaf.operators.graph import connected_components
 from sheaf.tables import read_table
 
 REFERENCES = np.random.Generator(np.random.PCG64(11)).integers(
