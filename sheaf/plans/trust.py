@@ -148,8 +148,8 @@ def trust_path_metrics_sampled(spark: SparkSession, data_dir: str,
     edges = read_table(spark, data_dir, "trust_edges").select("src", "dst")
     sample = graph.sample_sources(edges, sources)
     run_dir = new_run_dir(spark, "trust_paths")
-    sample.write.mode("overwrite").parquet(f"{run_dir}/sources")
-    sample = spark.read.parquet(f"{run_dir}/sources")
+    sample.write.mode("overwrite").parquet(f"{run_dir}/sample")
+    sample = spark.read.parquet(f"{run_dir}/sample")
     counts = graph.bfs_distance_counts(edges, sample, run_dir=run_dir)
     metrics = graph.path_metrics_from_counts(counts).select(
         "reachable_pairs", F.col("diameter").alias("diameter_lower_bound"),
