@@ -2,9 +2,9 @@
 
 Texts are described by a few counts.  For every language and source, the
 minimum covariance determinant estimate finds the centre and the covariance of
-the most concentrated three quarters of the texts, so junk cannot hide itself
-by widening the spread.  Texts too far from the centre, by Mahalanobis distance,
-are rejected.
+the most concentrated half of the texts, so junk cannot hide itself by widening
+the spread, even if it is a third of them.  Texts too far from the centre, by
+Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def chi_square_limit(size: int, deviations: float) -> float:
     return size * (1 - part + deviations * part ** 0.5) ** 3
 
 
-def robust_estimates(points: DataFrame, steps: int = 5, share: float = 0.75) -> DataFrame:
+def robust_estimates(points: DataFrame, steps: int = 5, share: float = 0.5) -> DataFrame:
     """Minimum covariance determinant estimates: ``group``, ``centre``, ``inverse``, ``scale``.
 
     ``points`` has ``group`` and the features.  Starting from the medians, each

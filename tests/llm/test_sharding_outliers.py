@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from sheaf.llm.outliers import apply_quality_rules
 from sheaf.llm.sharding import write_shards
 
@@ -66,3 +68,21 @@ def test_counts_and_outliers(spark):
         elif r.n_words > 20:
             assert r.kept == (r.doc_id % 10 > 0)
     assert apply_quality_rules(docs.limit(0)).collect() == []
+
+
+def made_up_texts(rng, count):
+    """Texts of 40 to 150 invented words without symbols."""
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(500)]
+    return [" ".join(rng.choice(vocabulary) for _ in range(rng.randint(40, 150))) for _ in range(count)]
+
+
+def test_junk_copies_in_a_third_of_a_source_are_rejected(spark):
+    texts = made_up_texts(random.Random(4), 401)
+    # Made up for this test: one text with symbols on every word, copied 200 times.
+    junk = " ".join(w + "***" for w in texts.pop().split())
+    rows = [(text, "en", "a") for text in texts + [junk] * 200]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    got = apply_quality_rules(docs).groupBy((F.col("n_symbols") > 0).alias("junk"), "kept").count()
+    counts = {(r["junk"], r["kept"]): r["count"] for r in got.collect()}
+    assert (True, True) not in counts and counts[True, False] == 200
+    assert counts[False, True] >= 396
