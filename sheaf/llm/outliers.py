@@ -132,7 +132,7 @@ def robust_estimates(points: DataFrame, steps: int = 5, share: float = 0.5) -> D
     return model.join(middle, "group")
 
 
-def apply_quality_rules(docs: DataFrame, least_group: int = 200, deviations: float = 5.0,
+def apply_quality_rules(docs: DataFrame, least_group: int = 200, deviations: float = 3.0,
                         text_col: str = "text", lang_col: str = "lang",
                         source_col: str = "source") -> DataFrame:
     """Counts, ``base_failed``, ``distance`` and ``kept`` beside the columns of ``docs``.

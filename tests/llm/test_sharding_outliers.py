@@ -86,3 +86,17 @@ def test_junk_copies_in_a_third_of_a_source_are_rejected(spark):
     counts = {(r["junk"], r["kept"]): r["count"] for r in got.collect()}
     assert (True, True) not in counts and counts[True, False] == 200
     assert counts[False, True] >= 396
+
+
+def test_symbols_on_a_third_of_the_words_are_rejected(spark):
+    texts = made_up_texts(random.Random(5), 400)
+    # Made up for this test: every tenth text has a symbol on 30 to 50 % of its words.
+    for i in range(0, 400, 10):
+        words = texts[i].split()
+        marked = -(-len(words) * (30 + i // 20) // 100)
+        texts[i] = " ".join([w + "#" for w in words[:marked]] + words[marked:])
+    docs = spark.createDataFrame([(text, "en", "a") for text in texts],
+                                 "text string, lang string, source string")
+    got = apply_quality_rules(docs).collect()
+    assert not any(r.kept for r in got if r.n_symbols)
+    assert sum(r.kept for r in got) >= 356
