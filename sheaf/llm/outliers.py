@@ -105,13 +105,35 @@ def chi_square_limit(size: int, deviations: float) -> float:
     return size * (1 - part + deviations * part ** 0.5) ** 3
 
 
+def _blend(least_group: int):
+    """Centre and inverse covariance from the estimates of ever smaller groups around the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(FEATURES)
+        for batch in batches:
+            centres, inverses = [], []
+            for levels in batch.column("levels").to_pylist():
+                centre, spread = np.zeros(size), np.zeros((size, size))
+                for i, level in enumerate(levels):
+                    share = level["n_texts"] / (level["n_texts"] + least_group) if i else 1.0
+                    own = np.linalg.inv(np.reshape(level["inverse"], (size, size)))
+                    centre += share * (np.array(level["centre"]) - centre)
+                    spread += share * (max(level["scale"], 1.0) * own - spread)
+                centres.append(centre.tolist())
+                inverses.append(np.linalg.inv(spread).ravel().tolist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("fine"), pa.array(centres, pa.list_(pa.float64())),
+                 pa.array(inverses, pa.list_(pa.float64()))], names=["fine", "centre", "inverse"])
+    return run
+
+
 def robust_estimates(points: DataFrame, steps: int = 5, share: float = 0.5) -> DataFrame:
-    """Minimum covariance determinant estimates: ``group``, ``centre``, ``inverse``, ``scale``.
+    """Minimum covariance determinant estimates of each ``group``.
 
     ``points`` has ``group`` and the features.  Starting from the medians, each
     step takes the nearest ``share`` of a group's points and estimates centre
-    and covariance from them, which never widens them.  ``scale`` makes the
-    median squared distance that of normal data.
+    and covariance from them, which never widens them.  Returns ``group``,
+    ``centre``, ``inverse``, ``n_texts`` and ``scale``, by which the covariance
+    grows to make the median squared distance that of normal data.
     """
     medians = points.groupBy("group").agg(
         F.array(*(F.percentile_approx(f, 0.5, 1000) for f in FEATURES)).alias("centre"))
@@ -122,11 +144,14 @@ def robust_estimates(points: DataFrame, steps: int = 5, share: float = 0.5) -> D
               for i, j in combinations_with_replacement(range(len(FEATURES)), 2))]
     for _ in range(steps):
         near = points.join(model, "group").select("group", *FEATURES, _distance().alias("far"))
-        limits = near.groupBy("group").agg(F.percentile_approx("far", share, 1000).alias("limit"))
+        # Written before the join, so that a group of very many texts isn't sent to one task.
+        limits = stored(near.groupBy("group").agg(
+            F.percentile_approx("far", share, 1000).alias("limit")), "robust")
         model = stored(near.join(limits, "group").where("far <= limit").groupBy("group").agg(*sums)
                        .mapInArrow(_invert, "group string, centre array<double>, "
                                             "inverse array<double>"), "robust")
     middle = points.join(model, "group").groupBy("group").agg(
+        F.count("*").alias("n_texts"),
         (F.percentile_approx(_distance(), 0.5, 1000)
          / chi_square_limit(len(FEATURES), 0)).alias("scale"))
     return model.join(middle, "group")
@@ -141,9 +166,10 @@ def apply_quality_rules(docs: DataFrame, least_group: int = 200, deviations: flo
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     five-word windows.  The others are kept unless their squared Mahalanobis
-    distance is over the chi-square limit.  A language and source with fewer
-    than ``least_group`` such texts are judged with the whole language, and a
-    language with fewer with all texts.
+    distance is over the chi-square limit.  Few texts say little about what is
+    usual, so the estimate for a language and source is blended with that of the
+    whole language, and this with that of all texts.  A group's own estimate
+    weighs half at ``least_group`` such texts and more the larger it is.
 
     Null and empty texts have no words and fail.  Null languages and sources are
     values of their own.  The new columns replace columns of these names.
@@ -160,21 +186,17 @@ def apply_quality_rules(docs: DataFrame, least_group: int = 200, deviations: flo
         "n_words < 10 or 100 * n_repeat_words > 20 * n_words")).select(
         "*", *(f.alias(n) for f, n in zip(_features(), FEATURES))), "text-counts")
 
-    good = counted.where("not base_failed").select("row.fine", "row.coarse", *FEATURES)
-    fine = good.groupBy("fine").count().where(F.col("count") >= least_group).select("fine")
-    coarse = good.groupBy("coarse").count().where(F.col("count") >= least_group).select("coarse")
-
-    def grouped(frame: DataFrame) -> DataFrame:
-        return (frame.join(fine.withColumn("has_fine", F.lit(True)), "fine", "left")
-                .join(coarse.withColumn("has_coarse", F.lit(True)), "coarse", "left")
-                .withColumn("group", F.when(F.col("has_fine"), F.concat(F.lit("f"), "fine"))
-                            .when(F.col("has_coarse"), F.concat(F.lit("c"), "coarse"))
-                            .otherwise("all")))
-
-    points = grouped(good).select("group", *FEATURES)
-    model = robust_estimates(stored(points, "points"))
-    judged = grouped(counted.select("*", "row.fine", "row.coarse")).join(model, "group", "left")
-    distance = _distance() / F.greatest("scale", F.lit(1.0))
+    levels = F.array(F.lit("all"), F.concat(F.lit("c"), "row.coarse"),
+                     F.concat(F.lit("f"), "row.fine"))
+    points = counted.where("not base_failed").select(F.explode(levels).alias("group"), *FEATURES)
+    estimates = stored(robust_estimates(stored(points, "points")), "estimates")
+    around = (counted.select("row.fine", F.posexplode(levels).alias("level", "group")).distinct()
+              .join(estimates, "group").groupBy("fine").agg(F.sort_array(F.collect_list(
+                  F.struct("level", "n_texts", "centre", "inverse", "scale"))).alias("levels")))
+    model = stored(around.mapInArrow(_blend(least_group), "fine string, centre array<double>, "
+                                                          "inverse array<double>"), "usual-texts")
+    judged = counted.withColumn("fine", F.col("row.fine")).join(model, "fine", "left")
+    distance = _distance()
     limit = chi_square_limit(len(FEATURES), deviations)
     return judged.select(
         *(F.col("row.own")[c].alias(c) for c in own), *COUNTS, "base_failed",

@@ -100,3 +100,19 @@ def test_symbols_on_a_third_of_the_words_are_rejected(spark):
     got = apply_quality_rules(docs).collect()
     assert not any(r.kept for r in got if r.n_symbols)
     assert sum(r.kept for r in got) >= 356
+
+
+def test_verdicts_do_not_jump_when_a_source_grows(spark):
+    rng = random.Random(6)
+    usual = made_up_texts(rng, 300)
+    # Made up for this test: source b has a symbol on every fifth word.
+    marked = [" ".join(w + "#" * (i % 5 == 0) for i, w in enumerate(text.split()))
+              for text in made_up_texts(rng, 200)]
+    rows = [(i, text, lang, source) for lang, size in (("en", 199), ("de", 200))
+            for source, texts in (("a", usual[:150]), ("b", marked[:size]), ("c", usual[150:]))
+            for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    far = {(r.lang, r.source, r.doc_id): r.distance for r in apply_quality_rules(docs).collect()}
+    for i in range(199):
+        small, large = far["en", "b", i], far["de", "b", i]
+        assert abs(small - large) < 0.1 * (1 + small)
