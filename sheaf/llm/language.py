@@ -176,11 +176,13 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 500,
                          excerpt_chars: int = 1000, **options) -> LanguageModel | None:
     """Train on a bounded sample of ``text`` with a known ``lang``.
 
-    About ``rows_per_language`` documents of each language are used, chosen by a
-    hash of the text, with an excerpt of each.  None without any such document.
+    About ``rows_per_language`` different texts of each language are used, chosen
+    by a hash of the text, with an excerpt of each; all if there are fewer.  None
+    without any such document.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(
+        F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return None
     place = F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1_000_000))

@@ -51,3 +51,10 @@ def test_predicts_held_out_texts(spark):
 
 def test_long_words_are_read_in_pieces():
     assert b"".join(text_words("É" * 100)) == ("é" * 100).encode()
+
+
+def test_learns_a_language_of_mostly_copies(spark):
+    texts = [(f"{word} {i}", "en") for i in range(100) for word in WORDS["en"].split()]
+    copies = [(word, "de") for word in WORDS["de"].split()] * 500
+    docs = spark.createDataFrame(texts + copies, "text string, lang string")
+    assert train_language_model(docs, rows_per_language=20, steps=1).languages == ["de", "en"]
