@@ -31,11 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept"),
-                     F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest id.
+
+    Ids may repeat or be null; a null id ranks after all others.
+    """
+    # Written, so that every later step sees the same row numbers.
+    rows = stored(docs.select("*", F.monotonically_increasing_id().alias("row"),
+                              F.xxhash64(*docs.columns).alias("content")), "numbered-rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content", "row")
+    kept = (rows.select("row", rank.alias("rank")).join(near_duplicate_groups(rows, id_col="row"), "row")
+            .groupBy("component_id").agg(F.min("rank")["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+from corpus_pipeline import drop_near_copies
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    river = "the river runs past the old mill and under the stone bridge"
+    night = "a quiet night with clear stars above the empty harbour road"
+    bread = "fresh bread and warm soup are served at noon in the kitchen"
+    rows = [(3, river, "b"), (3, river, "b"), (3, river.upper(), "a"), (5, river, "a"), (None, river, "a"),
+            (None, night, "a"), (None, night, "a"), (None, night.upper(), "a"),
+            (None, bread, "a"), (None, bread, "a"), (3, "other words under an id that repeats", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
+    assert found == [("3", "other words under an id that repeats"), ("3", river),
+                     ("None", night), ("None", bread)]
