@@ -7,9 +7,12 @@ its last and without its first word) have reached the threshold, and it is
 complete after one full circle.  Pairs therefore start during the first circle
 of the words, and triples during that of the pairs.
 
-What has reached the threshold so far is sent to the scans as a filter of fixed
-size.  A shard met again counts only phrases that its earlier scans passed over,
-so every count is exact however many phrases the filter lets through by mistake.
+A phrase that reaches the threshold in the whole corpus reaches its share of it
+in some shard.  That is when it counts as frequent, so no sums over several
+scans are needed on the way.  Frequent phrases are sent to the scans as a filter
+of fixed size.  A shard met again counts only phrases that its earlier scans
+passed over, so every count is exact, however many phrases the filter lets
+through by mistake.
 """
 
 from __future__ import annotations
@@ -30,121 +33,139 @@ from sheaf.tables import read_table
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 #: A break becomes a word of its own; no other word can hold this character.
 BREAK = next(document_word_hashes(pa.array(["."])))[0]
-COUNT_SCHEMA = "key long, lang string, words array<long>, length int, n long"
+
+
+def _pieces(texts: pa.Array) -> pa.Array:
+    """Lower-cased texts with a word of its own for every break."""
+    return pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), BREAKS, " . ")
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as word hashes, each text ended by a break, with the words met for the first time."""
-    known = np.array([BREAK])
+    """Texts as word hashes, each text ended by a break."""
     for batch in batches:
-        texts = pc.replace_substring_regex(pc.ascii_lower(batch.column("text").fill_null("")),
-                                           BREAKS, " . ")
-        rows = [np.append(words, BREAK) for words in document_word_hashes(texts)]
-        ends = np.cumsum([0] + [len(words) for words in rows])
+        rows = [np.append(words, BREAK) for words in document_word_hashes(_pieces(batch.column("text")))]
+        ends = np.cumsum([0] + [len(words) for words in rows]).astype(np.int32)
         hashes = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
-        different, first = np.unique(hashes, return_index=True)
-        new = ~np.isin(different, known)
-        known = np.union1d(known, different)
-        places = np.sort(first[new])
-        holders = np.searchsorted(ends, places, side="right") - 1
-        spelt, counts = [], np.bincount(holders, minlength=len(rows))
-        for row in np.flatnonzero(counts):
-            words = texts[int(row)].as_py().encode().split()
-            spelt += [words[i] for i in (places[holders == row] - ends[row]).tolist()]
-        fresh = pa.StructArray.from_arrays(
-            [pa.array(hashes[places].view(np.int64)), pa.array(spelt, pa.binary()).cast(pa.string())],
-            names=["hash", "word"])
+        n = np.array([np.count_nonzero(words != BREAK) for words in rows], dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("shard"), batch.column("lang"),
-             pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64))),
-             pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]).astype(np.int32)), fresh)],
-            names=["shard", "lang", "words", "fresh"])
+            [batch.column("shard"), batch.column("lang"), pa.array(n),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
+            names=["shard", "lang", "n", "words"])
 
 
-def _active(keys: np.ndarray, found) -> np.ndarray:
-    """Where a phrase starts both of whose inner phrases have reached the threshold."""
-    if found is None:
-        return np.zeros(max(len(keys) - 1, 0), dtype=bool)
-    often = passes(found.value, keys)
-    return often[:-1] & often[1:]
+def _phrase_keys(words: np.ndarray, langs: np.ndarray, longest: int
+                 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, a key of every phrase in its language, and which ones hold no break."""
+    keys, whole = mix(words * np.uint64(3) + langs), words != BREAK
+    yield keys, whole
+    for length in range(2, longest + 1):
+        keys = mix(keys[:-1] * np.uint64(5) + words[length - 1:])
+        whole = whole[:-1] & whole[1:]
+        yield keys, whole
 
 
 def _scan(longest: int, found, before, count_words: bool):
-    """Count phrases active by the filter ``found``, but not by ``before``, the last scan's."""
+    """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("words")
+            langs = np.repeat(batch.column("lang_hash").to_numpy().view(np.uint64),
+                              pc.list_value_length(lists).to_numpy())
             words = lists.flatten().to_numpy().view(np.uint64)
-            langs = batch.column("lang_hash").to_numpy().view(np.uint64)
-            row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            keys = mix(words * np.uint64(3) + langs[row])
-            whole = words != BREAK
-            counted = whole if count_words else np.zeros(len(words), dtype=bool)
-            for length in range(1, longest + 1):
-                if length > 1:
-                    whole = whole[:-1] & whole[1:]
-                    counted = whole & _active(keys, found) & ~_active(keys, before)
-                    keys = mix(keys[:-1] * np.uint64(5) + words[length - 1:])
-                at = np.flatnonzero(counted)
-                if not len(at):
-                    continue
-                different, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                at = at[first]
-                phrases = words[at[:, None] + np.arange(length)].ravel().view(np.int64)
+            counted = np.full(len(words), count_words)
+            for length, (keys, whole) in enumerate(_phrase_keys(words, langs, longest), 1):
+                wanted = np.sort(keys[whole & counted])
+                starts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1])[:len(wanted)])
+                n = np.diff(np.append(starts, len(wanted)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(different.view(np.int64)), batch.column("lang").take(pa.array(row[at])),
-                     pa.ListArray.from_arrays(
-                         pa.array(np.arange(0, len(phrases) + 1, length, dtype=np.int32)),
-                         pa.array(phrases)),
-                     pa.array(np.full(len(at), length, np.int32)), pa.array(n.astype(np.int64))],
-                    names=["key", "lang", "words", "length", "n"])
+                    [pa.array(wanted[starts].view(np.int64)), pa.array(np.full(len(n), length, np.int32)),
+                     pa.array(n)], names=["key", "length", "n"])
+                now, earlier = (np.zeros(len(keys), dtype=bool) if held is None
+                                else passes(held.value, keys) for held in (found, before))
+                counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
+    return run
+
+
+def _among(found):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(passes(found.value, keys)))
     return run
 
 
 def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
                   shards: int = 3) -> DataFrame:
-    """Occurrences of all words, and of longer phrases that occur at least ``least`` times.
+    """Phrases of up to ``longest`` words that occur at least ``least`` times.
 
     ``texts`` has ``shard`` (0 to ``shards`` - 1), ``lang`` and ``words`` (hashes, a break
-    after each text).  Returns ``lang``, ``words``, ``length`` and ``n``.
+    after each text).  Returns ``key``, ``length`` and ``n``.
     """
     spark = texts.sparkSession
-    found, filters, counts = None, [], None
+    share = -(-least // shards)
+    found, filters, parts = None, [], []
     for step in range(longest * shards):
         before = filters[step - shards] if step >= shards else None
         filters.append(found)
-        if step >= shards and before is not None and np.array_equal(found.value, before.value):
+        if before is not None and np.array_equal(found.value, before.value):
             continue
-        part = (texts.where(F.col("shard") == step % shards)
-                .select("lang", F.xxhash64("lang").alias("lang_hash"), "words")
-                .mapInArrow(_scan(longest, found, before, step < shards), COUNT_SCHEMA)
-                .groupBy("key", "lang", "words", "length").agg(F.sum("n").alias("n")))
-        part = stored(part, "phrase-counts")
-        counts = part if counts is None else counts.unionByName(part)
-        if step < (longest - 1) * shards:
-            often = (counts.where(F.col("length") < longest).groupBy("key")
-                     .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-            found = spark.sparkContext.broadcast(hash_filter(often))
-    return (counts.groupBy("lang", "words", "length").agg(F.sum("n").alias("n"))
-            .where((F.col("length") == 1) | (F.col("n") >= least)))
-
-
-def _scored(counts: DataFrame, longest: int) -> DataFrame:
+        part = stored(
+            texts.where(F.col("shard") == step % shards)
+            .select(F.xxhash64("lang").alias("lang_hash"), "words")
+            .mapInArrow(_scan(longest, found, before, step < shards), "key long, length int, n long")
+            .groupBy("key", "length").agg(F.sum("n").alias("n")), "phrase-counts")
+        parts.append(part)
+        often = hash_filter(part.where(F.col("n") >= share))
+        found = spark.sparkContext.broadcast(often if found is None else often | found.value)
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    return (counts.mapInArrow(_among(found), counts.schema).groupBy("key", "length")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+
+def _spell(longest: int, wanted):
+    """The words of each phrase in the filter ``wanted``, once for each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.array([2 ** 64 - 1], dtype=np.uint64)
+        for batch in batches:
+            texts = _pieces(batch.column("text"))
+            langs = batch.column("lang_hash").to_numpy().view(np.uint64)
+            found: dict[int, tuple[int, str]] = {}
+            for row, words in enumerate(document_word_hashes(texts)):
+                split = None
+                for length, (keys, whole) in enumerate(_phrase_keys(words, langs[row], longest), 1):
+                    at = np.flatnonzero(whole & passes(wanted.value, keys))
+                    at = at[known[np.searchsorted(known, keys[at])] != keys[at]]
+                    for place, key in zip(at.tolist(), keys[at].view(np.int64).tolist()):
+                        if key not in found:
+                            split = split or texts[row].as_py().encode().split()
+                            found[key] = (row, b" ".join(split[place:place + length]).decode())
+            known = np.union1d(known, np.fromiter(found, np.int64, len(found)).view(np.uint64))
+            rows, phrases = zip(*found.values()) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int64()), batch.column("lang").take(pa.array(rows, pa.int64())),
+                 pa.array(phrases, pa.string())], names=["key", "lang", "phrase"])
+    return run
+
+
+def _scored(counts: DataFrame) -> DataFrame:
     """Phrases of two words or more with the score of their weakest cut."""
     phrases = counts.where("length > 1").withColumnRenamed("n", "a")
-    cuts = phrases.select("lang", "words", "a", F.explode(F.sequence(F.lit(1), F.col("length") - 1))
-                          .alias("k"))
-    part = counts.select("lang", F.col("words").alias("part"), "n")
-    cuts = (cuts.withColumn("part", F.expr("slice(words, 1, k)"))
+    words = F.split("phrase", " ")
+    cuts = phrases.select("lang", "phrase", "length", "a", words.alias("words"),
+                          F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k"))
+    part = counts.select("lang", F.col("phrase").alias("part"), "n")
+    cuts = (cuts.withColumn("part", F.expr("array_join(slice(words, 1, k), ' ')"))
             .join(part.withColumnRenamed("n", "l"), ["lang", "part"])
-            .withColumn("part", F.expr("slice(words, k + 1, size(words) - k)"))
+            .withColumn("part", F.expr("array_join(slice(words, k + 1, length - k), ' ')"))
             .join(part.withColumnRenamed("n", "r"), ["lang", "part"]))
     # 38 digits hold a million times the square of 10 ** 16 occurrences.
     wide = {name: f"CAST({name} AS DECIMAL(38, 0))" for name in "alr"}
     score = F.expr(f"{wide['a']} * {wide['a']} * 1000000 div ({wide['l']} * {wide['r']})")
-    return (cuts.withColumn("score", score).groupBy("lang", "words", "a")
+    return (cuts.withColumn("score", score).groupBy("lang", "phrase", "length", "a")
             .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-            .select("lang", "words", "a", "cut.l", "cut.r", "cut.score"))
+            .select("lang", "phrase", "length", "a", "cut.l", "cut.r", "cut.score"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int = 50,
@@ -167,35 +188,25 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     rows = docs.select(F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
                        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                        F.col(text_col).alias("text"))
-    texts = stored(rows.mapInArrow(
-        _encode, "shard int, lang string, words array<long>, fresh array<struct<hash:long,word:string>>"),
-        "encoded-texts")
+    texts = stored(rows.mapInArrow(_encode, "shard int, lang string, n long, words array<long>"),
+                   "encoded-texts", "shard")
+    frequent = stored(count_phrases(texts, longest, least, shards), "frequent-phrases")
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(frequent))
+    spelt = (rows.select("lang", F.xxhash64("lang").alias("lang_hash"), "text")
+             .mapInArrow(_spell(longest, wanted), "key long, lang string, phrase string").distinct())
     # Written before the joins, so that Spark can split very common words.
-    counts = stored(count_phrases(texts, longest, least, shards), "phrases")
-    totals = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    scored = stored(_scored(counts, longest), "scored-phrases")
-
-    inner = F.expr("flatten(transform(sequence(2, size(words) - 1), m -> "
-                   "transform(sequence(1, size(words) - m + 1), i -> slice(words, i, m))))")
-    longer = (scored.where("size(words) > 2").select("lang", "a", F.explode(inner).alias("words"))
-              .groupBy("lang", "words").agg(F.max("a").alias("longer")))
-    kept = (scored.join(longer, ["lang", "words"], "left")
-            .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a"))))
-    # Ties at the last place stay until the phrases are spelt out.
-    strongest = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    kept = stored(kept.withColumn("place", F.rank().over(strongest)).where(F.col("place") <= top)
-                  .drop("place", "longer"), "strongest-phrases")
-
-    used = kept.select(F.explode("words").alias("hash")).distinct()
-    spelling = (texts.select(F.explode("fresh").alias("new")).select("new.hash", "new.word")
-                .join(used, "hash", "left_semi").groupBy("hash").agg(F.min("word").alias("word")))
-    spelt = (kept.select("lang", "words", F.posexplode("words").alias("i", "hash"))
-             .join(spelling, "hash").groupBy("lang", "words")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "word"))),
-                                           lambda w: w["word"]), " ").alias("phrase")))
+    counts = stored(frequent.join(spelt, "key"), "phrases")
+    scored = stored(_scored(counts), "scored-phrases")
+
+    inner = F.expr("flatten(transform(sequence(2, length - 1), m -> transform("
+                   "sequence(1, length - m + 1), i -> array_join(slice(split(phrase, ' '), i, m), ' '))))")
+    longer = (scored.where("length > 2").select("lang", "a", F.explode(inner).alias("phrase"))
+              .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (kept.join(spelt, ["lang", "words"]).join(totals, "lang")
+    return (scored.join(longer, ["lang", "phrase"], "left")
+            .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .join(texts.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
