@@ -18,6 +18,7 @@ through by mistake.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from sheaf.llm.staging import stored
 from sheaf.llm.words import document_word_hashes, mix
 from sheaf.tables import read_table
 
+WORDS_AT_ONCE = 1 << 20
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 #: A break becomes a word of its own; no other word can hold this character.
 BREAK = next(document_word_hashes(pa.array(["."])))[0]
@@ -64,10 +66,21 @@ def _phrase_keys(words: np.ndarray, langs: np.ndarray, longest: int
         yield keys, whole
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of a batch with a bounded number of words, or one row with more."""
+    ends = np.cumsum(pc.list_value_length(batch.column("words")).to_numpy())
+    at = 0
+    while at < len(ends):
+        limit = (ends[at - 1] if at else 0) + WORDS_AT_ONCE
+        stop = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def _scan(longest: int, found, before, count_words: bool):
     """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             lists = batch.column("words")
             langs = np.repeat(batch.column("lang_hash").to_numpy().view(np.uint64),
                               pc.list_value_length(lists).to_numpy())
@@ -95,7 +108,7 @@ def _among(found):
 
 
 def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
-                  shards: int = 3) -> DataFrame:
+                  shards: int = 2) -> DataFrame:
     """Phrases of up to ``longest`` words that occur at least ``least`` times.
 
     ``texts`` has ``shard`` (0 to ``shards`` - 1), ``lang`` and ``words`` (hashes, a break
@@ -169,7 +182,7 @@ def _scored(counts: DataFrame) -> DataFrame:
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int = 50,
-                 top: int = 2000, shards: int = 3, lang_col: str = "lang",
+                 top: int = 2000, shards: int = 2, lang_col: str = "lang",
                  text_col: str = "text") -> DataFrame:
     """The ``top`` phrases of each language, by how strongly their words belong together.
 
