@@ -18,7 +18,6 @@ through by mistake.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from sheaf.llm.staging import stored
 from sheaf.llm.words import document_word_hashes, mix
 from sheaf.tables import read_table
 
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE, TEXT_AT_ONCE = 1 << 18, 1 << 22
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 #: A break becomes a word of its own; no other word can hold this character.
 BREAK = next(document_word_hashes(pa.array(["."])))[0]
@@ -42,9 +41,25 @@ def _pieces(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), BREAKS, " . ")
 
 
+def parts(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of a batch whose sizes add up to ``limit`` at most, or one larger row."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        room = (ends[at - 1] if at else 0) + limit
+        stop = max(at + 1, int(np.searchsorted(ends, room, side="right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from parts(batch, pc.binary_length(batch.column("text")), TEXT_AT_ONCE)
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as word hashes, each text ended by a break."""
-    for batch in batches:
+    for batch in _by_text(batches):
         rows = [np.append(words, BREAK) for words in document_word_hashes(_pieces(batch.column("text")))]
         ends = np.cumsum([0] + [len(words) for words in rows]).astype(np.int32)
         hashes = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
@@ -66,36 +81,32 @@ def _phrase_keys(words: np.ndarray, langs: np.ndarray, longest: int
         yield keys, whole
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Neighbouring rows of a batch with a bounded number of words, or one row with more."""
-    ends = np.cumsum(pc.list_value_length(batch.column("words")).to_numpy())
-    at = 0
-    while at < len(ends):
-        limit = (ends[at - 1] if at else 0) + WORDS_AT_ONCE
-        stop = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield batch.slice(at, stop - at)
-        at = stop
-
-
 def _scan(longest: int, found, before, count_words: bool):
     """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_parts, batches)):
-            lists = batch.column("words")
-            langs = np.repeat(batch.column("lang_hash").to_numpy().view(np.uint64),
-                              pc.list_value_length(lists).to_numpy())
-            words = lists.flatten().to_numpy().view(np.uint64)
-            counted = np.full(len(words), count_words)
-            for length, (keys, whole) in enumerate(_phrase_keys(words, langs, longest), 1):
-                wanted = np.sort(keys[whole & counted])
-                starts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1])[:len(wanted)])
-                n = np.diff(np.append(starts, len(wanted)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(wanted[starts].view(np.int64)), pa.array(np.full(len(n), length, np.int32)),
-                     pa.array(n)], names=["key", "length", "n"])
-                now, earlier = (np.zeros(len(keys), dtype=bool) if held is None
-                                else passes(held.value, keys) for held in (found, before))
-                counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
+        for batch in batches:
+            held: list[list[np.ndarray]] = [[] for _ in range(longest)]
+            for part in parts(batch, pc.list_value_length(batch.column("words")), WORDS_AT_ONCE):
+                lists = part.column("words")
+                langs = np.repeat(part.column("lang_hash").to_numpy().view(np.uint64),
+                                  pc.list_value_length(lists).to_numpy())
+                words = lists.flatten().to_numpy().view(np.uint64)
+                counted = np.full(len(words), count_words)
+                for kept, (keys, whole) in zip(held, _phrase_keys(words, langs, longest)):
+                    kept.append(keys[whole & counted])
+                    now, earlier = (np.zeros(len(keys), dtype=bool) if often is None
+                                    else passes(often.value, keys) for often in (found, before))
+                    counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
+            for length in range(1, longest + 1):
+                keys = np.sort(np.concatenate(held.pop(0) or [np.zeros(0, np.uint64)]))
+                starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+                n = np.diff(np.append(starts, len(keys)))
+                for at in range(0, len(n), WORDS_AT_ONCE):
+                    some = slice(at, at + WORDS_AT_ONCE)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[starts[some]].view(np.int64)),
+                         pa.array(np.full(len(n[some]), length, np.int32)), pa.array(n[some])],
+                        names=["key", "length", "n"])
     return run
 
 
@@ -141,7 +152,7 @@ def _spell(longest: int, wanted):
     """The words of each phrase in the filter ``wanted``, once for each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.array([2 ** 64 - 1], dtype=np.uint64)
-        for batch in batches:
+        for batch in _by_text(batches):
             texts = _pieces(batch.column("text"))
             langs = batch.column("lang_hash").to_numpy().view(np.uint64)
             found: dict[int, tuple[int, str]] = {}
