@@ -1,4 +1,4 @@
-"""Model fitting and evaluation with MLlib: regression, forests, SVMs and PCA.
+"""Model fitting and evaluation with MLlib: regression, forests and PCA.
 
 Features are assembled into vectors on the executors (VectorAssembler) and
 every fit is a distributed MLlib job; only fitted models and per-split
@@ -8,13 +8,10 @@ metrics come back to the driver.
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -129,50 +126,6 @@ def tune_forest(train: DataFrame, features: Sequence[str], label: str, fold_col:
     return settings, list(model.avgMetrics), model
 
 
-def linear_svm(c: float, rows: int, label: str = "y") -> LinearSVC:
-    """Soft-margin linear SVM (hinge loss) with penalty ``c``.
-
-    ``0.5 |w|^2 + c * sum(hinge)`` equals MLlib's ``mean(hinge) + reg/2 |w|^2``
-    with ``reg = 1 / (c * rows)``.
-    """
-    return LinearSVC(featuresCol="features", labelCol=label, regParam=1.0 / (c * rows),
-                     standardization=False, fitIntercept=True, maxIter=100, tol=1e-6)
-
-
-def random_fourier_columns(features: Sequence[str], dims: int, gamma: float,
-                           seed: int = 7) -> list[Column]:
-    """Random Fourier features approximating the kernel exp(-gamma |x - z|^2).
-
-    ``z_j(x) = sqrt(2 / dims) * cos(w_j . x + b_j)`` with ``w_j`` normal of
-    variance ``2 * gamma`` and ``b_j`` uniform on ``[0, 2 pi)`` (Rahimi and
-    Recht, 2007).  The draws are model parameters (``dims x features``
-    numbers) made once on the driver; the mapping runs as column expressions.
-    """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
-    scale = math.sqrt(2.0 / dims)
-    cols = []
-    for j in range(dims):
-        dot = F.lit(float(b[j]))
-        for k, f in enumerate(features):
-            dot = dot + F.lit(float(w[j, k])) * F.col(f)
-        cols.append((F.lit(scale) * F.cos(dot)).alias(f"rff_{j}"))
-    return cols
-
-
-def timed_fits(jobs, parallelism: int = 8):
-    """Run ``(key, fit)`` callables concurrently; returns ``{key: (result, seconds)}``."""
-    def run(item):
-        key, fit = item
-        start = time.perf_counter()
-        result = fit()
-        return key, result, time.perf_counter() - start
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return {key: (result, secs) for key, result, secs in pool.map(run, jobs)}
-
-
 def pca_summary(df: DataFrame, features: Sequence[str], k: int = 10) -> DataFrame:
     """Variance share and singular value of the first ``k`` principal components.
 

@@ -8,11 +8,14 @@ MLlib fits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import fold_of, split_label
-from sheaf.operators import learning, models, trees
+from sheaf.operators import learning, machines, models, trees
 from sheaf.operators.profile import profile_columns
 from sheaf.session import new_run_dir
 from sheaf.sources.delimited import read_inferred
@@ -224,21 +227,22 @@ NORMALIZE_ROWS_SQL = "SELECT reading_id, " + ", ".join(
     ") AS nrm FROM eeg_readings)"
 
 RBF_GAMMA = 1.0 / 14
-RBF_DIMS = 200
+
+
+def _kernel_features(train: DataFrame, kernel: str) -> machines.FeatureMap | None:
+    """The features in which a kernel is a dot product; none for the linear one."""
+    return (machines.choose_landmarks(train, FEATURES, "reading_id", RBF_GAMMA)
+            if kernel == "rbf" else None)
 
 
 def _svm_accuracy(spark: SparkSession, data_dir: str, kernel: str, c: float = 1.0) -> DataFrame:
     readings = _train_test(spark, data_dir, normalize=True)
-    cols = FEATURES
-    if kernel == "rbf":
-        readings = readings.select(
-            "reading_id", "split", "y", *models.random_fourier_columns(FEATURES, RBF_DIMS, RBF_GAMMA))
-        cols = [f"rff_{j}" for j in range(RBF_DIMS)]
-    data = models.assemble(readings, cols).select("reading_id", "split", "y", "features")
-    train = models.training_rows(data.where(F.col("split") == "train"), "reading_id")
-    model = models.linear_svm(c, train.count()).fit(train)
-    train.unpersist()
-    return models.split_accuracy(model.transform(data))
+    train = readings.where(F.col("split") == "train")
+    mapped = _kernel_features(train, kernel)
+    rows = machines.feature_rows(train, FEATURES, "y", "reading_id", feature_map=mapped)
+    fitted = machines.train(rows, [machines.Setting(c)])
+    rows.unpersist()
+    return models.split_accuracy(machines.classify(readings, FEATURES, fitted, mapped))
 
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,58 +251,47 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaussian-kernel SVM (C = 1, gamma = 1/14) via random Fourier features."""
+    """Gaussian-kernel SVM (C = 1, gamma = 1/14) on normalised readings, by landmark features."""
     return _svm_accuracy(spark, data_dir, "rbf")
 
 
-def tune_svm(spark: SparkSession, data_dir: str, cs=(0.01, 0.1, 1.0),
-             kernels=("linear", "rbf"), folds: int = 10) -> DataFrame:
+def search_penalties(train: DataFrame, kernels: Sequence[str], cs: Sequence[float],
+                     folds: int) -> list[tuple[str, float, float, float, float]]:
+    """Cross-validated SVMs: kernel, C, mean and deviation of the accuracy, seconds for a fit.
+
+    ``train`` has the features, ``reading_id``, ``y`` and ``fold``.  All penalties
+    and folds of a kernel are trained in the same passes; a fit's time is its
+    share of them.  Folds without rows don't count.
+    """
+    found = []
+    for kernel in kernels:
+        rows = machines.feature_rows(train, FEATURES, "y", "reading_id", "fold",
+                                     _kernel_features(train, kernel))
+        fitted = machines.train(rows, [machines.Setting(c, fold) for c in cs for fold in range(folds)])
+        shares = machines.left_out_accuracy(rows, fitted)
+        rows.unpersist()
+        for i, c in enumerate(cs):
+            own = range(i * folds, (i + 1) * folds)
+            right = [shares[j] for j in own if j in shares]
+            if right:
+                found.append((kernel, float(c), float(np.mean(right)), float(np.std(right)),
+                              float(np.mean(fitted.seconds[list(own)]))))
+    return found
+
+
+def tune_svm(spark: SparkSession, data_dir: str, cs: Sequence[float] = (0.01, 0.1, 1.0),
+             kernels: Sequence[str] = ("linear", "rbf"), folds: int = 10) -> DataFrame:
     """Ten-fold cross-validation of linear and Gaussian-kernel SVMs over C.
 
-    Each (kernel, C, fold) fit is a distributed MLlib job; fits run
-    concurrently from a small thread pool, and each fit's wall time is
-    recorded (concurrent fits share the cluster, so times include waiting).
+    The best setting has the highest mean accuracy, ties to the earlier kernel
+    and then the smaller C.  Without readings there are no rows.
     """
     readings = _train_test(spark, data_dir, normalize=True).where(F.col("split") == "train")
-    readings = readings.withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds))
-    rff = models.random_fourier_columns(FEATURES, RBF_DIMS, RBF_GAMMA)
-    frames = {
-        "linear": models.assemble(readings, FEATURES),
-        "rbf": models.assemble(readings.select("reading_id", "y", "fold", *rff),
-                               [f"rff_{j}" for j in range(RBF_DIMS)]),
-    }
-    frames = {k: models.training_rows(v.select("reading_id", "y", "fold", "features"), "reading_id")
-              for k, v in frames.items()}
-    fold_sizes = {r["fold"]: r["count"] for r in frames["linear"].groupBy("fold").count().collect()}
-    total = sum(fold_sizes.values())
-    evaluator_jobs = []
-    for kernel in kernels:
-        for c in cs:
-            for fold in range(folds):
-                def fit(kernel=kernel, c=c, fold=fold):
-                    data = frames[kernel]
-                    train = data.where(F.col("fold") != fold)
-                    model = models.linear_svm(c, total - fold_sizes.get(fold, 0)).fit(train)
-                    scored = model.transform(data.where(F.col("fold") == fold))
-                    return scored.select(F.avg((F.col("y").cast("double") == F.col("prediction"))
-                                               .cast("double"))).first()[0]
-                evaluator_jobs.append(((kernel, c, fold), fit))
-    results = models.timed_fits(evaluator_jobs)
-    rows = []
-    for kernel in kernels:
-        for c in cs:
-            accs = [results[(kernel, c, f)][0] for f in range(folds)
-                    if results[(kernel, c, f)][0] is not None]
-            secs = [results[(kernel, c, f)][1] for f in range(folds)]
-            mean = sum(accs) / len(accs)
-            std = (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5
-            rows.append([kernel, float(c), mean, std, sum(secs) / len(secs)])
-    order = {k: i for i, k in enumerate(kernels)}
-    best = max(range(len(rows)), key=lambda i: (rows[i][2], -order[rows[i][0]], -rows[i][1]))
-    for frame in frames.values():
-        frame.unpersist()
+    found = search_penalties(readings.withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds)),
+                             kernels, cs, folds)
+    best = max(found, key=lambda row: (row[2], -list(kernels).index(row[0]), -row[1]), default=None)
     return spark.createDataFrame(
-        [tuple(r) + (i == best,) for i, r in enumerate(rows)],
+        [(*row, row is best) for row in found],
         "kernel string, c double, mean_accuracy double, std_accuracy double, "
         "mean_fit_seconds double, is_best boolean")
 

@@ -269,21 +269,3 @@ def test_forest_does_not_depend_on_the_input_layout(spark):
         return [r.prediction for r in model.transform(train).orderBy("id").collect()]
 
     assert predictions(1) == predictions(5)
-
-
-def test_only_the_gaussian_kernel_separates_rings(spark):
-    rng = np.random.Generator(np.random.PCG64(4))
-    angle, label = rng.random(600) * 2 * np.pi, np.arange(600) % 2
-    radius = 1 + 2 * label + rng.standard_normal(600) * 0.1
-    rows = [(i, float(r * np.cos(t)), float(r * np.sin(t)), int(y))
-            for i, (r, t, y) in enumerate(zip(radius, angle, label))]
-    data = spark.createDataFrame(rows, "id long, a double, b double, y int")
-
-    def accuracy(frame, columns):
-        train = models.training_rows(models.assemble(frame, columns), "id")
-        scored = models.linear_svm(1.0, 600).fit(train).transform(train)
-        return scored.where("y = prediction").count() / 600
-
-    curved = data.select("id", "y", *models.random_fourier_columns(["a", "b"], 50, 0.5))
-    assert accuracy(data, ["a", "b"]) < 0.75
-    assert accuracy(curved, [f"rff_{i}" for i in range(50)]) > 0.97
