@@ -31,6 +31,8 @@ from sheaf.llm.words import document_word_hashes, mix
 from sheaf.tables import read_table
 
 WORDS_AT_ONCE, TEXT_AT_ONCE = 1 << 18, 1 << 22
+#: Neighbouring rows share a place, so that a phrase's words are read once, not wherever it occurs.
+PLACE_BITS = 11
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 #: A break becomes a word of its own; no other word can hold this character.
 BREAK = next(document_word_hashes(pa.array(["."])))[0]
@@ -65,9 +67,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
         n = np.array([np.count_nonzero(words != BREAK) for words in rows], dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("shard"), batch.column("lang"), pa.array(n),
+            [batch.column("shard"), batch.column("place"), batch.column("lang"), pa.array(n),
              pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
-            names=["shard", "lang", "n", "words"])
+            names=["shard", "place", "lang", "n", "words"])
 
 
 def _phrase_keys(words: np.ndarray, langs: np.ndarray, longest: int
@@ -81,32 +83,36 @@ def _phrase_keys(words: np.ndarray, langs: np.ndarray, longest: int
         yield keys, whole
 
 
-def _scan(longest: int, found, before, count_words: bool):
-    """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: list[list[np.ndarray]] = [[] for _ in range(longest)]
-            for part in parts(batch, pc.list_value_length(batch.column("words")), WORDS_AT_ONCE):
+def _by_place(batches: Iterator[pa.RecordBatch]
+              ) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Texts of one place at a time: the place, the words, their languages and the rows."""
+    for batch in batches:
+        places = batch.column("place").to_numpy()
+        edges = np.flatnonzero(np.diff(places)) + 1
+        for at, stop in zip([0, *edges], [*edges, len(places)]):
+            same = batch.slice(at, stop - at)
+            for part in parts(same, pc.list_value_length(same.column("words")), WORDS_AT_ONCE):
                 lists = part.column("words")
                 langs = np.repeat(part.column("lang_hash").to_numpy().view(np.uint64),
                                   pc.list_value_length(lists).to_numpy())
-                words = lists.flatten().to_numpy().view(np.uint64)
-                counted = np.full(len(words), count_words)
-                for kept, (keys, whole) in zip(held, _phrase_keys(words, langs, longest)):
-                    kept.append(keys[whole & counted])
-                    now, earlier = (np.zeros(len(keys), dtype=bool) if often is None
-                                    else passes(often.value, keys) for often in (found, before))
-                    counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
-            for length in range(1, longest + 1):
-                keys = np.sort(np.concatenate(held.pop(0) or [np.zeros(0, np.uint64)]))
-                starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-                n = np.diff(np.append(starts, len(keys)))
-                for at in range(0, len(n), WORDS_AT_ONCE):
-                    some = slice(at, at + WORDS_AT_ONCE)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[starts[some]].view(np.int64)),
-                         pa.array(np.full(len(n[some]), length, np.int32)), pa.array(n[some])],
-                        names=["key", "length", "n"])
+                yield int(places[at]), lists.flatten().to_numpy().view(np.uint64), langs, part
+
+
+def _scan(longest: int, found, before, count_words: bool):
+    """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, words, langs, _ in _by_place(batches):
+            counted = np.full(len(words), count_words)
+            for length, (keys, whole) in enumerate(_phrase_keys(words, langs, longest), 1):
+                wanted = np.sort(keys[whole & counted])
+                starts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1])[:len(wanted)])
+                n = np.diff(np.append(starts, len(wanted)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(wanted[starts].view(np.int64)), pa.array(np.full(len(n), length, np.int32)),
+                     pa.array(n), pa.array(np.full(len(n), place))], names=["key", "length", "n", "place"])
+                now, earlier = (np.zeros(len(keys), dtype=bool) if often is None
+                                else passes(often.value, keys) for often in (found, before))
+                counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
     return run
 
 
@@ -122,11 +128,13 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
                   shards: int = 2) -> DataFrame:
     """Phrases of up to ``longest`` words that occur at least ``least`` times.
 
-    ``texts`` has ``shard`` (0 to ``shards`` - 1), ``lang`` and ``words`` (hashes, a break
-    after each text).  Returns ``key``, ``length`` and ``n``.
+    ``texts`` has ``shard`` (0 to ``shards`` - 1), ``place`` (a number for neighbouring rows),
+    ``lang`` and ``words`` (hashes, a break after each text).  Returns ``key``, ``length``, ``n``
+    and ``place``, one of those where the phrase occurs.
     """
     spark = texts.sparkSession
     share = -(-least // shards)
+    sums = (F.sum("n").alias("n"), F.max("place").alias("place"))
     found, filters, parts = None, [], []
     for step in range(longest * shards):
         before = filters[step - shards] if step >= shards else None
@@ -135,9 +143,9 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
             continue
         part = stored(
             texts.where(F.col("shard") == step % shards)
-            .select(F.xxhash64("lang").alias("lang_hash"), "words")
-            .mapInArrow(_scan(longest, found, before, step < shards), "key long, length int, n long")
-            .groupBy("key", "length").agg(F.sum("n").alias("n")), "phrase-counts")
+            .select("place", F.xxhash64("lang").alias("lang_hash"), "words")
+            .mapInArrow(_scan(longest, found, before, step < shards), "key long, length int, n long, place long")
+            .groupBy("key", "length").agg(*sums), "phrase-counts")
         parts.append(part)
         often = hash_filter(part.where(F.col("n") >= share))
         found = spark.sparkContext.broadcast(often if found is None else often | found.value)
@@ -145,51 +153,73 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
     for part in parts[1:]:
         counts = counts.unionByName(part)
     return (counts.mapInArrow(_among(found), counts.schema).groupBy("key", "length")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+            .agg(*sums).where(F.col("n") >= least))
+
+
+def _at_place(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return mix(keys + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One key for each phrase together with its place."""
+    for batch in batches:
+        keys = _at_place(batch.column("key").to_numpy().view(np.uint64), batch.column("place").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+
+
+def _phrase_words(longest: int, wanted):
+    """The word hashes of phrases, each read at its own place only."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, words, langs, part in _by_place(batches):
+            row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("words")).to_numpy())
+            for length, (keys, whole) in enumerate(_phrase_keys(words, langs, longest), 1):
+                at = np.flatnonzero(whole & passes(wanted.value, _at_place(keys, np.array([place]))))
+                different, first = np.unique(keys[at], return_index=True)
+                at = at[first]
+                phrases = words[at[:, None] + np.arange(length)].ravel().view(np.int64)
+                ends = np.arange(0, len(phrases) + 1, length, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(different.view(np.int64)), part.column("lang").take(pa.array(row[at])),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(phrases))],
+                    names=["key", "lang", "words"])
+    return run
 
 
-def _spell(longest: int, wanted):
-    """The words of each phrase in the filter ``wanted``, once for each task."""
+def _spell(wanted):
+    """The texts of words in the filter ``wanted``, once for each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.array([2 ** 64 - 1], dtype=np.uint64)
+        known: dict[int, str] = {}
         for batch in _by_text(batches):
-            texts = _pieces(batch.column("text"))
-            langs = batch.column("lang_hash").to_numpy().view(np.uint64)
-            found: dict[int, tuple[int, str]] = {}
+            texts, before = _pieces(batch.column("text")), len(known)
             for row, words in enumerate(document_word_hashes(texts)):
                 split = None
-                for length, (keys, whole) in enumerate(_phrase_keys(words, langs[row], longest), 1):
-                    at = np.flatnonzero(whole & passes(wanted.value, keys))
-                    at = at[known[np.searchsorted(known, keys[at])] != keys[at]]
-                    for place, key in zip(at.tolist(), keys[at].view(np.int64).tolist()):
-                        if key not in found:
-                            split = split or texts[row].as_py().encode().split()
-                            found[key] = (row, b" ".join(split[place:place + length]).decode())
-            known = np.union1d(known, np.fromiter(found, np.int64, len(found)).view(np.uint64))
-            rows, phrases = zip(*found.values()) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), batch.column("lang").take(pa.array(rows, pa.int64())),
-                 pa.array(phrases, pa.string())], names=["key", "lang", "phrase"])
+                at = np.flatnonzero(passes(wanted.value, words))
+                for place, word in zip(at.tolist(), words[at].view(np.int64).tolist()):
+                    if word not in known:
+                        split = split or texts[row].as_py().encode().split()
+                        known[word] = split[place].decode()
+            new = list(known.items())[before:]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in new], pa.int64()),
+                                              pa.array([t for _, t in new], pa.string())],
+                                             names=["hash", "word"])
     return run
 
 
 def _scored(counts: DataFrame) -> DataFrame:
     """Phrases of two words or more with the score of their weakest cut."""
-    phrases = counts.where("length > 1").withColumnRenamed("n", "a")
-    words = F.split("phrase", " ")
-    cuts = phrases.select("lang", "phrase", "length", "a", words.alias("words"),
-                          F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k"))
-    part = counts.select("lang", F.col("phrase").alias("part"), "n")
-    cuts = (cuts.withColumn("part", F.expr("array_join(slice(words, 1, k), ' ')"))
+    phrases = counts.where("length > 1").select("lang", "words", "length", F.col("n").alias("a"))
+    part = counts.select("lang", F.col("words").alias("part"), "n")
+    cuts = (phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
+            .withColumn("part", F.expr("slice(words, 1, k)"))
             .join(part.withColumnRenamed("n", "l"), ["lang", "part"])
-            .withColumn("part", F.expr("array_join(slice(words, k + 1, length - k), ' ')"))
+            .withColumn("part", F.expr("slice(words, k + 1, length - k)"))
             .join(part.withColumnRenamed("n", "r"), ["lang", "part"]))
     # 38 digits hold a million times the square of 10 ** 16 occurrences.
     wide = {name: f"CAST({name} AS DECIMAL(38, 0))" for name in "alr"}
     score = F.expr(f"{wide['a']} * {wide['a']} * 1000000 div ({wide['l']} * {wide['r']})")
-    return (cuts.withColumn("score", score).groupBy("lang", "phrase", "length", "a")
+    return (cuts.withColumn("score", score).groupBy("lang", "words", "length", "a")
             .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-            .select("lang", "phrase", "length", "a", "cut.l", "cut.r", "cut.score"))
+            .select("lang", "words", "length", "a", "cut.l", "cut.r", "cut.score"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int = 50,
@@ -209,26 +239,44 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     texts have no words; repeated rows count each time.  Other columns are not
     read.  Words are compared by 64-bit hashes.
     """
-    rows = docs.select(F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
+    spark = docs.sparkSession
+    rows = docs.select(F.shiftright(F.monotonically_increasing_id(), PLACE_BITS).alias("place"),
                        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                        F.col(text_col).alias("text"))
-    texts = stored(rows.mapInArrow(_encode, "shard int, lang string, n long, words array<long>"),
+    texts = stored(rows.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
+                   .mapInArrow(_encode, "shard int, place long, lang string, n long, words array<long>"),
                    "encoded-texts", "shard")
     frequent = stored(count_phrases(texts, longest, least, shards), "frequent-phrases")
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(frequent))
-    spelt = (rows.select("lang", F.xxhash64("lang").alias("lang_hash"), "text")
-             .mapInArrow(_spell(longest, wanted), "key long, lang string, phrase string").distinct())
+    wanted = spark.sparkContext.broadcast(hash_filter(frequent.mapInArrow(_places, "key long")))
+    phrases = (texts.select("place", "lang", F.xxhash64("lang").alias("lang_hash"), "words")
+               .mapInArrow(_phrase_words(longest, wanted), "key long, lang string, words array<long>")
+               .distinct())
     # Written before the joins, so that Spark can split very common words.
-    counts = stored(frequent.join(spelt, "key"), "phrases")
+    counts = stored(frequent.join(phrases, "key").drop("key", "place"), "phrases")
     scored = stored(_scored(counts), "scored-phrases")
 
-    inner = F.expr("flatten(transform(sequence(2, length - 1), m -> transform("
-                   "sequence(1, length - m + 1), i -> array_join(slice(split(phrase, ' '), i, m), ' '))))")
-    longer = (scored.where("length > 2").select("lang", "a", F.explode(inner).alias("phrase"))
-              .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
+    inner = F.expr("flatten(transform(sequence(2, length - 1), m -> "
+                   "transform(sequence(1, length - m + 1), i -> slice(words, i, m))))")
+    longer = (scored.where("length > 2").select("lang", "a", F.explode(inner).alias("words"))
+              .groupBy("lang", "words").agg(F.max("a").alias("longer")))
+    # Ties at the last rank stay until the phrases are spelt out.
+    strongest = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    best = stored(
+        scored.join(longer, ["lang", "words"], "left")
+        .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
+        .withColumn("rank", F.rank().over(strongest)).where(F.col("rank") <= top)
+        .drop("rank", "longer", "length"), "strongest-phrases")
+
+    used = best.select(F.explode("words").alias("key"))
+    wanted = spark.sparkContext.broadcast(hash_filter(used))
+    spelling = (rows.select("text").mapInArrow(_spell(wanted), "hash long, word string")
+                .groupBy("hash").agg(F.min("word").alias("word")))
+    in_order = F.array_sort(F.collect_list(F.struct("i", "word")))
+    spelt = (best.select("lang", "words", F.posexplode("words").alias("i", "hash")).join(spelling, "hash")
+             .groupBy("lang", "words")
+             .agg(F.array_join(F.transform(in_order, lambda w: w["word"]), " ").alias("phrase")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.join(longer, ["lang", "phrase"], "left")
-            .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
+    return (best.join(spelt, ["lang", "words"])
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .join(texts.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

@@ -47,7 +47,7 @@ def test_matches_brute_force(spark):
         rows.append((rng.choice(["en", "en", "fr", None]), text))
     rows += [("en", None), ("en", ""), (None, "..."), ("de", "one word"), rows[0], rows[0]]
     docs = spark.createDataFrame([(*row, 1) for row in rows], "lang string, text string, words int")
-    for top in (2000, 7):
+    for top in (2000, 7):  # ties fall on both sides of rank 7
         got = sorted(map(tuple, collocations(docs.repartition(3), least=4, top=top).collect()))
         assert got == slow_collocations(rows, 4, 50, top)
 
