@@ -70,3 +70,8 @@ def fingerprint_key(text: Column) -> Column:
     sorted and joined with single spaces."""
     parts = clean_tokens(F.lower(F.trim(text)))
     return F.array_join(F.array_sort(F.array_distinct(parts)), " ")
+
+
+def bare_form(text: Column) -> Column:
+    """The letters and digits of ``text`` in lower case, without anything between them."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]", "")

@@ -27,7 +27,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, pos_col: str = "pos")
 
 
 def cooccurring_pairs(members: DataFrame, group: str, member: str,
-                      carry: Sequence[str] = ()) -> DataFrame:
+                      carry: Sequence[str] = (), least: int = 1,
+                      members_per_task: int = 5000) -> DataFrame:
     """Pairs of members sharing a group, smaller member id first.
 
     Each membership row pairs with every row of the same group whose member is
@@ -37,14 +38,27 @@ def cooccurring_pairs(members: DataFrame, group: str, member: str,
     row per repeated row.  Columns in ``carry`` are per-group attributes taken
     along from the left side.
 
+    Pairs that add up to less than ``least`` over all groups may be missing:
+    members that cannot reach it with anyone are dropped before pairing.  A
+    group of more than ``members_per_task`` members is paired in so many parts.
+
     Output: ``group, member1, member2, pair_rows, *carry``.
     """
     collapsed = (members.groupBy(group, member, *carry)
                  .agg(F.count(F.lit(1)).alias("_n")))
-    # Both sides are the same frame, so Spark computes it once and reuses the
-    # shuffle output for the second side of the join.
-    a, b = collapsed.alias("a"), collapsed.alias("b")
+    groups = collapsed.groupBy(group).agg(F.count(F.lit(1)).alias("_size"), F.max("_n").alias("_most"))
+    if least > 1:
+        # With its most repeated partner in every group a member shares this much at best.
+        reach = (collapsed.join(groups.where(F.col("_size") > 1), group).groupBy(member)
+                 .agg(F.sum(F.col("_n") * F.col("_most")).alias("_reach")))
+        collapsed = collapsed.join(reach.where(F.col("_reach") >= least), member, "left_semi")
+    parts = groups.where(F.col("_size") > members_per_task).select(
+        group, F.ceil(F.col("_size") / members_per_task).cast("int").alias("_parts"))
+    split = collapsed.join(parts, group, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    a = split.withColumn("_part", F.pmod(F.xxhash64(member), "_parts").cast("int")).alias("a")
+    b = split.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).alias("b")
     joined = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
+                    & (F.col("a._part") == F.col("b._part"))
                     & (F.col(f"a.{member}") < F.col(f"b.{member}")), "inner")
     return joined.select(F.col(f"a.{group}").alias(group),
                          F.col(f"a.{member}").alias("member1"),
@@ -68,16 +82,6 @@ def latest_by_key(df: DataFrame, key: Sequence[str] | str, order: str,
                       F.col("_best._o").alias(order))
 
 
-def lookup_enrich(df: DataFrame, lookup: DataFrame, key: str, value_cols: Sequence[str],
-                  order: str) -> DataFrame:
-    """Attach lookup values to every row of ``df``; the latest lookup row wins.
-
-    Unmatched rows keep null values.  The lookup is reduced to one row per key
-    before the left join, so the join never multiplies rows.
-    """
-    current = latest_by_key(lookup, key, order, value_cols).drop(order)
-    return df.join(current, on=key, how="left")
-
 
 def keep_first_direction(edges: DataFrame, src: str, dst: str,
                          order: Sequence[Column]) -> DataFrame:
@@ -100,28 +104,9 @@ def keep_first_direction(edges: DataFrame, src: str, dst: str,
     return flagged.where(keep).drop("_first_src", "_nth")
 
 
-def first_n_per_group(df: DataFrame, key: str, order: Sequence[Column], n: int,
-                      pos_col: str = "pos") -> DataFrame:
-    """Keep the first ``n`` rows per key, numbered 1..n in ``pos_col``.
-
-    A filter directly on ``row_number`` plans as a window group limit, which
-    drops rows past ``n`` before the shuffle.
-    """
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn(pos_col, F.row_number().over(w)).where(F.col(pos_col) <= n)
-
 
 def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst",
              node_col: str = "node") -> DataFrame:
     """Distinct ids appearing at either end of an edge."""
     return (edges.select(F.explode(F.array(F.col(src), F.col(dst))).alias(node_col))
             .where(F.col(node_col).isNotNull()).distinct())
-
-
-def tagged_union(frames: Sequence[tuple[str, DataFrame]], tag_col: str = "c") -> DataFrame:
-    """Stack frames with the same columns, tagging each row with its source."""
-    tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.functions.cleaning import (fill_missing, fingerprint_key, keyword_flag, sound_key,
+from sheaf.functions.cleaning import (bare_form, fill_missing, fingerprint_key, keyword_flag, sound_key,
                                       split_parts, threshold_flag)
+from sheaf.operators.graph import connected_components
 from sheaf.session import new_run_dir
 from sheaf.tables import read_table
 
@@ -138,3 +139,49 @@ def merge_brand_spellings(spark: SparkSession, data_dir: str,
     (listings.join(merged_brands(listings), "brand", "left")
      .select("listing_id", "brand", "merged_brand").write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
+
+
+def slip_links(forms: DataFrame, least: int = 4) -> DataFrame:
+    """Links between texts that one inserted, deleted or replaced character turns into each other.
+
+    ``forms`` has distinct texts ``form``; those of fewer than ``least``
+    characters have no links.  Returns hashes ``a`` and ``b``.  Texts that differ
+    in the same place only are all linked to the smallest of them, which connects
+    them without a link for each pair.
+    """
+    long = forms.where(F.length("form") >= least)
+    i = F.col("i")
+    cut = long.select("form", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("i")).select(
+        "form", "i", F.concat(F.substring("form", F.lit(1), i - 1),
+                              F.substring("form", i + 1, F.length("form"))).alias("rest"))
+    first = cut.groupBy("i", "rest").agg(F.min("form").alias("other"), F.count("*").alias("n"))
+    replaced = cut.join(first.where("n > 1").drop("n"), ["i", "rest"]).select("form", "other")
+    inserted = cut.select("form", "rest").distinct().join(
+        long.select(F.col("form").alias("rest")), "rest").select("form", F.col("rest").alias("other"))
+    return replaced.union(inserted).where("form <> other").select(
+        F.xxhash64("form").alias("a"), F.xxhash64("other").alias("b"))
+
+
+def misspelt_groups(listings: DataFrame) -> DataFrame:
+    """Brand spellings that differ by a slip: ``brand``, ``listings`` and ``group_brand``.
+
+    Spellings belong together when their letters and digits are equal, or when
+    a chain of single slips leads from one to the other.  A group is named by its
+    commonest spelling, ties to the smallest.  Brands that stand alone, null ones
+    and those without a letter or digit are left out.
+    """
+    brands = (listings.where(F.col("brand").isNotNull()).groupBy("brand")
+              .agg(F.count("*").alias("listings")).withColumn("form", bare_form(F.col("brand")))
+              .where("form <> ''"))
+    roots = connected_components(slip_links(brands.select("form").distinct()))
+    grouped = (brands.withColumn("node", F.xxhash64("form")).join(roots, "node", "left")
+               .withColumn("root", F.coalesce("root", "node")))
+    names = grouped.groupBy("root").agg(
+        F.min(F.struct(-F.col("listings"), "brand"))["brand"].alias("group_brand"),
+        F.count("*").alias("spellings"))
+    return grouped.join(names.where("spellings > 1"), "root").select("brand", "listings", "group_brand")
+
+
+def misspelt_brand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of brands that differ by a missing space or a slip of one letter."""
+    return misspelt_groups(read_table(spark, data_dir, "product_listings").select("brand"))

@@ -119,7 +119,7 @@ def collaboration_pairs(movies: DataFrame, cast: DataFrame, min_count: int = 3,
     """
     scored = cast.select("movie_id", "cast_id").join(
         movies.select("movie_id", "score"), "movie_id", "inner")
-    pairs = cooccurring_pairs(scored, "movie_id", "cast_id", carry=["score"])
+    pairs = cooccurring_pairs(scored, "movie_id", "cast_id", carry=["score"], least=min_count)
     weight = F.col("pair_rows")
     stats = (pairs.groupBy(F.col("member1").alias("cast_member_id1"),
                            F.col("member2").alias("cast_member_id2"))

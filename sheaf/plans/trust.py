@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from sheaf.operators import graph
 from sheaf.operators.relational import nodes_of
+from sheaf.operators.sketches import estimated_path_metrics
 from sheaf.session import new_run_dir
 from sheaf.sources.delimited import read_delimited, read_edges, write_delimited
 from sheaf.tables import read_table
@@ -157,3 +158,8 @@ def trust_path_metrics_sampled(spark: SparkSession, data_dir: str,
     count = sample.select(F.count(F.lit(1))).scalar()
     return metrics.select(count.alias("sources"), "reachable_pairs", "diameter_lower_bound",
                           "average_path_length")
+
+
+def trust_path_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diameter and mean path length from every node of the trust network, estimated by sketches."""
+    return estimated_path_metrics(read_table(spark, data_dir, "trust_edges").select("src", "dst"))
