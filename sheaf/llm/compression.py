@@ -102,14 +102,13 @@ def fit_model(samples: list[tuple[bytes, int]], shares: dict[int, float],
     return replace(model, curve=fit_curve(model.sizes([text for text, _ in rest]), labels, common))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = 4000,
-                        excerpt_chars: int = 2000) -> CompressionModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> CompressionModel:
     """Fit on a bounded sample of labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (0 or 1).  At most ``rows_per_label`` documents of each label
-    are used, chosen by a hash of their id, and an excerpt of each from a place
-    that the hash also chooses.  Nulls and ids with both labels are left out.
+    are used, chosen by a hash of their id, with their whole texts.  Nulls and ids with
+    both labels are left out.
     """
     clean = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
              .agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
@@ -119,12 +118,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_label: int
     order = F.xxhash64(F.lit("quality"), "doc_id")
     chosen = [clean.where(F.col("quality") == kind).orderBy(order, "doc_id").limit(rows_per_label)
               for kind in (0, 1)]
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(
-        F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     samples = (docs.where("text is not null")
                .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-               .select("doc_id", "quality",
-                       F.substring("text", start, F.lit(excerpt_chars)).alias("text")).collect())
+               .select("doc_id", "quality", "text").collect())
     samples.sort(key=lambda r: (r.doc_id * 0x9E3779B1 % 2 ** 32, r.doc_id, r.text))
     return fit_model([(r.text.encode(), r.quality) for r in samples], shares)
 

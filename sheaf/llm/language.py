@@ -173,25 +173,22 @@ def train_network(samples: list[tuple[str, str]], size: int = 24, steps: int = 7
 
 
 def train_language_model(docs: DataFrame, rows_per_language: int = 500,
-                         excerpt_chars: int = 1000, **options) -> LanguageModel | None:
+                         **options) -> LanguageModel | None:
     """Train on a bounded sample of ``text`` with a known ``lang``.
 
     About ``rows_per_language`` different texts of each language are used, chosen
-    by a hash of the text, with an excerpt of each; all if there are fewer.  None
+    by a hash of the text; all if there are fewer.  None
     without any such document.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(
-        F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+        F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return None
     place = F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1_000_000))
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (
         lang, -(-1_000_000 * rows_per_language // n)))), F.col("lang"))
-    start = F.pmod(F.xxhash64("text"), F.greatest(
-        F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-    rows = known.where(place < share).select("lang", F.substring(
-        "text", start, F.lit(excerpt_chars)).alias("text")).distinct().collect()
+    rows = known.where(place < share).distinct().collect()
     return train_network(sorted((r.text, r.lang) for r in rows), **options)
 
 

@@ -25,6 +25,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 # weighted sources lead, lightly weighted ones catch up towards the end.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
 SLICE_BITS = 12
+LARGE = 1 << SLICE_BITS  # the slice of documents of over a hundredth of their source
 PLANNED = ("size", "source_size", "target", "copies", "positions")
 
 
@@ -79,6 +80,37 @@ def due_moment(share: Column, schedule: tuple[float, ...]) -> Column:
         range(steps - 2, -1, -1), inside(steps - 1)))
 
 
+def _fitting(sizes: Column, room: Column, small: Column) -> Column:
+    """Which of at most a hundred sizes, largest first, fill ``room`` best: ``miss``, ``left``, ``picked``.
+
+    Documents of ``small`` words in all can fill what is left.  For each size
+    in turn, it goes first and then every other one that still fits; one more
+    is taken if that ends nearer to the room.
+    """
+    places = F.sequence(F.lit(0), F.size(sizes) - 1)
+
+    def take(state: Column, place: Column) -> Column:
+        fits = (F.get(sizes, place) <= state["left"]) & ~F.array_contains(state["picked"], place)
+        return F.when(fits, F.struct(
+            (state["left"] - F.get(sizes, place)).alias("left"),
+            F.array_append(state["picked"], place).alias("picked"))).otherwise(state)
+
+    empty = F.struct(room.alias("left"), F.array().cast("array<int>").alias("picked"))
+
+    def way(first: Column) -> Column:
+        return F.aggregate(F.concat(F.array(first), places), empty, take)
+
+    def rated(state: Column) -> Column:
+        last = F.array_max(F.array_except(places, state["picked"]))
+        over, under = F.get(sizes, last) - state["left"], F.greatest(state["left"] - small, F.lit(0.0))
+        return F.when(over < under, F.struct(
+            over.alias("miss"), F.lit(0.0).alias("left"),
+            F.array_append(state["picked"], last).alias("picked"))).otherwise(
+            F.struct(under.alias("miss"), state["left"].alias("left"), state["picked"].alias("picked")))
+
+    return F.array_min(F.transform(F.transform(places, way), rated))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 schedules: tuple[tuple[float, ...], ...] = SCHEDULES, most: int = 3, seed: int = 1,
                 id_col: str = "doc_id", text_col: str = "text",
@@ -89,7 +121,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     ``size`` (words), ``source_size``, ``target`` (words to take from its
     source), ``copies`` and ``positions`` (a moment from 0 to 1 for each copy).
     Documents are taken whole.  All of a source are taken equally often but for
-    some, chosen by a hash, that are taken once more; no more than ``most`` times.
+    some that are taken once more; no more than ``most`` times.  These are large
+    documents that fit well into the rest of the target, and small ones chosen by a
+    hash.
 
     Null and empty texts have size 0 and are never taken more than their source
     is.  Null sources are one source, the last.  Equal rows are interchangeable.
@@ -105,28 +139,36 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     sizes = stored(rows.select("source", "size", "key"), "document-sizes")
     targets = stored(source_targets(sizes, weights, most), "source-targets")
 
-    # A document of over a hundredth of its source comes last, so the sum lands near the target.
-    slice_of = F.when(100 * F.col("size") > F.col("source_size"), 1 << SLICE_BITS).otherwise(
+    slice_of = F.when(100 * F.col("size") > F.col("source_size"), LARGE).otherwise(
         F.shiftright("key", 64 - SLICE_BITS)).cast("int")
+    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    rest = F.col("target") - whole * F.col("source_size")
 
     def placed(frame: DataFrame) -> DataFrame:
         return (frame.join(targets.withColumnRenamed("source", "of"),
                            F.col("source").eqNullSafe(F.col("of"))).drop("of")
                 .withColumn("slice", slice_of))
 
+    # A source has fewer than a hundred large documents.
+    large = (placed(sizes).where(F.col("slice") == LARGE).groupBy("turn", "source_size", rest.alias("rest"))
+             .agg(F.reverse(F.array_sort(F.collect_list("size"))).alias("sizes"), F.sum("size").alias("held")))
+    fitting = large.select("turn", _fitting(F.col("sizes"), F.col("rest"),
+                                            (F.col("source_size") - F.col("held")).cast("double")).alias("fit"))
     earlier = Window.partitionBy("turn").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (placed(sizes).groupBy("turn", "slice").agg(F.sum("size").alias("words"))
-              .select("turn", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0))
-                      .alias("offset")))
-    inside = (Window.partitionBy("turn", "slice").orderBy("key", "size")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = F.col("offset") + F.sum("size").over(inside) - F.col("size")
-    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+              .withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+              .join(fitting, "turn", "left")
+              .select("turn", "slice", "offset", F.col("fit.left").alias("left"),
+                      F.when(F.col("slice") == LARGE, F.col("fit.picked")).alias("picked")))
+    inside = (Window.partitionBy("turn", "slice")
+              .orderBy(F.when(F.col("slice") == LARGE, -F.col("size")), "key", "size"))
+    start = (F.col("offset") - F.col("size")
+             + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    once_more = F.when(F.col("slice") == LARGE, F.array_contains("picked", F.col("place"))).otherwise(
+        F.col("start") + F.col("size") / 2 < F.coalesce("left", rest))
     planned = (placed(rows).join(slices, ["turn", "slice"]).withColumn("start", start)
-               .withColumn("whole", whole)
-               .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-               .withColumn("copies", (F.col("whole") + F.when(
-                   F.col("start") + F.col("size") / 2 < F.col("rest"), 1).otherwise(0)).cast("int")))
+               .withColumn("place", F.row_number().over(inside) - 1)
+               .withColumn("copies", (whole + F.when(once_more, 1).otherwise(0)).cast("int")))
     asked = F.greatest("target", F.lit(1.0))
     due = lambda copy, schedule: due_moment(F.least(F.lit(1.0), (
         copy * F.col("source_size") + F.col("start") + F.col("size") / 2) / asked), schedule)

@@ -55,6 +55,24 @@ def test_totals_come_near_their_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_few_large_documents_fill_their_target(spark):
+    rng = random.Random(6)
+    rows = [("big", 9000)] + [("few", rng.randint(40, 400)) for _ in range(10)] + [
+        (f"s{i:02}", rng.randint(1, 300)) for i in range(12) for _ in range(rng.randint(1, 9))]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(rows)],
+                                 "doc_id long, text string, source string")
+    sums = defaultdict(lambda: {0})
+    taken, target, sizes = defaultdict(int), {}, defaultdict(int)
+    for r in mix_sources(docs).collect():
+        taken[r.source] += r["size"] * r.copies
+        target[r.source], sizes[r.source] = r.target, r.source_size
+        sums[r.source] |= {n + r["size"] for n in sums[r.source]}
+    for source, words in taken.items():
+        whole = target[source] // sizes[source] * sizes[source]
+        best = min(abs(whole + n - target[source]) for n in sums[source])
+        assert abs(words - target[source]) <= best + 0.03 * target[source], source
+
+
 def test_order_follows_the_schedules(spark):
     docs, rows = make_docs(spark)
     order = [r.source for r in training_order(docs).select("source").collect()]
