@@ -247,7 +247,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
                    .mapInArrow(_encode, "shard int, place long, lang string, n long, words array<long>"),
                    "encoded-texts", "shard")
     frequent = stored(count_phrases(texts, longest, least, shards), "frequent-phrases")
-    wanted = spark.sparkContext.broadcast(hash_filter(frequent.mapInArrow(_places, "key long")))
+    wanted = spark.sparkContext.broadcast(hash_filter(frequent.mapInArrow(_places, "key long"), log_bits=28))
     phrases = (texts.select("place", "lang", F.xxhash64("lang").alias("lang_hash"), "words")
                .mapInArrow(_phrase_words(longest, wanted), "key long, lang string, words array<long>")
                .distinct())
