@@ -196,7 +196,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     if n == 0:
         links.unpersist()
         empty = nodes.select("node", F.lit(None).cast("double").alias("score"))
-        return empty, None
+        return empty, empty.select(F.lit(0).alias("iterations"), F.lit(0).alias("place"), "node",
+                                   "score") if snapshots else None
     # A node's score is divided by its out-degree here, once, and not on each of its edges.
     ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
     zero_rows = nodes.select(F.col("node").alias("dst"), "out", F.lit(0.0).alias("c"))

@@ -17,6 +17,7 @@ from sheaf.functions.text import ordered_terms, tokens
 from sheaf.operators.relational import top_k
 
 FOLDERS = 64
+POSTINGS = "term string, id long, places array<int>, length int, folder int"
 
 
 def folder_of(term: str, folders: int) -> Column:
@@ -26,9 +27,9 @@ def folder_of(term: str, folders: int) -> Column:
 def store_index(docs: DataFrame, id_col: str, text_col: str, path: str, folders: int = FOLDERS) -> None:
     """Write the index of a text column to ``path``, with each text's number of words.
 
-    Null and empty texts have no words.  Ids should be unique.
+    Null and empty texts have no words.  Ids are integers and should be unique.
     """
-    found = docs.select(F.col(id_col).alias("id"), tokens(F.col(text_col)).alias("tokens"))
+    found = docs.select(F.col(id_col).cast("long").alias("id"), tokens(F.col(text_col)).alias("tokens"))
     postings = (found.select("id", F.size("tokens").alias("length"), F.posexplode("tokens").alias("pos", "term"))
                 .groupBy("term", "id").agg(F.array_sort(F.collect_list("pos")).alias("places"),
                                            F.first("length").alias("length")))
@@ -65,7 +66,7 @@ def _postings(spark: SparkSession, path: str, terms: set[str]) -> DataFrame:
     folders = spark.read.parquet(f"{path}/totals").first()["folders"]
     wanted = spark.createDataFrame([(t,) for t in sorted(terms)], "term string")
     held = [r[0] for r in wanted.select(folder_of("term", folders)).distinct().collect()]
-    return spark.read.parquet(f"{path}/postings").where(
+    return spark.read.schema(POSTINGS).parquet(f"{path}/postings").where(
         F.col("folder").isin(held) & F.col("term").isin(sorted(terms)))
 
 

@@ -79,7 +79,7 @@ def crime_year_slices(spark: SparkSession, data_dir: str, year: int = 2011,
     cells = crime_heatmap_cells(spark, data_dir)
     out = f"{output_dir or new_run_dir(spark, 'crime_cells')}/cells"
     cells.write.mode("overwrite").partitionBy("year").parquet(out)
-    sliced = spark.read.parquet(out).where(F.col("year") == year)
+    sliced = spark.read.schema(cells.schema).parquet(out).where(F.col("year") == year)
     return sliced.select("crime_type", F.col("year").cast("int"), "location", "crime_count",
                          "color_level")
 

@@ -54,7 +54,7 @@ def append_trust_ratings(spark: SparkSession, data_dir: str,
     target = history or f"{new_run_dir(spark, 'rating_history')}/history"
     ratings = read_table(spark, data_dir, "trust_edges")
     append_new_rows(ratings, target, month_of="rated_at")
-    return spark.read.parquet(target).select(*ratings.columns)
+    return spark.read.schema(ratings.schema).parquet(target).select(*ratings.columns)
 
 
 def latest_county_rates(spark: SparkSession, data_dir: str,

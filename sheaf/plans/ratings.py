@@ -26,6 +26,9 @@ def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit rating on score, votes, awards and budget; errors on the same rows."""
     rows = rated_movies(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], "rows long, mae double, rmse double, rae double, rse double, "
+                                         "r2 double")
     model = models.least_squares(rows, RATING_FEATURES, "rating")
     predicted = model.transform(models.assemble(rows, RATING_FEATURES))
     return models.regression_metrics(predicted, "rating")
@@ -41,8 +44,8 @@ def cross_validate_regression(spark: SparkSession, data_dir: str, folds: int = 4
     rated_movies(spark, data_dir).withColumn(
         "fold", fold_of(FOLD_SEED, "movie_id", folds)).write.parquet(path)
     rows = spark.read.parquet(path)
-    parts = []
-    for fold in range(folds):
+    parts = [rows.limit(0).select("fold", "rating", F.lit(0.0).alias("prediction"))]
+    for fold in range(0 if rows.isEmpty() else folds):
         model = models.least_squares(rows.where(F.col("fold") != fold), RATING_FEATURES, "rating")
         held = models.assemble(rows.where(F.col("fold") == fold), RATING_FEATURES)
         parts.append(model.transform(held).select("fold", "rating", "prediction"))

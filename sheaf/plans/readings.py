@@ -19,7 +19,7 @@ from sheaf.operators import learning, machines, models, trees
 from sheaf.operators.profile import profile_columns
 from sheaf.session import new_run_dir
 from sheaf.sources.delimited import read_inferred
-from sheaf.tables import EEG_FEATURES, read_table
+from sheaf.tables import EEG_FEATURES, needs_rows, read_table
 
 FEATURES = list(EEG_FEATURES)
 SPLIT_SEED = 100
@@ -28,6 +28,7 @@ FOLD_SEED = 7
 FOREST_SEED = 42
 BOOTSTRAP_SEED = 17
 TREE_DEPTH = 10
+ACCURACY = "split string, rows long, accuracy double"
 
 
 def readings_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +162,7 @@ def _train_test(spark: SparkSession, data_dir: str, normalize: bool = False):
     return readings
 
 
+@needs_rows("eeg_readings", ACCURACY)
 def linear_regression_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the readings, thresholded at 0.5 as a classifier."""
     readings = _train_test(spark, data_dir)
@@ -179,12 +181,14 @@ def random_forest_model(spark: SparkSession, data_dir: str):
     return readings, model
 
 
+@needs_rows("eeg_readings", ACCURACY)
 def random_forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-tree forest fitted on the training rows; accuracy on both splits."""
     readings, model = random_forest_model(spark, data_dir)
     return models.split_accuracy(model.transform(models.assemble(readings, FEATURES)))
 
 
+@needs_rows("eeg_readings", "feature string, importance double, place int")
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features named X<index> ranked by their importance in the fitted forest."""
     _, model = random_forest_model(spark, data_dir)
@@ -195,6 +199,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, place int")
 
 
+@needs_rows("eeg_readings", "trees int, max_depth int, mean_accuracy double, is_best boolean")
 def tune_forest(spark: SparkSession, data_dir: str, trees=(10, 20, 50, 150, 200),
                 depths=(1, 4, 7), folds: int = 10) -> DataFrame:
     """Ten-fold cross-validation of forests over tree counts and depths.
@@ -245,11 +250,13 @@ def _svm_accuracy(spark: SparkSession, data_dir: str, kernel: str, c: float = 1.
     return models.split_accuracy(machines.classify(readings, FEATURES, fitted, mapped))
 
 
+@needs_rows("eeg_readings", ACCURACY)
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear soft-margin SVM (C = 1) on normalised readings."""
     return _svm_accuracy(spark, data_dir, "linear")
 
 
+@needs_rows("eeg_readings", ACCURACY)
 def rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian-kernel SVM (C = 1, gamma = 1/14) on normalised readings, by landmark features."""
     return _svm_accuracy(spark, data_dir, "rbf")
@@ -279,6 +286,8 @@ def search_penalties(train: DataFrame, kernels: Sequence[str], cs: Sequence[floa
     return found
 
 
+@needs_rows("eeg_readings", "kernel string, c double, mean_accuracy double, std_accuracy double, "
+            "mean_fit_seconds double, is_best boolean")
 def tune_svm(spark: SparkSession, data_dir: str, cs: Sequence[float] = (0.01, 0.1, 1.0),
              kernels: Sequence[str] = ("linear", "rbf"), folds: int = 10) -> DataFrame:
     """Ten-fold cross-validation of linear and Gaussian-kernel SVMs over C.
@@ -296,6 +305,7 @@ def tune_svm(spark: SparkSession, data_dir: str, cs: Sequence[float] = (0.01, 0.
         "mean_fit_seconds double, is_best boolean")
 
 
+@needs_rows("eeg_readings", "component int, variance_percent double, singular_value double")
 def pca_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Variance share and singular values of the first ``k`` principal components."""
     return models.pca_summary(read_table(spark, data_dir, "eeg_readings"), FEATURES, k)

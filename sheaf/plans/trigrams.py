@@ -105,8 +105,9 @@ def quarantine_trigram_rows(spark: SparkSession, data_dir: str,
     incomplete = F.col("year").isNull() | F.col("occurrences").isNull() | F.col("books").isNull()
     status = F.when(incomplete, F.lit("quarantined")).otherwise(F.lit("passed"))
     out = f"{output_dir or new_run_dir(spark, 'trigram_quarantine')}/rows"
-    counts.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("trigram", "year", "occurrences", "books", "status")
+    marked = counts.withColumn("status", status)
+    marked.write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.schema(marked.schema).parquet(out).select("trigram", "year", "occurrences", "books", "status")
 
 
 QUARANTINE_TRIGRAM_ROWS_SQL = """

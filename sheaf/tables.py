@@ -7,6 +7,9 @@ inference and lets Catalyst prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,3 +111,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def needs_rows(name: str, schema: str) -> Callable:
+    """Let a job whose model cannot be fitted without rows of a table return no rows then."""
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+            if read_table(spark, data_dir, name).isEmpty():
+                return spark.createDataFrame([], schema)
+            return job(spark, data_dir, *args, **options)
+        return run
+    return decorate
