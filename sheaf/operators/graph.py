@@ -234,6 +234,45 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     return ranks.select("node", "score"), top_frames
 
 
+def fairness_and_goodness(ratings: DataFrame, iterations: int = 10, src: str = "src",
+                          dst: str = "dst", weight: str = "weight", run_dir: str | None = None,
+                          edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """How well every node is rated and how fairly it rates others: ``node, goodness, fairness``.
+
+    Weights lie in [-1, 1], and every row is one rating.  All raters start with
+    fairness 1.  In each round a node's goodness is the mean of the ratings it
+    got, each times its rater's fairness; then a rater's fairness is 1 less half
+    the mean distance of the ratings it gave from the goodness of their targets.
+    Goodness is null for nodes nobody rated, fairness for those that rated nobody.
+
+    The ratings are cached once by rater and once by target, salted by degree,
+    so rounds only shuffle sums for each node.
+    """
+    run_dir = run_dir or new_run_dir(ratings.sparkSession, "fairness")
+    counted = _materialize(
+        ratings.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("w"))
+        .agg(F.count("*").alias("times")), run_dir, "ratings")
+    given, given_salts = _salted_edges(counted, "src", "dst", ["w", "times"], f"{run_dir}/given",
+                                       edges_per_task)
+    got, got_salts = _salted_edges(counted, "dst", "src", ["w", "times"], f"{run_dir}/got",
+                                   edges_per_task)
+    mean = lambda amount: F.sum(amount * F.col("times")) / F.sum("times")
+    fairness = counted.select(F.col("src").alias("node"), F.lit(1.0).alias("fairness")).distinct()
+    for i in range(iterations):
+        goodness = _materialize(
+            _join_state(fairness, "node", given, given_salts, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(mean(F.col("fairness") * F.col("w")).alias("goodness")), run_dir, f"goodness_{i}")
+        fairness = _materialize(
+            _join_state(goodness, "node", got, got_salts, "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg((1 - mean(F.abs(F.col("w") - F.col("goodness"))) / 2).alias("fairness")),
+            run_dir, f"fairness_{i}")
+    given.unpersist()
+    got.unpersist()
+    return goodness.join(fairness, "node", "full").select("node", "goodness", "fairness")
+
+
 def _source_bits(sources: DataFrame, run_dir: str, bits_per_word: int = 64) -> DataFrame:
     """Give every source a dense index and so a (word, bit) slot.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.functions.cleaning import (bare_form, fill_missing, fingerprint_key, keyword_flag, sound_key,
-                                      split_parts, threshold_flag)
+from sheaf.functions.cleaning import (bare_form, fill_missing, fingerprint_key, keyword_flag, parse_decimal,
+                                      sound_key, split_parts, threshold_flag)
 from sheaf.operators.graph import connected_components
+from sheaf.operators.quantiles import exact_quantiles
 from sheaf.session import new_run_dir
 from sheaf.tables import read_table
 
@@ -185,3 +186,39 @@ def misspelt_groups(listings: DataFrame) -> DataFrame:
 def misspelt_brand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of brands that differ by a missing space or a slip of one letter."""
     return misspelt_groups(read_table(spark, data_dir, "product_listings").select("brand"))
+
+
+QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}
+
+
+def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, priced listings and price quartiles of every category, at every level of the tree.
+
+    A listing counts for each category on its path.  Listings are counted for
+    each path and price first, so only different pairs are repeated for the
+    levels.  Prices that are not finite numbers count as missing.
+    """
+    price = parse_decimal(F.col("price"))
+    parts = split_parts(F.col("category_name"), "/")
+    paths = (read_table(spark, data_dir, "product_listings").where(F.col("category_name").isNotNull())
+             .groupBy("category_name", F.when(F.abs(price) < float("inf"), price).alias("price"))
+             .agg(F.count("*").alias("n")))
+    levels = paths.select("price", "n", parts.alias("parts"),
+                          F.explode(F.sequence(F.lit(1), F.size(parts))).alias("level")).select(
+        F.array_join(F.slice("parts", 1, F.col("level")), "/").alias("category"), "level", "price", "n")
+    counts = levels.groupBy("category", "level").agg(
+        F.sum("n").alias("listings"),
+        F.sum(F.when(F.col("price").isNull(), 0).otherwise(F.col("n"))).alias("priced"))
+    return counts.join(exact_quantiles(levels, "category", "price", "n", QUARTILES), "category", "left")
+
+
+CATEGORY_PRICES_SQL = f"""
+WITH p AS (SELECT string_split(category_name, '/') AS parts, {_PRICE_SQL} AS price
+           FROM product_listings WHERE category_name IS NOT NULL),
+l AS (SELECT parts, unnest(range(1, len(parts) + 1)) AS level,
+             CASE WHEN isfinite(price) THEN price END AS price FROM p)
+SELECT array_to_string(parts[1:level], '/') AS category, CAST(level AS INTEGER) AS level,
+       count(*) AS listings, count(price) AS priced, quantile_cont(price, 0.25) AS lower_quartile,
+       quantile_cont(price, 0.5) AS median_price, quantile_cont(price, 0.75) AS upper_quartile
+FROM l GROUP BY 1, 2
+"""

@@ -31,11 +31,14 @@ TREE_DEPTH = 10
 ACCURACY = "split string, rows long, accuracy double"
 
 
-def readings_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = read_table(spark, data_dir, "eeg_readings")
+def with_split(readings: DataFrame) -> DataFrame:
     return readings.withColumn("split", split_label(SPLIT_SEED, "reading_id", TEST_SHARE))
 
 
+def readings_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_split(read_table(spark, data_dir, "eeg_readings"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 70/30 split: test when md5('100:<id>')'s prefix / 2^32 < 0.3."""
     return readings_with_split(spark, data_dir).select("reading_id", "split")

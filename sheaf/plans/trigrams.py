@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,3 +147,39 @@ ranked AS (SELECT *, min(year) OVER (PARTITION BY trigram) AS first_year,
            FROM shares)
 SELECT trigram, first_year, year AS peak_year, share AS peak_share FROM ranked WHERE place = 1
 """
+
+
+def next_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest words after every word and every two words, by all years' trigrams.
+
+    Rows whose trigram isn't three words with a single space between them are
+    left out.  Ties go to the smallest word.  Counts are summed for each context
+    and word first, and each task keeps only its best ``k`` of a context before
+    they are shuffled, so a very frequent context stays small.
+    """
+    words = F.split("trigram", " ")
+    counts = (read_table(spark, data_dir, "trigram_counts").where("occurrences > 0")
+              .select(words.alias("w"), "occurrences")
+              .where((F.size("w") == 3) & ~F.array_contains("w", "")))
+    after = (counts.groupBy(F.col("w")[0].alias("first"), F.col("w")[1].alias("second"),
+                            F.col("w")[2].alias("next_word")).agg(F.sum("occurrences").alias("n"))
+             .select("next_word", "n", F.explode(F.array(
+                 F.concat_ws(" ", "first", "second"), F.col("second"))).alias("context"))
+             .groupBy("context", "next_word").agg(F.sum("n").alias("n")))
+    totals = after.groupBy("context").agg(F.sum("n").alias("total"))
+    order = Window.partitionBy("context").orderBy(F.col("n").desc(), F.col("next_word").asc())
+    best = after.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
+    return best.join(totals, "context").select(
+        "context", "pos", "next_word", (F.col("n") / F.col("total")).alias("probability"))
+
+
+NEXT_WORDS_SQL = """
+WITH w AS (SELECT string_split(trigram, ' ') AS w, occurrences AS n FROM trigram_counts
+           WHERE occurrences > 0),
+c AS (SELECT unnest([w[1] || ' ' || w[2], w[2]]) AS context, w[3] AS next_word, n FROM w
+      WHERE len(w) = 3 AND NOT list_contains(w, '')),
+s AS (SELECT context, next_word, sum(n) AS n FROM c GROUP BY ALL)
+SELECT context, CAST(row_number() OVER (PARTITION BY context ORDER BY n DESC, next_word) AS INTEGER)
+         AS pos, next_word, n::DOUBLE / (sum(n) OVER (PARTITION BY context))::DOUBLE AS probability
+FROM s QUALIFY pos <= 3
+"""

@@ -163,3 +163,30 @@ def trust_path_metrics_sampled(spark: SparkSession, data_dir: str,
 def trust_path_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diameter and mean path length from every node of the trust network, estimated by sketches."""
     return estimated_path_metrics(read_table(spark, data_dir, "trust_edges").select("src", "dst"))
+
+
+def rater_fairness(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """How well each member is rated and how fairly each rates others.
+
+    A row that is repeated in all columns is one rating; ratings without a
+    weight from -10 to 10 are left out.
+    """
+    ratings = read_table(spark, data_dir, "trust_edges").where("weight between -10 and 10").distinct()
+    return graph.fairness_and_goodness(
+        ratings.select("src", "dst", (F.col("weight") / 10).alias("weight")), iterations)
+
+
+_FAIRNESS_ROUND_SQL = """,
+g{i} AS MATERIALIZED (SELECT dst AS node, avg(fairness * w) AS goodness
+                      FROM r JOIN f{before} ON src = node GROUP BY dst),
+f{i} AS MATERIALIZED (SELECT src AS node, 1 - avg(abs(w - goodness)) / 2 AS fairness
+                      FROM r JOIN g{i} ON dst = node GROUP BY src)"""
+
+RATER_FAIRNESS_SQL = f"""
+WITH r AS MATERIALIZED (
+  SELECT src, dst, weight / 10.0::DOUBLE AS w
+  FROM (SELECT DISTINCT src, dst, weight, rated_at FROM trust_edges WHERE weight BETWEEN -10 AND 10)),
+f0 AS (SELECT DISTINCT src AS node, 1.0::DOUBLE AS fairness FROM r)
+{"".join(_FAIRNESS_ROUND_SQL.format(i=i, before=i - 1) for i in range(1, 11))}
+SELECT node, goodness, fairness FROM g10 FULL JOIN f10 USING (node)
+"""

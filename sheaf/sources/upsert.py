@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from sheaf.operators.relational import latest_by_key
 
 
-def _read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet."""
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as error:
@@ -48,7 +49,7 @@ def append_new_rows(batch: DataFrame, target: str, month_of: str | None = None)
         batch = batch.withColumn("month", F.coalesce(
             100 * F.year(month_of) + F.month(month_of), F.lit(0)))
     fresh = batch.dropDuplicates()
-    existing = _read_if_present(spark, target)
+    existing = read_if_present(spark, target)
     if existing is not None:
         if month_of:
             held = [r.month for r in batch.select("month").distinct().collect()]
@@ -73,7 +74,7 @@ class KeyedTable:
         self.order = order
 
     def _version(self) -> int | None:
-        log = _read_if_present(self.spark, f"{self.path}/_versions", "json")
+        log = read_if_present(self.spark, f"{self.path}/_versions", "json")
         if log is None:
             return None
         return log.agg(F.max("version")).first()[0]

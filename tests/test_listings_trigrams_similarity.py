@@ -19,9 +19,11 @@ CASES = [
     (listings.clean_listings, listings.CLEAN_LISTINGS_SQL),
     (listings.listing_facet_counts, listings.LISTING_FACET_COUNTS_SQL),
     (listings.brand_clusters, listings.BRAND_CLUSTERS_SQL),
+    (listings.category_prices, listings.CATEGORY_PRICES_SQL),
     (trigrams.trigram_ratio_per_row, trigrams.TRIGRAM_RATIO_PER_ROW_SQL),
     (trigrams.quarantine_trigram_rows, trigrams.QUARANTINE_TRIGRAM_ROWS_SQL),
     (trigrams.trigram_peak_years, trigrams.TRIGRAM_PEAK_YEARS_SQL),
+    (trigrams.next_words, trigrams.NEXT_WORDS_SQL),
     (similarity.flatten_similar_pages, similarity.FLATTEN_SIMILAR_PAGES_SQL),
     (similarity.discover_movies, similarity.DISCOVER_MOVIES_SQL),
     (similarity.similar_movie_edges, similarity.SIMILAR_MOVIE_EDGES_SQL),
