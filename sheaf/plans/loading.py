@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from sheaf.session import new_run_dir
 from sheaf.sources.catalog import append_into, list_tables, recreate_table, table_row_counts
-from sheaf.sources.delimited import read_delimited
+from sheaf.sources.delimited import has_broken_fields, read_delimited
 from sheaf.sources.upsert import KeyedTable, append_new_rows
 from sheaf.tables import read_table
 
@@ -27,7 +27,8 @@ def load_movie_tables(spark: SparkSession, movies_csv: str, cast_csv: str,
     """Drop, recreate and load the typed movie and credit tables from CSV.
 
     The headerless, quoted CSV files are read under the tables' declared
-    types (a malformed number fails the load) and appended unchanged.
+    types (a malformed number fails the load) and appended unchanged.  Only files
+    with line breaks inside fields are read by one task each.
     Running the job again drops and reloads into fresh folders (dropping a
     table leaves its files), so it gives the same tables.
     Returns ``table_name, row_count`` for the listed tables.
@@ -37,7 +38,7 @@ def load_movie_tables(spark: SparkSession, movies_csv: str, cast_csv: str,
     for name, schema, path in (("movies", MOVIE_TABLE, movies_csv),
                                ("movie_cast", CAST_TABLE, cast_csv)):
         qualified = recreate_table(spark, name, schema, f"{root}/{name}-{load_id}", database)
-        rows = read_delimited(spark, path, schema, sep=",", multiline=True)
+        rows = read_delimited(spark, path, schema, sep=",", multiline=has_broken_fields(spark, path))
         append_into(rows, qualified)
     listed = [r.tableName for r in list_tables(spark, database).collect()]
     names = [n for n in ("movies", "movie_cast") if n in listed]

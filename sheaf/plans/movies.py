@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators.graph import steps_through_groups
 from sheaf.operators.relational import cooccurring_pairs, top_k
-from sheaf.operators.trees import fit_category_tree
+from sheaf.operators.trees import fit_mean_split_trees
 from sheaf.session import new_run_dir
 from sheaf.sources.catalog import define_view
 from sheaf.tables import read_table
@@ -339,5 +339,6 @@ def good_rating_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) ->
     """
     movies = read_table(spark, data_dir, "movies").withColumn("genre", F.get("genres", F.lit(0)))
     known = movies.dropna(subset=["is_good_rating", "score", "year", "budget", "genre"])
-    return fit_category_tree(known, ["score", "year", "votes", "wins_noms", "budget"], "genre",
-                             "is_good_rating", max_depth)
+    nodes = fit_mean_split_trees(known, ["score", "year", "votes", "wins_noms", "budget"],
+                                 "is_good_rating", max_depth, category="genre")
+    return nodes.select("node", "depth", "feature", "threshold", "category", "rows", "prediction")

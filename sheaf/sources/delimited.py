@@ -24,13 +24,24 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     ``mode="FAILFAST"`` fails the job on a malformed field (edge lists);
     ``mode="PERMISSIVE"`` turns an unparsable field into null (tolerant
     corpus reads).  ``path`` may be a folder or a glob on any Hadoop URI.
+    An empty field is null, a quoted empty one is empty text.
     """
     return (spark.read.schema(schema)
             .options(sep=sep, header=str(header).lower(), mode=mode, quote='"', escape='"',
-                     multiLine=str(multiline).lower(), **_KEEP_SPACES)
+                     multiLine=str(multiline).lower(), nullValue="\0", **_KEEP_SPACES)
             .csv(path))
 
 
+def has_broken_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the files at ``path`` holds a line break.
+
+    The first line of such a record leaves a quote open, so it has an odd number
+    of them.  Files without any can be split at lines and read by many tasks.
+    """
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_edges(spark: SparkSession, path: str, schema: T.StructType,
                sep: str = "\t") -> DataFrame:
     """A headerless edge list; a malformed number fails the job."""

@@ -15,7 +15,7 @@ from sheaf.functions.cleaning import sound_key
 from sheaf.operators import graph
 from sheaf.operators.profile import profile_columns
 from sheaf.operators.text import best_matches
-from sheaf.operators.trees import fit_category_tree
+from sheaf.operators.trees import fit_mean_split_trees
 from sheaf.plans import charts, listings, movies, ratings, readings, search, similarity
 from sheaf.sources.delimited import read_inferred, write_delimited
 from sheaf.sources.upsert import append_new_rows
@@ -148,8 +148,18 @@ def test_category_tree_matches_plain_recursion(spark):
                                "y int, n0 int, n1 int, kind string")
     expected = {}
     _grow(rows, 1, 0, 5, expected)
-    nodes = fit_category_tree(df, ["n0", "n1"], "kind", "y", max_depth=5).collect()
-    assert {r.node: tuple(r)[1:] for r in nodes} == expected
+    nodes = fit_mean_split_trees(df, ["n0", "n1"], "y", max_depth=5, category="kind").collect()
+    assert {r.node: (r.depth, r.feature, r.threshold, r.category, r.rows, r.prediction)
+            for r in nodes} == expected
+
+
+def test_split_among_very_many_values(spark):
+    df = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, 'often', if(id % 50 = 1, null, concat('rare ', id))) as kind",
+        "cast(id % 3 = 0 as int) as y")
+    nodes = {r.node: r for r in fit_mean_split_trees(df, [], "y", 3, category="kind").collect()}
+    assert (nodes[1].feature, nodes[1].category) == ("kind", "often")
+    assert {k: (r.rows, r.prediction) for k, r in nodes.items() if k > 1} == {2: (2000, 1), 3: (4000, 0)}
 
 
 def test_good_rating_tree_sizes_add_up(spark, sf001):
