@@ -10,7 +10,8 @@ of the words, and triples during that of the pairs.
 A phrase that reaches the threshold in the whole corpus reaches its share of it
 in some shard.  That is when it counts as frequent, so no sums over several
 scans are needed on the way.  Frequent phrases are sent to the scans as a filter
-of fixed size.  A shard met again counts only phrases that its earlier scans
+of fixed size.  Counts travel as blocks of sorted keys, one for each range of
+keys, which takes little more than the keys themselves.  A shard met again counts only phrases that its earlier scans
 passed over, so every count is exact, however many phrases the filter lets
 through by mistake.
 """
@@ -31,6 +32,8 @@ from sheaf.llm.words import document_word_hashes, mix
 from sheaf.tables import read_table
 
 WORDS_AT_ONCE, TEXT_AT_ONCE = 1 << 18, 1 << 22
+#: About so many keys are summed at a time.
+RANGE_KEYS = 1 << 19
 #: Neighbouring rows share a place, so that a phrase's words are read once, not wherever it occurs.
 PLACE_BITS = 11
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
@@ -98,24 +101,53 @@ def _by_place(batches: Iterator[pa.RecordBatch]
                 yield int(places[at]), lists.flatten().to_numpy().view(np.uint64), langs, part
 
 
-def _scan(longest: int, found, before, count_words: bool):
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+
+
+def _scan(longest: int, found, before, count_words: bool, range_bits: int):
     """Count phrases whose inner phrases are in ``found``, but not those already so in ``before``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, words, langs, _ in _by_place(batches):
             counted = np.full(len(words), count_words)
             for length, (keys, whole) in enumerate(_phrase_keys(words, langs, longest), 1):
                 wanted = np.sort(keys[whole & counted])
-                starts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1])[:len(wanted)])
-                n = np.diff(np.append(starts, len(wanted)))
+                starts = _runs(wanted)
+                n = np.diff(np.append(starts, len(wanted))).astype(np.int32)
+                different = wanted[starts]
+                ranges = (different >> np.uint64(63 - range_bits) >> np.uint64(1)).astype(np.int64)
+                edges = _runs(ranges)
+                blocks = list(zip(edges.tolist(), [*edges[1:].tolist(), len(ranges)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(wanted[starts].view(np.int64)), pa.array(np.full(len(n), length, np.int32)),
-                     pa.array(n), pa.array(np.full(len(n), place))], names=["key", "length", "n", "place"])
+                    [pa.array(np.full(len(edges), length, np.int32)), pa.array(ranges[edges]),
+                     pa.array(np.full(len(edges), place)),
+                     pa.array([different[at:stop].tobytes() for at, stop in blocks], pa.binary()),
+                     pa.array([n[at:stop].tobytes() for at, stop in blocks], pa.binary())],
+                    names=["length", "range", "place", "keys", "n"])
                 now, earlier = (np.zeros(len(keys), dtype=bool) if often is None
                                 else passes(often.value, keys) for often in (found, before))
                 counted = now[:-1] & now[1:] & ~(earlier[:-1] & earlier[1:])
     return run
 
 
+def _sum_blocks(share: int):
+    """Total counts in one range of keys, with a place for phrases that reach ``share``."""
+    def run(group: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(blocks.column("keys").to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(blocks.column("n").to_pylist()), np.int32)
+        sizes = pc.binary_length(blocks.column("keys")).to_numpy() // 8
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = _runs(keys)
+        sums = np.add.reduceat(n[order], starts, dtype=np.int64)
+        places = np.repeat(blocks.column("place").to_numpy(), sizes)[order[starts]]
+        return pa.table({"key": keys[starts].view(np.int64),
+                         "length": np.full(len(starts), group[0].as_py(), np.int32),
+                         "n": sums, "place": np.where(sums >= share, places, -1)})
+    return run
+
+
 def _among(found):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +161,13 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
     """Phrases of up to ``longest`` words that occur at least ``least`` times.
 
     ``texts`` has ``shard`` (0 to ``shards`` - 1), ``place`` (a number for neighbouring rows),
-    ``lang`` and ``words`` (hashes, a break after each text).  Returns ``key``, ``length``, ``n``
+    ``lang``, ``n`` (words) and ``words`` (hashes, a break after each text).  Returns ``key``, ``length``, ``n``
     and ``place``, one of those where the phrase occurs.
     """
     spark = texts.sparkSession
     share = -(-least // shards)
+    words = texts.agg(F.sum("n")).first()[0] or 0
+    range_bits = (words // shards // RANGE_KEYS).bit_length()
     sums = (F.sum("n").alias("n"), F.max("place").alias("place"))
     found, filters, parts = None, [], []
     for step in range(longest * shards):
@@ -144,8 +178,10 @@ def count_phrases(texts: DataFrame, longest: int = 3, least: int = 10,
         part = stored(
             texts.where(F.col("shard") == step % shards)
             .select("place", F.xxhash64("lang").alias("lang_hash"), "words")
-            .mapInArrow(_scan(longest, found, before, step < shards), "key long, length int, n long, place long")
-            .groupBy("key", "length").agg(*sums), "phrase-counts")
+            .mapInArrow(_scan(longest, found, before, step < shards, range_bits),
+                        "length int, range long, place long, keys binary, n binary")
+            .groupBy("length", "range")
+            .applyInArrow(_sum_blocks(share), "key long, length int, n long, place long"), "phrase-counts")
         parts.append(part)
         often = hash_filter(part.where(F.col("n") >= share))
         found = spark.sparkContext.broadcast(often if found is None else often | found.value)
