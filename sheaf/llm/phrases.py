@@ -32,6 +32,8 @@ from sheaf.llm.words import document_word_hashes, mix
 from sheaf.tables import read_table
 
 WORDS_AT_ONCE, TEXT_AT_ONCE = 1 << 18, 1 << 22
+#: Room for a million different words, where Parquet's usual dictionary ends at 131,072.
+WORD_DICTIONARY = {"parquet.dictionary.page.size": str(1 << 23)}
 #: About so many keys are summed at a time.
 RANGE_KEYS = 1 << 19
 #: Neighbouring rows share a place, so that a phrase's words are read once, not wherever it occurs.
@@ -281,7 +283,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
                        F.col(text_col).alias("text"))
     texts = stored(rows.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
                    .mapInArrow(_encode, "shard int, place long, lang string, n long, words array<long>"),
-                   "encoded-texts", "shard")
+                   "encoded-texts", "shard", **WORD_DICTIONARY)
     frequent = stored(count_phrases(texts, longest, least, shards), "frequent-phrases")
     wanted = spark.sparkContext.broadcast(hash_filter(frequent.mapInArrow(_places, "key long"), log_bits=28))
     phrases = (texts.select("place", "lang", F.xxhash64("lang").alias("lang_hash"), "words")
