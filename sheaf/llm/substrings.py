@@ -1,11 +1,10 @@
 """Removal of word sequences that an earlier document already holds.
 
-Windows are compared level by level.  At the first length (half the wanted
-one) only the smallest window hash inside each full window is compared: equal
-full windows share it, so nothing is missed and a few per cent of all windows
-cross the network.  Only windows repeated at that length are extended to twice
-the length and compared again.  When no candidate survives a level, the later
-ones are empty.
+Windows are compared level by level, from a short length on.  At each length only
+the smallest window hash inside each full window is compared: equal full windows
+share it, so nothing is missed and a few per cent of all windows cross the
+network.  Only windows repeated at that length are extended to twice the length
+and compared again, until the full length is reached or no candidate survives.
 
 Neighbouring full windows that share their smallest half window form a run.
 Runs with equal words are judged once, for the smallest document that holds
@@ -28,32 +27,47 @@ from sheaf.llm.words import document_word_hashes, mix, sliding_min, window_hashe
 from sheaf.tables import read_table
 
 LAST_ID = 2 ** 63 - 1
+#: Shorter sequences repeat in unrelated texts too often to rule anything out.
+SHORTEST = 12
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _levels(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the half windows, and the smallest one inside every full window."""
-    half = (length + 1) // 2
-    halves = window_hashes(words, half)
-    return halves, sliding_min(halves, length - half + 1)
+def level_lengths(length: int) -> list[int]:
+    """Window lengths below ``length``, each half of the next one (rounded up)."""
+    lengths = [(length + 1) // 2]
+    while lengths[0] >= 2 * SHORTEST:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def _smallest(words: np.ndarray, short: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``short`` windows, and the smallest one inside every full window."""
+    hashes = window_hashes(words, short)
+    return hashes, sliding_min(hashes, length - short + 1)
 
 
-def _half_windows(length: int):
+def _short_windows(length: int, shorts: list[int]):
+    """For every full window, its smallest hash at each level; equal rows of a text once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             keys, counts = [], np.zeros(len(ids), dtype=np.int64)
             for row, words in enumerate(document_word_hashes(batch.column("text"))):
                 if len(words) >= length:
-                    keys.append(np.unique(_levels(words, length)[1]))
-                    counts[row] = len(keys[-1])
+                    lows = np.stack([_smallest(words, short, length)[1] for short in shorts])
+                    lows = lows[:, np.append(True, (lows[:, 1:] != lows[:, :-1]).any(axis=0))]
+                    joint = lows[0]
+                    for level in lows[1:]:
+                        joint = mix(joint * np.uint64(3) + level)
+                    keys.append(lows[:, np.unique(joint, return_index=True)[1]])
+                    counts[row] = keys[-1].shape[1]
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(keys)), pa.array(np.repeat(ids, counts))],
-                    names=["key", "id"])
+                    [*map(_signed, np.concatenate(keys, axis=1)), pa.array(np.repeat(ids, counts))],
+                    names=[*(f"key_{short}" for short in shorts), "id"])
     return run
 
 
@@ -70,7 +84,7 @@ def _runs(length: int):
             for row, words in enumerate(document_word_hashes(batch.column("text"))):
                 if len(words) < length:
                     continue
-                halves, lows = _levels(words, length)
+                halves, lows = _smallest(words, half, length)
                 keys = wanted[row].values.to_numpy().view(np.uint64)
                 first = np.flatnonzero(np.concatenate([[True], lows[1:] != lows[:-1]]))
                 size = np.diff(np.append(first, len(lows)))
@@ -107,12 +121,19 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     of neighbouring windows: ``id``, ``text_key`` (hash of the text, which
     tells rows with one id apart), ``start`` (word) and ``count`` (windows).
     """
-    halves = stored(docs.mapInArrow(_half_windows(length), "key long, id long"), "half-windows")
-    # Summaries are written before they are joined, so that Spark can split a very common key.
-    repeated = stored(
-        halves.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high").select("key"), "repeated-halves")
-    candidates = halves.join(repeated, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    shorts = level_lengths(length)
+    levels = [f"key_{short}" for short in shorts]
+    alive = stored(docs.mapInArrow(_short_windows(length, shorts), ", ".join(f"{c} long" for c in [*levels, "id"])),
+                   "short-windows")
+    for level in levels:
+        # Summaries are written before they are joined, so that Spark can split a very common key.
+        repeated = stored(
+            alive.groupBy(level).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+            .where("low < high").select(level), "repeated-windows")
+        alive = stored(alive.join(repeated, level).select(*levels, "id"), "surviving-windows")
+        if alive.isEmpty():
+            break
+    candidates = alive.groupBy("id").agg(F.collect_set(levels[-1]).alias("keys"))
     runs = stored(
         docs.withColumn("text_key", F.xxhash64("text")).join(candidates, "id")
         .select("id", "text_key", "text", "keys")
