@@ -17,6 +17,9 @@ from sheaf.llm.simhash import near_duplicate_groups
 from sheaf.llm.staging import stored
 from sheaf.tables import read_table
 
+#: A document that keeps less of its characters was a copy; what is left of it are scraps.
+LEAST_LEFT = 0.2
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the compression classifier finds good."""
@@ -25,8 +28,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line in the first document that holds it; documents left without text go."""
-    kept = remove_repeated_lines(docs).where("n_dropped < n_lines")
+    """Keep each line in the first document that holds it.
+
+    Documents that lose more than four fifths of their text to earlier ones go.
+    Those without repeated lines stay as they are, null texts too.
+    """
+    kept = remove_repeated_lines(docs.withColumn("chars_before", F.length("text"))).where(
+        (F.col("n_dropped") == 0) | (F.length("text") >= LEAST_LEFT * F.col("chars_before")))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
