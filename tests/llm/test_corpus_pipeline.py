@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, drop_repeated_lines
 
 
 def test_one_row_of_each_group_of_near_copies_stays(spark):
@@ -16,3 +16,15 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
     assert found == [("3", "other words under an id that repeats"), ("3", river),
                      ("None", night), ("None", bread)]
+
+
+def test_scraps_of_copies_go_and_other_documents_stay(spark):
+    shared = [f"line {i} of a passage that several documents hold" for i in range(6)]
+    own = [f"sentence {i} that stands in one document only" for i in range(6)]
+    rows = [(1, "\n".join(shared), 0), (2, "\n".join([*shared, "new end"]), 0), (3, "\n".join(shared), 0),
+            (4, "\n".join([*own, shared[0]]), 0), (5, "short", 0), (6, None, None), (7, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = drop_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.text for r in kept.collect()} == {
+        1: "\n".join(shared), 4: "\n".join(own), 5: "short", 6: None, 7: ""}
