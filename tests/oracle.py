@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 
-TABLES = ("movies", "movie_cast", "trust_edges", "similar_pages", "trigram_counts",
-          "eeg_readings", "product_listings", "crime_counts", "area_population",
-          "county_rates", "packed_links")
-
 
 def duckdb_rows(data_dir: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
