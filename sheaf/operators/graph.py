@@ -130,25 +130,29 @@ def _salted_edges(edges: DataFrame, a: str, b: str, weight_cols: list, run_dir:
     other source has salt 0.  Per-node state joins the edges after being
     repeated once for each salt of its node.
 
-    Returns ``(edges, salts)``.  The edges keep their partitioning, so
-    iterations never reshuffle them; ``salts`` lists only sources that are split.
+    Returns ``(edges, salts)``.  The edges keep their partitioning and order, so
+    iterations neither reshuffle nor sort them; ``salts`` lists only sources that
+    are split, so few that joins broadcast it.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     degrees = edges.groupBy(a).agg(F.count(F.lit(1)).alias("_deg"))
     salts = _materialize(degrees.where(F.col("_deg") > edges_per_task).select(
         a, F.ceil(F.col("_deg") / F.lit(edges_per_task)).cast("int").alias("salts")),
         run_dir, "salts")
-    salted = (edges.join(salts, a, "left")
+    salted = (edges.join(F.broadcast(salts), a, "left")
               .withColumn("salt", F.pmod(F.xxhash64(F.col(b)),
                                          F.coalesce(F.col("salts"), F.lit(1))).cast("int"))
               .select(a, b, "salt", *weight_cols)
-              .repartition(a, "salt").persist(StorageLevel.MEMORY_AND_DISK))
+              .repartition(parts, a, "salt").sortWithinPartitions(a, "salt")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    salted.count()  # Only joins planned after this know the partitioning and order.
     return salted, salts
 
 
 def _join_state(state: DataFrame, key: str, edges: DataFrame, salts: DataFrame,
                 a: str) -> DataFrame:
     """Join per-node state to the cached edges, repeating split nodes for each salt."""
-    with_salts = (state.withColumnRenamed(key, a).join(salts, a, "left")
+    with_salts = (state.withColumnRenamed(key, a).join(F.broadcast(salts), a, "left")
                   .withColumn("salt", F.explode(F.sequence(
                       F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
                   .drop("salts"))

@@ -171,7 +171,9 @@ def rater_fairness(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     A row that is repeated in all columns is one rating; ratings without a
     weight from -10 to 10 are left out.
     """
-    ratings = read_table(spark, data_dir, "trust_edges").where("weight between -10 and 10").distinct()
+    # Dealt by pair, rows need no second shuffle when equal ratings are counted.
+    ratings = (read_table(spark, data_dir, "trust_edges").where("weight between -10 and 10")
+               .repartition("src", "dst").distinct())
     return graph.fairness_and_goodness(
         ratings.select("src", "dst", (F.col("weight") / 10).alias("weight")), iterations)
 

@@ -178,6 +178,23 @@ def _brute_paths(pairs):
     return dists
 
 
+def test_rounds_neither_sort_nor_move_cached_edges(spark, tmp_path):
+    edges = spark.range(200).selectExpr("id % 20 AS a", "id AS b")
+    cached, salts = graph._salted_edges(edges, "a", "b", [], str(tmp_path), 1000)
+    state = spark.range(20).selectExpr("id AS node", "1.0D AS score")
+    joined = graph._join_state(state, "node", cached, salts, "a")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above = plan[plan.index("SortMergeJoin"):plan.index("InMemoryRelation")]
+    assert "Sort [" not in above and "Exchange" not in above, above
+    assert joined.count() == 200
+    cached.unpersist()
+
+
 def test_path_search_of_self_loops_and_both_ways(spark):
     loops = spark.createDataFrame([(1, 1), (2, 2)], "src long, dst long")
     nodes = graph.nodes_of(loops).withColumnRenamed("node", "source")
