@@ -175,8 +175,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
 
     The state is written to the shared folder every ``materialize_every``
     rounds, at snapshot rounds and at the end, which bounds the plan's depth.
-    Redistribution needs each round's dangling mass as a number first, so
-    then every round is written.
+    Redistribution needs each round's dangling mass as a number, so then every
+    round is written.
 
     Edges are cached partitioned by source and salted by out-degree, so the
     rank of a source with a huge out-degree is joined in several tasks.
@@ -195,33 +195,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     out = counted.groupBy("src").agg(F.sum("times").alias("out"))
     nodes = _materialize(ids.join(out, F.col("node") == F.col("src"), "left").select("node", "out"),
                          run_dir, "nodes")
-    links, salts = _salted_edges(counted, "src", "dst", ["times"], run_dir, edges_per_task)
     n = nodes.count()
     if n == 0:
-        links.unpersist()
         empty = nodes.select("node", F.lit(None).cast("double").alias("score"))
         return empty, empty.select(F.lit(0).alias("iterations"), F.lit(0).alias("place"), "node",
                                    "score") if snapshots else None
-    # A node's score is divided by its out-degree here, once, and not on each of its edges.
-    ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
-    zero_rows = nodes.select(F.col("node").alias("dst"), "out", F.lit(0.0).alias("c"))
+    # Each link carries its share of the source's rank.  A link to itself without
+    # a share keeps every node in the sums, and nodes without out-edges give to null.
+    shares = counted.join(out, "src").select("src", "dst", (F.col("times") / F.col("out")).alias("share"))
+    shares = shares.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                             F.lit(0.0).alias("share")))
+    if redistribute:
+        shares = shares.unionByName(nodes.where("out is null").select(
+            F.col("node").alias("src"), F.lit(None).alias("dst"), F.lit(1.0).alias("share")))
+    links, salts = _salted_edges(shares, "src", "dst", ["share"], run_dir, edges_per_task)
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     tops = []
     for i in range(1, iterations + 1):
         teleport = (1.0 - damping) / n
+        summed = _join_state(ranks, "node", links, salts, "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("score") * F.col("share")).alias("s"))
         if redistribute:
-            lost = ranks.where(F.col("out").isNull()).select(F.sum("score")).first()[0] or 0.0
-            teleport += damping * lost / n
-        given = ranks.where(F.col("out").isNotNull()).select(
-            "node", (F.col("score") / F.col("out")).alias("share"))
-        contrib = _join_state(given, "node", links, salts, "src").select(
-            "dst", F.lit(None).cast("long").alias("out"),
-            (F.col("share") * F.col("times")).alias("c"))
-        summed = contrib.unionByName(zero_rows).groupBy("dst").agg(
-            F.sum("c").alias("s"), F.max("out").alias("out"))
-        step = summed.select(F.col("dst").alias("node"), "out",
-                             (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("score"))
-        if (redistribute or i % materialize_every == 0 or i in snapshots
-                or i == iterations):
+            summed = _materialize(summed, run_dir, f"sums_{i}")
+            lost = summed.where("node is null").first()
+            teleport += damping * (lost["s"] if lost else 0.0) / n
+            summed = summed.where("node is not null")
+        step = summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("score"))
+        if not redistribute and (i % materialize_every == 0 or i in snapshots or i == iterations):
             ranks = _materialize(step, run_dir, f"ranks_{i}")
         else:
             ranks = step
