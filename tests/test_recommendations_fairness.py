@@ -9,7 +9,7 @@ import shutil
 import pytest
 
 from sheaf.operators.graph import fairness_and_goodness
-from sheaf.operators.likeness import most_alike
+from sheaf.operators.likeness import BLOCK_TERMS, LEAST_BLOCKS, block_count, most_alike
 from sheaf.operators.quantiles import exact_quantiles
 from sheaf.plans import readings, search, trust
 from sheaf.streaming import jobs
@@ -27,6 +27,13 @@ def test_jobs_match_sql(spark, data_root, job, sql, folder):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+def test_blocks_of_texts_grow_with_their_terms(spark):
+    short = spark.range(70_000).selectExpr("array(id) AS terms")
+    assert block_count(short) == LEAST_BLOCKS
+    long = spark.range(18).selectExpr(f"array_repeat(id, {BLOCK_TERMS // 2}) AS terms")
+    assert block_count(long) == 9
+
+
 def test_texts_most_alike(spark):
     docs = spark.createDataFrame(
         [(1, "red fox"), (2, "Red dog"), (3, "blue sky"), (4, None), (5, "")], "id long, text string")
