@@ -314,15 +314,15 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     """Number of (source, node) pairs at each shortest distance.
 
     Multi-source BFS with bitsets (Then et al., "The More the Merrier:
-    Efficient Multi-Source Graph Traversal", VLDB 2014): each node keeps, per
-    64-bit word, the set of sources that have reached it.  A level ORs the
-    frontier words of every edge's tail into its head (``bit_or`` per node and
-    word), keeps the bits not reached before, and counts them with
-    ``bit_count``.  Edges are cached by source and salted, so a source with a
-    very large out-degree is spread over several tasks.  ``words_at_once`` words
-    of 64 sources are searched together, which bounds the state to so many words
-    for each node; then come the next.  Each level's new bits and the reached
-    set are written as tables in the shared folder.
+    Efficient Multi-Source Graph Traversal", VLDB 2014): each node keeps the set
+    of sources that have reached it as rows of up to ``ROW_WORDS`` 64-bit words.
+    A level ORs the newest bits of every edge's tail into its head (``bit_or``),
+    keeps the bits not reached before, and counts them with ``bit_count``.
+    Edges are cached by source and salted, so a source with a very large
+    out-degree is spread over several tasks.  Each level's sets are written as one
+    table in the shared folder.  ``words_at_once`` words of 64 sources are searched
+    together, which bounds the state to so many words for each node; then come
+    the next.
 
     ``sources`` has one column ``source``.  Repeated edges and self-loops do
     not change distances.  Edges lead both ways unless ``directed``.  Returns
@@ -340,16 +340,19 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     adj, salts = _salted_edges(pairs, "a", "b", [], run_dir, edges_per_task)
     start = _materialize(_source_bits(sources, run_dir), run_dir, "sources")
     words = start.agg(F.max("word")).first()[0]
-    keys = ["dist"] if groups is None else ["group_id", "dist"]
     found = None
     for first in range(0, 0 if words is None else words + 1, words_at_once):
-        batch = start.where(F.col("word").between(first, first + words_at_once - 1))
-        levels = _search_batch(batch, adj, salts, f"{run_dir}/from_{first}")
-        if groups is not None:
-            levels = levels.join(groups, "node")
-        counts = levels.groupBy(*keys).agg(F.sum(F.bit_count("bits")).cast("bigint").alias("pairs"))
+        last = min(first + words_at_once - 1, words)
+        width = min(ROW_WORDS, last - first + 1)
+        batch = start.where(F.col("word").between(first, last)).groupBy(
+            "node", F.floor((F.col("word") - first) / width).cast("int").alias("part")).agg(*[
+                F.coalesce(F.bit_or(F.when(F.pmod(F.col("word") - first, F.lit(width)) == i,
+                                           F.col("bits"))), F.lit(0).cast("long")).alias(f"new{i}")
+                for i in range(width)])
+        counts = _search_batch(batch, width, adj, salts, f"{run_dir}/from_{first}", groups)
         found = counts if found is None else found.unionByName(counts)
     adj.unpersist()
+    keys = ["dist"] if groups is None else ["group_id", "dist"]
     if found is None:
         group = [] if groups is None else [groups.schema["group_id"]]
         return spark.createDataFrame([], T.StructType(
@@ -357,27 +360,40 @@ def bfs_distance_counts(edges: DataFrame, sources: DataFrame, src: str = "src",
     return found.groupBy(*keys).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
 
 
-def _search_batch(start: DataFrame, adj: DataFrame, salts: DataFrame, run_dir: str) -> DataFrame:
-    """The sources of one batch that first reach each node at each distance, as bits."""
-    spark, reached, frontier, level = start.sparkSession, start, start, 0
+# 64-bit words of a reached set in one row.
+ROW_WORDS = 16
+
+
+def _search_batch(start: DataFrame, width: int, adj: DataFrame, salts: DataFrame, run_dir: str,
+                  groups: DataFrame | None) -> DataFrame:
+    """Pairs that one batch of sources first reaches at each distance: ``dist, pairs``."""
+    none, new = F.lit(0).cast("long"), [f"new{i}" for i in range(width)]
+    fresh = " or ".join(f"{c} <> 0" for c in new)
+    fields = [F.col(c).alias(f"old{i}") for i, c in enumerate(new)]
+    state, level = _materialize(start.select("node", "part", *fields, *new), run_dir, "reached_0"), 0
     while True:
         level += 1
-        reach = (_join_state(frontier, "node", adj, salts, "a")
-                 .groupBy(F.col("b").alias("node"), "word")
-                 .agg(F.bit_or("bits").alias("bits")))
-        seen = reached.select("node", "word", F.col("bits").alias("seen"))
-        fresh = (reach.join(seen, ["node", "word"], "left")
-                 .select("node", "word",
-                         F.col("bits").bitwiseAND(F.bitwise_not(
-                             F.coalesce(F.col("seen"), F.lit(0).cast("bigint")))).alias("bits"))
-                 .where(F.col("bits") != 0))
-        frontier = _materialize(fresh, run_dir, f"levels/dist={level}")
-        if frontier.isEmpty():
+        heads = (_join_state(state.where(fresh).select("node", "part", *new), "node", adj, salts, "a")
+                 .groupBy(F.col("b").alias("node"), "part")
+                 .agg(*[F.bit_or(c).alias(f"come{i}") for i, c in enumerate(new)]))
+        old = [F.coalesce(f"old{i}", none) for i in range(width)]
+        come = [F.coalesce(f"come{i}", none) for i in range(width)]
+        after = state.drop(*new).join(heads, ["node", "part"], "full").select(
+            "node", "part", *[o.bitwiseOR(c).alias(f"old{i}") for i, (o, c) in enumerate(zip(old, come))],
+            *[c.bitwiseAND(F.bitwise_not(o)).alias(f"new{i}") for i, (o, c) in enumerate(zip(old, come))])
+        state = _materialize(after, run_dir, f"reached_{level}")
+        reached = state.where(fresh).select("node", sum(map(F.bit_count, new), F.lit(0)).cast("long")
+                                            .alias("pairs"))
+        if groups is not None:
+            reached = reached.groupBy("node").agg(F.sum("pairs").alias("pairs")).join(
+                groups, "node").groupBy("group_id")
+        else:
+            reached = reached.groupBy()
+        counts = _materialize(reached.agg(F.sum("pairs").alias("pairs")).where("pairs > 0"), run_dir,
+                              f"levels/dist={level}")
+        if counts.isEmpty():
             break
-        merged = (reached.unionByName(frontier).groupBy("node", "word")
-                  .agg(F.bit_or("bits").alias("bits")))
-        reached = _materialize(merged, run_dir, f"reached_{level}")
-    return spark.read.parquet(f"{run_dir}/levels").withColumn("dist", F.col("dist").cast("int"))
+    return adj.sparkSession.read.parquet(f"{run_dir}/levels").withColumn("dist", F.col("dist").cast("int"))
 
 
 def path_metrics_from_counts(counts: DataFrame) -> DataFrame:
