@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from sheaf.llm.vectors import build_index, quantised, search_index
+from sheaf.llm.vectors import _index_block, best_of_block, build_index, quantised, search_index
 
 
 def test_matches_brute_force(spark):
@@ -35,3 +36,26 @@ def test_few_and_no_vectors(spark):
     got = search_index(build_index(vectors), vectors.where("id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 11)]
     assert search_index(build_index(vectors.limit(0)), vectors.limit(0)).collect() == []
+
+
+def test_few_candidates_are_left_after_earlier_blocks():
+    random = np.random.Generator(np.random.PCG64(5))
+    vectors = np.floor(random.standard_normal((4000, 64)) * 128).astype(np.int64)
+    vectors[1000:3000] = vectors[7]  # made-up copies of one vector
+    block = _index_block(pa.table({"id": np.arange(4000), "block": np.zeros(4000, np.int64),
+                                   "vector": pa.array(list(vectors))})).to_pylist()[0]
+    assert len(block["segments"]) <= 3
+    asked = np.array([7, 8, 9])
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(3), asked] = -2 ** 60
+    order = np.lexsort((np.broadcast_to(np.arange(4000), scores.shape), -scores))[:, :10]
+    tops = np.full((3, 10), -np.inf)
+    got = sorted(zip(*map(np.ndarray.tolist, best_of_block(block, asked, vectors[asked], 10, tops))),
+                 key=lambda row: (row[0], -row[2], row[1]))
+    for place, query in enumerate(asked.tolist()):
+        best = [(i, score) for q, i, score in got if q == query][:10]
+        assert best == [(i, scores[place, i]) for i in order[place].tolist()]
+        assert tops[place].tolist() == [score for _, score in best]
+    # Copies with larger ids than the best ten are not scored, nor is anything below earlier scores.
+    assert len(got) < 100
+    assert len(best_of_block(block, asked, vectors[asked], 10, 2 * tops)[0]) == 0
