@@ -106,14 +106,24 @@ def average_degree(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
         F.try_divide(edge_count.cast("double"), node_count.cast("double")).alias("average_degree"))
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def _materialize(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 
     This cuts the lineage of an iteration, and the written table survives the
-    loss of any executor, unlike a cached or locally checkpointed copy.
+    loss of any executor, unlike a cached or locally checkpointed copy.  Nothing
+    needs the shuffled rows any more, so they leave the executors' disks at once.
+    Iterations write to two names in turn, which keeps two rounds at most.
     """
-    path = f"{run_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path, conf = f"{run_dir}/{name}", df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.parquet(path)
 
 
@@ -381,7 +391,7 @@ def _search_batch(start: DataFrame, width: int, adj: DataFrame, salts: DataFrame
         after = state.drop(*new).join(heads, ["node", "part"], "full").select(
             "node", "part", *[o.bitwiseOR(c).alias(f"old{i}") for i, (o, c) in enumerate(zip(old, come))],
             *[c.bitwiseAND(F.bitwise_not(o)).alias(f"new{i}") for i, (o, c) in enumerate(zip(old, come))])
-        state = _materialize(after, run_dir, f"reached_{level}")
+        state = _materialize(after, run_dir, f"reached_{level % 2}")
         reached = state.where(fresh).select("node", sum(map(F.bit_count, new), F.lit(0)).cast("long")
                                             .alias("pairs"))
         if groups is not None:

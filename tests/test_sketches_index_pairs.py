@@ -9,7 +9,7 @@ from collections import Counter, deque
 import pytest
 from pyspark.sql import functions as F
 
-from sheaf.operators import search_index, text
+from sheaf.operators import search_index, sketches, text
 from sheaf.operators.relational import cooccurring_pairs
 from sheaf.operators.sketches import estimated_path_metrics
 from sheaf.plans import listings, search
@@ -55,6 +55,14 @@ def test_small_networks(spark):
         0, 0.0, None, None)
 
 
+def test_sketches_keep_two_rounds_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sketches, "new_run_dir", lambda *_: str(tmp_path))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(6)], "src long, dst long")
+    assert tuple(sketches.estimated_path_metrics(chain).first()) == (7, 21.0, pytest.approx(8 / 3), 6)
+    assert len(list(tmp_path.glob("sketches_*"))) == 2
+    assert len(list(tmp_path.glob("measured_paths/from_0/reached_*"))) == 2
+
+
 def slow_groups(brands):
     def form(brand):
         return "".join(c for c in brand.lower() if c.isalpha() or c.isdecimal())
