@@ -205,6 +205,14 @@ def test_path_search_of_self_loops_and_both_ways(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 4), (2, 2)]
 
 
+def test_path_search_gives_no_bits_to_sources_without_links(spark, tmp_path):
+    star = spark.createDataFrame([(0, i) for i in range(1, 100)] + [(1, 0)], "src long, dst long")
+    nodes = graph.nodes_of(star).withColumnRenamed("node", "source")
+    got = graph.bfs_distance_counts(star, nodes, run_dir=str(tmp_path))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 100), (2, 98)]
+    assert spark.read.parquet(str(tmp_path / "sources")).count() == 2
+
+
 def test_pagerank_counts_given_nodes(spark):
     edges = spark.createDataFrame([(0, 3), (3, 0), (0, 3)], "src long, dst long")
     ranks, _ = graph.pagerank(edges, iterations=3, nodes=spark.range(5))
