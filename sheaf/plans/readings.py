@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.hashing import fold_of, split_label
-from sheaf.operators import learning, machines, models, trees
+from sheaf.operators import forests, learning, machines, models, trees
 from sheaf.operators.profile import profile_columns
 from sheaf.session import new_run_dir
 from sheaf.sources.delimited import read_inferred
@@ -175,6 +175,16 @@ def linear_regression_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return models.split_accuracy(classes)
 
 
+def store_random_forest(spark: SparkSession, data_dir: str) -> str:
+    """Fit the ten-tree forest on the training readings; returns the folder that holds it."""
+    path = new_run_dir(spark, "forest")
+    train = forests.training_rows(_train_test(spark, data_dir).where("split = 'train'"), FEATURES, "y",
+                                  "reading_id", FOREST_SEED)
+    forests.fit_forest(train, path, trees=10, max_depth=30, seed=FOREST_SEED)
+    train.blocks.unpersist()
+    return path
+
+
 def random_forest_model(spark: SparkSession, data_dir: str):
     readings = _train_test(spark, data_dir)
     train = models.training_rows(models.assemble(readings.where(F.col("split") == "train"),

@@ -23,12 +23,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.operators.models import assemble
+from sheaf.operators import forests
 from sheaf.operators.relational import top_k
 from sheaf.plans import readings
 from sheaf.session import new_run_dir
@@ -164,37 +162,42 @@ FROM l
 """
 
 
-def stored_forest(spark: SparkSession, data_dir: str, root: str) -> RandomForestClassificationModel:
-    """The forest stored under ``root``; the first call fits it on the training readings.
+def stored_forest(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The folder of the forest noted under ``root``; the first call fits it on the training readings.
 
     A forest counts as stored once its folder is noted in ``stored``, so one whose
     writing was interrupted is never loaded.
     """
     noted = read_if_present(spark, f"{root}/stored", "json")
     if noted is None:
-        path = new_run_dir(spark, "forest")
-        _, model = readings.random_forest_model(spark, data_dir)
-        model.save(path)
-        noted = spark.createDataFrame([(path,)], "path string")
+        noted = spark.createDataFrame([(readings.store_random_forest(spark, data_dir),)], "path string")
         noted.write.json(f"{root}/stored")
-    return RandomForestClassificationModel.load(noted.first()["path"])
+    return noted.first()["path"]
 
 
-@needs_rows("eeg_readings", "reading_id long, prediction int, probability double")
+LABELLED = "reading_id long, prediction int, probability double"
+
+
+@needs_rows("eeg_readings", LABELLED)
 def label_readings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                           source_table: str = "eeg_readings") -> DataFrame:
     """Label the readings held out from training with a stored forest, as they arrive.
 
     A restart with the same ``state_dir`` loads the same forest and goes on after
-    the last finished batch.  The table's own log lists the files of finished
-    batches, so a batch that is run again adds no row twice.
+    the last finished batch.  Every batch has its own folder in the table, so a
+    batch that is run again adds no row twice.
     """
     root = state_dir or new_run_dir(spark, "label_readings_stream")
-    forest = stored_forest(spark, data_dir, root)
+    path, log = stored_forest(spark, data_dir, root), ChangeLog(f"{root}/labelled", ["reading_id"])
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        forest = forests.load_forest(batch.sparkSession, path)
+        log.write_batch(forests.predict(forest, batch, readings.FEATURES, ["reading_id"]), batch_id)
+
     new = readings.with_split(table_stream(spark, data_dir, source_table)).where("split = 'test'")
-    chances = vector_to_array("probability")
-    labelled = forest.transform(assemble(new.drop("y"), readings.FEATURES)).select(
-        "reading_id", F.col("prediction").cast("int"), F.array_max(chances).alias("probability"))
-    (labelled.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-     .trigger(availableNow=True).start(f"{root}/labelled").awaitTermination())
-    return spark.read.schema(labelled.schema).parquet(f"{root}/labelled")
+    (new.drop("y").writeStream.foreachBatch(label).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    labelled = read_if_present(spark, log.path)
+    if labelled is None:
+        return spark.createDataFrame([], LABELLED)
+    return labelled.select("reading_id", "prediction", "probability")
