@@ -197,8 +197,9 @@ def random_forest_model(spark: SparkSession, data_dir: str):
 @needs_rows("eeg_readings", ACCURACY)
 def random_forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-tree forest fitted on the training rows; accuracy on both splits."""
-    readings, model = random_forest_model(spark, data_dir)
-    return models.split_accuracy(model.transform(models.assemble(readings, FEATURES)))
+    forest = forests.load_forest(spark, store_random_forest(spark, data_dir))
+    return models.split_accuracy(
+        forests.predict(forest, _train_test(spark, data_dir), FEATURES, ["y", "split"]))
 
 
 @needs_rows("eeg_readings", "feature string, importance double, place int")
