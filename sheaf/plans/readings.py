@@ -185,15 +185,6 @@ def store_random_forest(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def random_forest_model(spark: SparkSession, data_dir: str):
-    readings = _train_test(spark, data_dir)
-    train = models.training_rows(models.assemble(readings.where(F.col("split") == "train"),
-                                                 FEATURES), "reading_id")
-    model = models.random_forest(num_trees=10, max_depth=30, seed=FOREST_SEED).fit(train)
-    train.unpersist()
-    return readings, model
-
-
 @needs_rows("eeg_readings", ACCURACY)
 def random_forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-tree forest fitted on the training rows; accuracy on both splits."""
@@ -205,8 +196,8 @@ def random_forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 @needs_rows("eeg_readings", "feature string, importance double, place int")
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features named X<index> ranked by their importance in the fitted forest."""
-    _, model = random_forest_model(spark, data_dir)
-    values = [float(v) for v in model.featureImportances.toArray()]
+    forest = forests.load_forest(spark, store_random_forest(spark, data_dir))
+    values = forests.feature_importances(forest).tolist()
     ranked = sorted(range(len(values)), key=lambda i: (-values[i], i))
     place = {i: p + 1 for p, i in enumerate(ranked)}
     rows = [(f"X{i}", values[i], place[i]) for i in range(len(values))]
