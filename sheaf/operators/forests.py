@@ -447,3 +447,37 @@ def feature_importances(forest: Forest) -> np.ndarray:
         gains[tree] += found
     gains /= np.maximum(gains.sum(axis=1, keepdims=True), LEAST_GAIN)
     return gains.sum(axis=0) / max(gains.sum(), LEAST_GAIN)
+
+
+def cross_validate(train: TrainingRows, folds: int, trees: Sequence[int], depths: Sequence[int],
+                   seed: int = 42) -> dict[tuple[int, int], float]:
+    """Mean accuracy over the folds for every tree count and depth.
+
+    A forest holds the smaller ones: its first trees, cut off at a lower depth, are
+    those that would be grown alone.  So each fold grows the largest forest only.
+    """
+    most, deepest, features, labels = max(trees), max(depths), len(train.cuts), len(train.labels)
+    top = grow_top(train, most, deepest, seed, 0, folds)
+    paths, share = top.nodes.looped(), top.counts / np.maximum(top.counts.sum(axis=1, keepdims=True), 1)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _unpacked(batches, features)
+        for fold in np.unique(held[3]) if held else ():
+            rows = np.flatnonzero(held[3] == fold)
+            bins, label = np.ascontiguousarray(held[0][:, rows]), held[1][rows]
+            votes = {depth: np.zeros((len(rows), labels)) for depth in depths}
+            for tree in range(most):
+                at = np.full(len(rows), fold * most + tree, dtype=np.int64)
+                for depth in range(deepest + 1):
+                    if depth in votes:
+                        votes[depth] += share[at]
+                    at = paths.step(at, bins)
+                for depth in depths if tree + 1 in trees else ():
+                    right = int((votes[depth].round(9).argmax(axis=1) == label).sum())
+                    yield pa.RecordBatch.from_pylist([{
+                        "fold": int(fold), "trees": tree + 1, "depth": depth, "correct": right, "n": len(rows)}])
+
+    found = (train.blocks.mapInArrow(check, "fold long, trees long, depth long, correct long, n long")
+             .groupBy("fold", "trees", "depth").agg((F.sum("correct") / F.sum("n")).alias("accuracy"))
+             .groupBy("trees", "depth").agg(F.avg("accuracy")).collect())
+    return {(count, depth): accuracy for count, depth, accuracy in found}

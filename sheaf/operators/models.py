@@ -12,10 +12,8 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,27 +103,6 @@ def random_forest(num_trees: int = 10, max_depth: int = 30, seed: int = 42,
                                   featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)
 
 
-def tune_forest(train: DataFrame, features: Sequence[str], label: str, fold_col: str,
-                folds: int, trees: Sequence[int], depths: Sequence[int], seed: int = 42,
-                parallelism: int = 8):
-    """Cross-validate forests over a grid; returns (settings, mean accuracies, best model).
-
-    All settings of a fold are fitted at once, so a fold costs about its
-    slowest fit.
-    """
-    rf = random_forest(seed=seed, label=label)
-    grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(
-        rf.maxDepth, list(depths)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col,
-                        parallelism=max(parallelism, len(grid)), seed=seed)
-    model = cv.fit(assemble(train, features))
-    settings = [(int(m[rf.numTrees]), int(m[rf.maxDepth])) for m in grid]
-    return settings, list(model.avgMetrics), model
-
-
 def pca_summary(df: DataFrame, features: Sequence[str], k: int = 10) -> DataFrame:
     """Variance share and singular value of the first ``k`` principal components.
 

@@ -1,9 +1,8 @@
 """Model jobs over the labelled sensor readings (features x0..x13, label y).
 
 The split, folds and bootstrap draws hash the reading id with a seed, so they
-never depend on partitioning.  Mean-split trees grow by level-wise sums; the
-library models (least squares, forests, SVMs, PCA) are
-MLlib fits.
+never depend on partitioning.  Mean-split trees and forests grow by level-wise
+sums; the library models (least squares, SVMs, PCA) are MLlib fits.
 """
 
 from __future__ import annotations
@@ -212,15 +211,14 @@ def tune_forest(spark: SparkSession, data_dir: str, trees=(10, 20, 50, 150, 200)
     Folds hash the reading id with their own seed.  The best setting (ties to
     fewer trees, then smaller depth) is refitted on all training rows.
     """
-    readings = _train_test(spark, data_dir)
-    train = models.training_rows(
-        readings.where(F.col("split") == "train")
-        .withColumn("fold", fold_of(FOLD_SEED, "reading_id", folds)), "reading_id")
-    settings, scores, _ = models.tune_forest(train, FEATURES, "y", "fold", folds, trees, depths,
-                                             seed=FOREST_SEED)
-    best = max(range(len(settings)), key=lambda i: (scores[i], -settings[i][0], -settings[i][1]))
-    train.unpersist()
-    rows = [(t, d, float(s), i == best) for i, ((t, d), s) in enumerate(zip(settings, scores))]
+    readings = _train_test(spark, data_dir).where("split = 'train'").withColumn(
+        "fold", fold_of(FOLD_SEED, "reading_id", folds))
+    train = forests.training_rows(readings, FEATURES, "y", "reading_id", FOREST_SEED, "fold")
+    scores = forests.cross_validate(train, folds, trees, depths, FOREST_SEED)
+    best = min(scores, key=lambda setting: (-scores[setting], setting))
+    forests.fit_forest(train, new_run_dir(spark, "best_forest"), *best, FOREST_SEED, rows_in_task=0)
+    train.blocks.unpersist()
+    rows = [(t, d, scores[t, d], (t, d) == best) for t in trees for d in depths]
     return spark.createDataFrame(
         rows, "trees int, max_depth int, mean_accuracy double, is_best boolean")
 

@@ -26,3 +26,10 @@ def test_large_nodes_and_subtrees_make_one_forest(spark, points, scratch_dir):
         assert len(rows) == 1200 and sum(r.y == r.prediction for r in rows) > 1080
         found.append((rows, forests.feature_importances(forest).round(9).tolist()))
     assert found[0] == found[1] == found[2]
+
+
+def test_smaller_forests_are_scored_as_if_grown_alone(points):
+    train = forests.training_rows(points, ["a", "b", "c"], "y", "id", 1, "fold")
+    together = forests.cross_validate(train, 3, (1, 3), (1, 4), 1)
+    assert together[1, 1] == pytest.approx(forests.cross_validate(train, 3, (1,), (1,), 1)[1, 1])
+    assert together[3, 4] == pytest.approx(forests.cross_validate(train, 3, (3,), (4,), 1)[3, 4])
